@@ -31,8 +31,10 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         when: A further condition on the matched rows.
     """
+    if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
+        raise TypeError(f"{key} must have one type on both sides, or its hashes would differ.")
     matches = F.expr(f"`{key}` = _key AND hash(`{key}`) = hash(_key)")
-    table = table.withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
+    table = table.withColumnRenamed(key, "_key")
     return rows.join(table, matches if when is None else matches & when, how).drop("_key")
 
 

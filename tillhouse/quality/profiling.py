@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
@@ -12,6 +12,8 @@ from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.parsing import is_number, to_integer
 from tillhouse.functions.text import is_placeholder
 from tillhouse.operators.joins import stack
+from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.extract import Extract
 
 # Text widths that the operational database declares.
 DEFAULT_WIDTH = 50
@@ -46,6 +48,22 @@ def column_profile(feeds: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+def extract_fingerprint(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
+    """The rows that each extract read, next to the rows and characters found in its files."""
+
+    def read_back(extract: Extract) -> DataFrame:
+        characters = sum(or_zero(F.length(name)) for name in extract.entity.columns)
+        return read_csv(spark, extract.entity, extract.folder).agg(
+            F.lit(extract.entity.raw_table).alias("table_name"),
+            F.lit(extract.header).alias("header"),
+            F.lit(extract.rows_extracted).cast("bigint").alias("rows_extracted"),
+            F.count("*").alias("rows_landed"),
+            or_zero(F.sum(characters)).alias("characters_landed"),
+        )
+
+    return stack(map(read_back, extracts))
+
+
 def load_fingerprint(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Exact rows, nulls, distinct values and characters per column, to compare with the source."""
     return stack(_fingerprint(entity, rows) for entity, rows in tables.items())

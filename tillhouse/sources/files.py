@@ -39,15 +39,23 @@ class Folder:
         Raises:
             FileExistsError: If the name is taken.
         """
-        draft = self._path(f".{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path(name)
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not in use.
+
+        Raises:
+            FileExistsError: If the new name is taken.
+        """
+        source, target = self._path(name), self._path(new_name)
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise FileExistsError(f"{self.location}/{new_name}")
 
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
