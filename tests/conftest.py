@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_history
+from tests.support import settings
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,10 +21,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any timestamp that is wrongly treated as an instant.
     conf = {
         "spark.driver.memory": "4g",
+        # Tests spend their time on planning, where the optimizing JIT costs more than it brings.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any timestamp that is treated as an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", conf)
@@ -57,3 +62,10 @@ def tables_dir(request):
     if choice in ("awkward", "empty"):
         return request.getfixturevalue(f"{choice}_dir")
     return str(request.getfixturevalue("data_root") / choice)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ class Entity:
 
     name: str
     parsers: Mapping[str, Callable[[Column], Column]]
-    rules: Callable[[date], Mapping[str, Column]]
+    rules: Callable[[Column], Mapping[str, Column]]
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     precedence: tuple[str, ...] = ()
     personal: Mapping[str, str] = field(default_factory=dict)
@@ -52,6 +51,11 @@ class Entity:
         """The source columns in file order."""
         return tuple(self.parsers)
 
+    @property
+    def clean_columns(self) -> tuple[str, ...]:
+        """The columns of its clean table, which end with where the row came from."""
+        return (*self.columns, *self.derived, "dw_loaded_at", "row_id")
+
     @property
     def key(self) -> str:
         """The business key."""

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from tillhouse.entities.base import Entity, readable_ids
-from tillhouse.functions.amounts import ratio
+from tillhouse.functions.amounts import unit_price
 from tillhouse.functions.parsing import to_day, to_integer, to_money
 from tillhouse.functions.text import is_placeholder, trimmed_upper, without_product_tag
 
@@ -35,7 +35,7 @@ ORDERS = Entity(
         "INVALID_ORDER_DATE_FORMAT": F.col("order_date").isNotNull(),
         # Tomorrow is allowed because a store's day can start before the warehouse's does.
         "OUT_OF_RANGE_ORDER_DATE": F.col("order_date").between(
-            FIRST_TRADING_DAY, today + timedelta(days=1)
+            FIRST_TRADING_DAY, F.date_add(today, 1)
         ),
     },
     precedence=("order_date",),
@@ -56,7 +56,7 @@ ORDER_ITEMS = Entity(
         "INVALID_QUANTITY": F.col("qty") > 0,
         "INVALID_TRANSACTION_AMOUNT": F.col("total_transaction") > 0,
     },
-    derived={"unit_price": lambda: ratio("total_transaction", "qty").cast("decimal(10,2)")},
+    derived={"unit_price": lambda: unit_price(F.col("total_transaction"), F.col("qty"))},
 )
 
 PAYMENTS = Entity(

@@ -44,6 +44,12 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -
     return (truncated * F.lit(Decimal(1).scaleb(-shift))).cast(f"decimal(18,{places})")
 
 
+def unit_price(total: Column, quantity: Column) -> Column:
+    """As :func:`ratio`, for a decimal(10,2) total. That fits integer arithmetic, which is faster."""
+    mills = F.call_function("div", (total * 1000).cast("bigint"), F.when(quantity != 0, quantity))
+    return (mills * F.lit(Decimal("0.001"))).cast("decimal(10,2)")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` to two places; null if the whole is 0."""
     return ratio(widened(part) * 100, whole)

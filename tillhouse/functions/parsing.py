@@ -19,10 +19,14 @@ def is_number(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """The number in ``text`` as a bigint, rounded half away from zero: '07' is 7, '2.6' is 3."""
-    plain = text.try_cast("bigint")
     # Nearly every id is spelled plainly, and those skip the patterns and the decimal arithmetic.
-    return F.when(plain.cast("string") == text, plain).otherwise(
-        _to_decimal(text, "decimal(19,0)").try_cast("bigint")
+    # The guard is there because a cast accepts control characters at either end and is slow to fail.
+    looks_plain = (
+        _starts_with_digit(text) & _starts_with_digit(text.substr(-1, 1)) & ~text.contains(".")
+    )
+    return F.coalesce(
+        F.when(looks_plain, text.try_cast("bigint")),
+        _to_decimal(text, "decimal(19,0)").try_cast("bigint"),
     )
 
 
@@ -37,6 +41,10 @@ def to_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_MONTH_YEAR), iso_text.try_cast("date"))
 
 
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")
+
+
 def _to_decimal(text: Column, decimal_type: str) -> Column:
     has_exponent = text.contains("e") | text.contains("E")
     readable = F.when(has_exponent & text.rlike(_VANISHING_NUMBER), "0").otherwise(text)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +19,17 @@ PHONE_DIGITS = 10
 
 # A word starts after white space or ASCII punctuation other than ' ` and =.
 _WORD_START = r"(?<=[\s\p{Punct}&&[^'`=]])"
-# The till's product tag, such as " (P-1001)". The look-behind keeps long blank runs linear.
-_PRODUCT_TAG = r"(?<!\s)\s*+\(P-\d++\)\z"
+_WHITE_SPACE = " \t\n\v\f\r"
+# The till's product tag, such as (P-1001), and how it begins.
+_PRODUCT_TAG = r"\A\(P-\d++\)\z"
+_TAG_OPENING = "(P-"
 
 
 def squash(text: Column) -> Column:
     """Turn each run of ASCII white space into one blank, and trim."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    # Most text has single blanks only, and looking for anything else is far cheaper than replacing.
+    is_untidy = reduce(or_, map(text.contains, ["  ", *_WHITE_SPACE[1:]]))
+    return F.trim(F.when(is_untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
 
 
 def title_case(text: Column) -> Column:
@@ -84,8 +90,12 @@ def tax_id(text: Column) -> Column:
 
 
 def without_product_tag(text: Column) -> Column:
-    """A trimmed product name without the one tag at its very end."""
-    return F.trim(F.regexp_replace(text, _PRODUCT_TAG, ""))
+    """A trimmed product name without the one tag at its very end, or the white space before it."""
+    # Searching from the end is three times as fast as trying a pattern at every position.
+    ending = F.concat(F.lit(_TAG_OPENING), F.substring_index(text, _TAG_OPENING, -1))
+    is_tagged = ending.rlike(_PRODUCT_TAG) & text.endswith(ending)
+    name = F.left(text, F.length(text) - F.length(ending))
+    return F.trim(F.when(is_tagged, F.rtrim(name, F.lit(_WHITE_SPACE))).otherwise(text))
 
 
 def _digits(text: Column) -> Column:

@@ -114,6 +114,9 @@ def _places_to_try(tastes: DataFrame, offers: int) -> DataFrame:
         "start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_STRETCH)))
     )
     places = F.explode(F.sequence(start, F.least(start + (_PLACES_PER_STRETCH - 1), last)))
-    return stretches.withColumn("place", places).select(
+    # Left to itself, Spark would pack these few rows into a few tasks before they multiply.
+    tasks = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = stretches.repartition(tasks, "customer_id", "start")
+    return spread.withColumn("place", places).select(
         "customer_id", "kept", "all_kept", F.struct("shelf", "place").alias("slot")
     )

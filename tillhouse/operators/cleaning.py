@@ -13,12 +13,15 @@ from tillhouse.functions.tiers import first_label
 from tillhouse.operators.privacy import tagged
 from tillhouse.operators.ranking import latest_per_key
 
+DEAD_LETTER_COLUMNS = ("raw", "rejection_reason", "quarantined_at", "row_id")
 
-def judge(entity: Entity, raw: DataFrame, today: date) -> DataFrame:
+
+def judge(entity: Entity, raw: DataFrame, today: date | None) -> DataFrame:
     """Parse the INSERT rows of a batch or stream, and give each its first failing reason.
 
     Returns the parsed columns, the source text as the struct ``raw``, ``dw_loaded_at``,
-    ``row_id`` and ``rejection_reason``, which is null for a valid row.
+    ``row_id`` and ``rejection_reason``, which is null for a valid row. Without ``today``, the
+    rules go by the date on which the rows are processed.
     """
     parsed = raw.where("row_action = 'INSERT'").select(*_parsed_columns(entity))
     others = [*entity.columns[1:], "raw", "dw_loaded_at", "row_id"]
@@ -27,16 +30,33 @@ def judge(entity: Entity, raw: DataFrame, today: date) -> DataFrame:
 
 def valid_rows(entity: Entity, judged: DataFrame) -> DataFrame:
     """The judged rows that passed, in the shape of the clean table. Keys may still repeat."""
-    derived = [expression().alias(name) for name, expression in entity.derived.items()]
     passed = judged.where(f"rejection_reason IS NULL AND {entity.key} IS NOT NULL")
-    return passed.select(*entity.columns, *derived, "dw_loaded_at", "row_id")
+    return passed.select(*_clean_columns(entity))
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The judged rows that failed, with their text untouched: the shape of a dead-letter table."""
-    return judged.where("rejection_reason IS NOT NULL").select(
-        "raw.*", "rejection_reason", F.col("dw_loaded_at").alias("quarantined_at"), "row_id"
+    """The judged rows that failed, with their text untouched in the struct ``raw``."""
+    failed = judged.where("rejection_reason IS NOT NULL")
+    return failed.withColumnRenamed("dw_loaded_at", "quarantined_at").select(*DEAD_LETTER_COLUMNS)
+
+
+def winners_and_rejects(entity: Entity, judged: DataFrame) -> DataFrame:
+    """The latest winner of each key together with every rejected row, told apart by ``is_rejected``.
+
+    It has the columns of both the clean and the dead-letter table, so that one pass over the raw
+    text can fill the two.
+    """
+    is_rejected = F.col("rejection_reason").isNotNull()
+    outcomes = judged.select(
+        *_clean_columns(entity),
+        F.when(is_rejected, F.col("raw")).alias("raw"),
+        "rejection_reason",
+        F.when(is_rejected, F.col("dw_loaded_at")).alias("quarantined_at"),
+        is_rejected.alias("is_rejected"),
+        # A rejected row competes with no other, not even with its own copy.
+        F.when(is_rejected, F.monotonically_increasing_id()).alias("_alone"),
     )
+    return latest_per_key(outcomes, [entity.key, "_alone"], entity.recency).drop("_alone")
 
 
 def latest_winners(entity: Entity, valid: DataFrame) -> DataFrame:
@@ -64,8 +84,17 @@ def _parsed_columns(entity: Entity) -> tuple[Column, ...]:
 
 
 @functools.lru_cache(maxsize=64)
-def _key_and_reason(entity: Entity, today: date) -> Column:
-    failures = {reason: ~rule.eqNullSafe(True) for reason, rule in entity.rules(today).items()}
+def _clean_columns(entity: Entity) -> tuple[Column, ...]:
+    return tuple(
+        entity.derived[name]().alias(name) if name in entity.derived else F.col(name)
+        for name in entity.clean_columns
+    )
+
+
+@functools.lru_cache(maxsize=64)
+def _key_and_reason(entity: Entity, today: date | None) -> Column:
+    rules = entity.rules(F.current_date() if today is None else F.lit(today))
+    failures = {reason: ~rule.eqNullSafe(True) for reason, rule in rules.items()}
     # Catalyst pushes filters below projections, which would parse every value a second time.
     # It does not push them below a generator, so this one-row generator halves the work.
     return F.inline(F.array(F.struct(entity.key, first_label(failures).alias("rejection_reason"))))

@@ -61,7 +61,7 @@ def partner_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
 
     An item's largest basket counts by its size, and its other baskets add whoever is not in that.
     """
-    held, paired = _hold_back(members, 1, small)
+    held, paired = _hold_back(members.where("size > 1"), 1, small)
     met = _pair_up(paired, members).where("item != partner").distinct()
     probes = lookup(met, held.select("item", "basket"), "item", "left")
     met_elsewhere = _mark_members(probes, members.where(F.col("size") > small), "partner")

@@ -21,8 +21,8 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle
     and nothing downstream relies on the join's partitioning. A table that was just deduplicated
-    or aggregated by the key breaks the first condition, and a later ``groupBy`` the second. Also
-    joining on the key's hash changes no result, but gives the join a shuffle of its own.
+    or aggregated by the key breaks the first condition, and a later ``groupBy`` the second. Joining
+    on a one-to-one function of the key changes no result, but gives the join a shuffle of its own.
 
     Args:
         rows: The side whose key may be hot.
@@ -31,9 +31,14 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         when: A further condition on the matched rows.
     """
-    if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
-        raise TypeError(f"{key} must have one type on both sides, or its hashes would differ.")
-    matches = F.expr(f"`{key}` = _key AND hash(`{key}`) = hash(_key)")
+    key_type = dict(rows.dtypes)[key]
+    if key_type != dict(table.dtypes)[key]:
+        raise TypeError(f"{key} must have the same type on both sides.")
+    if key_type == "bigint":
+        # A single integer keeps Spark's fastest kind of hash table.
+        matches = F.expr(f"~`{key}` = ~_key")
+    else:
+        matches = F.expr(f"`{key}` = _key AND hash(`{key}`) = hash(_key)")
     table = table.withColumnRenamed(key, "_key")
     return rows.join(table, matches if when is None else matches & when, how).drop("_key")
 
@@ -52,7 +57,7 @@ def lookup_as_of(
     attributes: Iterable[Column | str],
     how: str,
     *,
-    day: str,
+    day: Column,
     today: date,
 ) -> DataFrame:
     """Add ``attributes`` of the version that is in force on each row's ``day``.
@@ -66,7 +71,7 @@ def lookup_as_of(
     """
     periods = (
         versions.select(
-            F.col(key).alias("_key"),
+            key,
             F.to_date("effective_start_date").alias("_from"),
             F.to_date("effective_end_date").alias("_until"),
             *attributes,
@@ -74,9 +79,8 @@ def lookup_as_of(
         .where("_from < _until")
         .withColumn("_year", F.explode(F.sequence(_year("_from", today), _year("_until", today))))
     )
-    in_force = F.expr(f"`{key}` = _key AND `{day}` >= _from AND `{day}` < _until")
-    matched = rows.join(periods, in_force & (_year(day, today) == F.col("_year")), how)
-    return matched.drop("_key", "_from", "_until", "_year")
+    in_force = (_year(day, today) == F.col("_year")) & (day >= F.col("_from")) & (day < F.col("_until"))
+    return lookup(rows, periods, key, how, when=in_force).drop("_from", "_until", "_year")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -90,5 +94,5 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def _year(day: str, today: date) -> Column:
+def _year(day: Column | str, today: date) -> Column:
     return F.least(F.year(day), F.lit(today.year))

@@ -31,6 +31,6 @@ def without_personal_data(rows: DataFrame) -> DataFrame:
 
 def for_roles(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Repeat each row once per role as ``caller_role``, so one pass serves several audiences."""
-    if not roles:
-        raise ValueError("A masked report needs the role of its caller.")
+    if not roles or isinstance(roles, str):
+        raise ValueError("A masked report needs a list of at least one caller role.")
     return rows.withColumn(ROLE_COLUMN, F.explode(F.lit(list(roles)).cast("array<string>")))

@@ -13,13 +13,14 @@ from tillhouse.concurrency import map_concurrently, run_concurrently
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.cleaning import (
+    DEAD_LETTER_COLUMNS,
     judge,
     latest_winners,
     load_winners,
-    rejected_rows,
     valid_rows,
+    winners_and_rejects,
 )
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.sources.warehouse import Transaction, Upserted
 
 
@@ -36,6 +37,7 @@ class CleaningCounts:
     """What one run did with one feed.
 
     Every row read was rejected, inserted a key, updated a key or was superseded by a later row.
+    Master data has no quarantine, so its bad rows count among the superseded.
     """
 
     source_table: str
@@ -104,33 +106,37 @@ def take_arrivals(
 
 
 def absorb(
-    txn: Transaction, entity: Entity, raw: DataFrame, today: date, in_order: bool = True
+    txn: Transaction, entity: Entity, raw: DataFrame, today: date | None, in_order: bool = True
 ) -> tuple[int, Upserted]:
     """Fork a batch of raw rows into the entity's dead-letter, change and clean tables.
 
-    Pass ``in_order=False`` if the batch may be older than what is stored. Returns the number of
-    rejected rows and the outcome of the upsert.
+    Rejected master data is not quarantined, as it cannot be replayed; it stays in bronze. Pass
+    ``in_order=False`` if the batch may be older than what is stored. Returns the number of
+    quarantined rows and the outcome of the upsert.
     """
     judged = judge(entity, raw, today)
-    dead_letters, upserted = run_concurrently(
-        txn.spark,
-        lambda: txn.append(entity.dead_letter_table, rejected_rows(judged)),
-        lambda: accept(txn, entity, valid_rows(entity, judged), in_order),
-    )
-    return dead_letters.row_count, upserted
-
-
-def accept(txn: Transaction, entity: Entity, valid: DataFrame, in_order: bool) -> Upserted:
-    """Log valid rows for the later stages, and upsert the latest of each key."""
-    is_master = isinstance(entity, MasterEntity)
-    # Dimensions need every load's winner. Facts need only the outcome, so a transaction's rows
-    # are written once and the same files serve the log and the clean table.
-    winners = load_winners(entity, valid) if is_master else latest_winners(entity, valid)
-    if not in_order and entity.clean_table in txn.tables:
-        winners = _later_than(txn.read(entity.clean_table), winners, entity)
-    logged = txn.append(entity.change_table, winners)
-    latest = latest_winners(entity, logged.rows) if is_master else logged
-    return txn.upsert(entity.clean_table, latest, entity.key)
+    if isinstance(entity, MasterEntity):
+        return 0, _absorb_master_data(txn, entity, judged, in_order)
+
+    outcomes = _without_outdated(txn, entity, winners_and_rejects(entity, judged), in_order)
+    columns = {False: entity.clean_columns, True: DEAD_LETTER_COLUMNS}
+    parts = txn.warehouse.write_forked(entity.change_table, outcomes, "is_rejected", columns)
+    dead_letters = txn.append(entity.dead_letter_table, parts[True])
+    # The same files serve the log and the clean table.
+    winners = txn.append(entity.change_table, parts[False])
+    return dead_letters.row_count, txn.upsert(entity.clean_table, winners, entity.key)
+
+
+def _absorb_master_data(
+    txn: Transaction, entity: MasterEntity, judged: DataFrame, in_order: bool
+) -> Upserted:
+    """Log every load's winner, which the dimension needs, and upsert the latest of each key."""
+    valid = valid_rows(entity, _without_outdated(txn, entity, judged, in_order))
+    logged = txn.append(entity.change_table, load_winners(entity, valid))
+    if not logged.row_count:
+        return txn.upsert(entity.clean_table, logged, entity.key)
+    latest = latest_winners(entity, logged.rows)
+    return txn.upsert(entity.clean_table, latest, entity.key, retire=logged.rows)
 
 
 def _extents(feeds: Mapping[Entity, DataFrame]) -> dict[str, Row]:
@@ -146,8 +152,11 @@ def _extents(feeds: Mapping[Entity, DataFrame]) -> dict[str, Row]:
     return {row.feed: row for row in extents.collect()}
 
 
-def _later_than(stored: DataFrame, winners: DataFrame, entity: Entity) -> DataFrame:
+def _without_outdated(txn: Transaction, entity: Entity, rows: DataFrame, in_order: bool) -> DataFrame:
+    """Drop the valid rows that are no later than the stored row of their key."""
+    if in_order or not txn.row_count(entity.clean_table):
+        return rows
     recency = F.struct(*entity.recency)
-    standing = stored.select(F.col(entity.key).alias("_key"), recency.alias("_recency"))
-    outdated = (F.col(entity.key) == F.col("_key")) & (recency <= F.col("_recency"))
-    return winners.join(standing, outdated, "left_anti")
+    stored = txn.read(entity.clean_table).select(entity.key, recency.alias("_stored"))
+    outdated = F.col("rejection_reason").isNull() & (recency <= F.col("_stored"))
+    return lookup(rows, stored, entity.key, "left_anti", when=outdated)

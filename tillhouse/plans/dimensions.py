@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
+from tillhouse.concurrency import map_concurrently, run_concurrently
 from tillhouse.entities import MASTERS, MasterEntity
 from tillhouse.operators.versions import fold_versions
 from tillhouse.sources.warehouse import Transaction
@@ -61,20 +61,25 @@ def _refresh(txn: Transaction, entity: MasterEntity) -> DimensionCounts:
 
 def _merge(txn: Transaction, entity: MasterEntity, changes: DataFrame) -> tuple[int, int]:
     """Continue the changed keys' histories; returns how many versions were opened and closed."""
-    table = entity.dimension_table
+    table, surrogate_key = entity.dimension_table, entity.surrogate_key
     current = None
     if txn.row_count(table):
         changed_keys = changes.select(entity.key)
         current = txn.read(table).where("is_current").join(changed_keys, entity.key, "left_semi")
     last_key = txn.marks.get(_last_key_mark(entity), 0)
-    part = txn.warehouse.write(
-        table,
-        fold_versions(entity, changes, current, last_key),
-        last_key=F.max(entity.surrogate_key),
-        closed=F.count_if(~F.col("is_current")),
+    part, continued = run_concurrently(
+        txn.spark,
+        lambda: txn.warehouse.write(
+            table,
+            fold_versions(entity, changes, current, last_key),
+            last_key=F.max(surrogate_key),
+            closed=F.count_if(~F.col("is_current")),
+        ),
+        lambda: 0 if current is None else txn.delete(table, current.select(surrogate_key)),
     )
+    txn.append(table, part)
     txn.marks[_last_key_mark(entity)] = max(last_key, part.metrics["last_key"] or 0)
-    return txn.upsert(table, part, entity.surrogate_key).inserted, part.metrics["closed"]
+    return part.row_count - continued, part.metrics["closed"]
 
 
 def _last_key_mark(entity: MasterEntity) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import (
@@ -29,6 +29,8 @@ from tillhouse.settings import Settings
 from tillhouse.sources.history import read_raw
 from tillhouse.sources.warehouse import Snapshot
 
+HISTORY_START_MARK = "history_starts_on"
+
 
 class Mart(ABC):
     """The tables behind every report, as of the business date ``today``."""
@@ -52,6 +54,10 @@ class Mart(ABC):
         """The current version of each key."""
         return self.versions(entity).where("is_current")
 
+    def attribution_day(self) -> Column:
+        """The day on which to look up a sale's versions."""
+        return F.col("order_date")
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
@@ -94,6 +100,11 @@ class StoredMart(Mart):
     def versions(self, entity: MasterEntity) -> DataFrame:
         return self._tables.read(entity.dimension_table)
 
+    def attribution_day(self) -> Column:
+        # A warehouse built from one export knows no earlier versions, so older sales take those.
+        first_day = F.lit(self._tables.marks.get(HISTORY_START_MARK)).cast("date")
+        return F.greatest("order_date", first_day)
+
     def calendar(self) -> DataFrame:
         return self._tables.read(CALENDAR_TABLE)
 
@@ -128,7 +139,11 @@ class LiveMart(Mart):
 
     def __init__(self, raw: Callable[[Entity], DataFrame], today: date) -> None:
         super().__init__(today)
-        self.raw = cache(raw)
+        self._raw = raw
+        # These plans are slow to analyze, and most reports start from them more than once.
+        self.judged = cache(self.judged)
+        self.clean = cache(self.clean)
+        self.versions = cache(self.versions)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> LiveMart:
@@ -137,7 +152,7 @@ class LiveMart(Mart):
 
     def judged(self, entity: Entity) -> DataFrame:
         """Every INSERT row, parsed and with its rejection reason if it has one."""
-        return judge(entity, self.raw(entity), self.today)
+        return judge(entity, self._raw(entity), self.today)
 
     def valid(self, entity: Entity) -> DataFrame:
         """Every valid row, superseded ones included."""
@@ -166,7 +181,7 @@ class LiveMart(Mart):
     ) -> DataFrame:
         versions = self.versions(entity)
         return lookup_as_of(
-            rows, versions, entity.key, attributes, how, day="order_date", today=self.today
+            rows, versions, entity.key, attributes, how, day=self.attribution_day(), today=self.today
         )
 
     def hold(self, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently, run_concurrently
+from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.operators.cleaning import judge, rejected_rows, valid_rows
 from tillhouse.operators.joins import stack
-from tillhouse.plans.cleaning import accept
+from tillhouse.plans.cleaning import absorb
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
 
@@ -31,7 +31,7 @@ def list_dead_letters(tables: Snapshot, entities: Iterable[Entity]) -> DataFrame
         tables.read(entity.dead_letter_table).select(
             F.lit(entity.raw_table).alias("source_table"),
             "row_id",
-            F.array(*entity.columns).alias("raw_values"),
+            F.expr("array(raw.*)").alias("raw_values"),
             "rejection_reason",
             "quarantined_at",
         )
@@ -51,16 +51,11 @@ def replay_dead_letters(txn: Transaction, entity: Entity, today: date) -> DataFr
     if isinstance(entity, MasterEntity):
         raise ValueError(f"Rejected {entity.name} cannot be replayed; load corrected rows instead.")
     raw = txn.read(entity.dead_letter_table).select(
-        *entity.columns,
+        "raw.*",
         F.lit("INSERT").alias("row_action"),
         F.col("quarantined_at").alias("loaded_at"),
         "row_id",
     )
-    judged = judge(entity, raw, today)
-    released = valid_rows(entity, judged)
-    run_concurrently(
-        txn.spark,
-        lambda: txn.replace(entity.dead_letter_table, rejected_rows(judged)),
-        lambda: accept(txn, entity, released, in_order=False),
-    )
-    return released
+    txn.truncate(entity.dead_letter_table)
+    absorb(txn, entity, raw, today, in_order=False)
+    return valid_rows(entity, judge(entity, raw, today))

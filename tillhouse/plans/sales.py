@@ -18,8 +18,13 @@ LINE_FACT_TABLE = "order_item_fact"
 ORDER_FACT_TABLE = "order_fact"
 
 
-def sold_lines(items: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each clean item of a clean order, with the order's columns, its refunds and its net."""
+def sold_lines(
+    items: DataFrame, orders: DataFrame, returns: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Each clean item of a clean order, with the order's columns, its refunds and its net.
+
+    With ``how="left"``, items without a clean order are kept, and their ``order_date`` is null.
+    """
     refunds = returns.groupBy("order_item_id").agg(F.sum("refund").alias("refunded"))
     refund_amount = amount_or_zero("refunded")
     lines = items.join(refunds, "order_item_id", "left").select(
@@ -32,7 +37,7 @@ def sold_lines(items: DataFrame, orders: DataFrame, returns: DataFrame) -> DataF
         amount(F.col("total_transaction") - refund_amount).alias("net_revenue"),
         F.col("refunded").isNotNull().alias("is_returned"),
     )
-    return lookup(lines, orders.select(*ORDERS.columns), "order_id")
+    return lookup(lines, orders.select(*ORDERS.columns), "order_id", how)
 
 
 def settled_orders(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.functions.text import is_placeholder
 from tillhouse.operators.joins import stack
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.summaries import small_table
 
 # Text widths that the operational database declares.
 DEFAULT_WIDTH = 50
@@ -28,24 +29,19 @@ def column_profile(feeds: Mapping[Entity, DataFrame]) -> DataFrame:
 
     It takes one pass over the INSERT rows of each table, and only sketches are shuffled.
     """
-
-    def figures(value: Column) -> list[Column]:
-        # The sketch would skip empty text, so it is fed hashes.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION))
-        return [
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(is_placeholder(value)).alias("placeholder_count"),
-            F.count(to_integer(F.when(is_number(value), value))).alias("integer_count"),
-            F.max(F.length(value)).cast("bigint").alias("max_length"),
-            distinct.alias("approx_distinct"),
-        ]
-
-    return stack(
-        _per_column(entity, _inserts(raw), {name: figures(F.col(name)) for name in entity.columns})
-        for entity, raw in feeds.items()
+    value = F.col("value")
+    # The sketch would skip empty text, so it is fed hashes.
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    profile = _per_column(
+        {entity: _inserts(raw) for entity, raw in feeds.items()},
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(is_placeholder(value)).alias("placeholder_count"),
+        F.count_if(is_number(value) & to_integer(value).isNotNull()).alias("integer_count"),
+        F.max(F.length(value)).cast("bigint").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)).alias("approx_distinct"),
     )
+    return profile.fillna(0, [name for name in profile.columns if name != "max_length"])
 
 
 def extract_fingerprint(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
@@ -66,7 +62,13 @@ def extract_fingerprint(spark: SparkSession, extracts: Iterable[Extract]) -> Dat
 
 def load_fingerprint(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Exact rows, nulls, distinct values and characters per column, to compare with the source."""
-    return stack(_fingerprint(entity, rows) for entity, rows in tables.items())
+    return _per_column(
+        tables,
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.sum(F.length("value")).alias("total_characters"),
+    ).fillna(0)
 
 
 def source_schema_violations(feeds: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -83,31 +85,21 @@ def _inserts(raw: DataFrame) -> DataFrame:
     return raw.where("row_action = 'INSERT'")
 
 
-def _per_column(entity: Entity, rows: DataFrame, figures: Mapping[str, list[Column]]) -> DataFrame:
-    records = [F.struct(F.lit(name).alias("column_name"), *figures[name]) for name in figures]
-    return _as_rows(entity, rows, records)
-
-
-def _as_rows(entity: Entity, rows: DataFrame, records: list[Column]) -> DataFrame:
-    """Compute structs of aggregates in one pass, and return each as a row, even without input."""
-    summary = rows.agg(F.array(*records).alias("records"))
-    return summary.select(F.lit(entity.raw_table).alias("table_name"), F.inline("records"))
-
-
-def _fingerprint(entity: Entity, rows: DataFrame) -> DataFrame:
-    cells = rows.unpivot([], list(entity.columns), "name", "value")
-    occurrences, value = F.col("count"), F.col("value")
-
-    def figures(own: Column) -> list[Column]:
-        return [
-            or_zero(F.sum(F.when(own, occurrences))).alias("row_count"),
-            or_zero(F.sum(F.when(own & value.isNull(), occurrences))).alias("null_count"),
-            F.count_if(own & value.isNotNull()).alias("distinct_values"),
-            or_zero(F.sum(F.when(own, occurrences * F.length(value)))).alias("total_characters"),
+def _per_column(tables: Mapping[Entity, DataFrame], *aggregates: Column) -> DataFrame:
+    """Aggregate the ``value`` of each source column. Those of an empty table get nulls."""
+    labels, cells = [], []
+    for entity, rows in tables.items():
+        first = len(labels)
+        labels += [
+            {"number": number, "table_name": entity.raw_table, "column_name": name}
+            for number, name in enumerate(entity.columns, start=first)
         ]
-
-    per_column = {name: figures(F.col("name") == name) for name in entity.columns}
-    return _per_column(entity, cells.groupBy("name", "value").count(), per_column)
+        values = rows.select(F.posexplode(F.array(*entity.columns)).alias("position", "value"))
+        cells.append(values.select((F.col("position") + first).alias("number"), "value"))
+    figures = stack(cells).groupBy("number").agg(*aggregates)
+    schema = "number int, table_name string, column_name string"
+    columns = small_table(figures.sparkSession, labels, schema)
+    return columns.join(figures, "number", "left").drop("number")
 
 
 def _schema_violations(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -128,4 +120,5 @@ def _schema_violations(entity: Entity, rows: DataFrame) -> DataFrame:
         )
         for column, check, violations in checks
     ]
-    return _as_rows(entity, rows, records)
+    summary = rows.agg(F.array(*records).alias("records"))
+    return summary.select(F.lit(entity.raw_table).alias("table_name"), F.inline("records"))

@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_ITEMS, SHIPMENTS
+from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS, SHIPMENTS
 from tillhouse.functions.amounts import amount, amount_or_zero, or_zero, percent
 from tillhouse.functions.tiers import first_label
 from tillhouse.operators.joins import side_by_side, stack
 from tillhouse.plans.calendar import check_calendar
-from tillhouse.plans.facts import ORDER_ITEM_FACT, Lookup, build_fact, unresolved_key_counts
+from tillhouse.plans.facts import ORDER_ITEM_FACT, Lookup, attribute
 from tillhouse.plans.mart import LiveMart, Mart
-from tillhouse.plans.sales import line_totals, order_totals
+from tillhouse.plans.sales import line_totals, order_totals, sold_lines
 
 
-def reconcile_line_fact(fact_rows: DataFrame, clean_items: DataFrame) -> DataFrame:
-    """One row that sums a line-level fact and counts its dropped items and unresolved keys."""
-    unresolved = unresolved_key_counts(ORDER_ITEM_FACT)
-    totals = side_by_side(
-        fact_rows.agg(*line_totals(), *(count.alias(name) for name, count in unresolved.items())),
-        clean_items.agg(F.count("*").alias("clean_items")),
-    )
-    return totals.select(
-        F.col("lines").alias("total_items"),
-        (F.col("clean_items") - F.col("lines")).alias("dropped_items"),
-        F.col("gross").alias("total_gross_revenue"),
-        F.col("refunds").alias("total_refunds"),
-        F.col("net").alias("total_net_revenue"),
-        F.col("returned_lines").alias("returned_items"),
-        percent("returned_lines", "lines").alias("return_rate_pct"),
-        *unresolved,
-    )
+def compare_lookups(mart: Mart) -> DataFrame:
+    """Totals, dropped items and unresolved keys of the line-level fact, for each kind of lookup.
 
+    Both kinds are tried on the same lines, so the sales are read once.
+    """
+    lines = sold_lines(*map(mart.clean, (ORDER_ITEMS, ORDERS, RETURNS)), how="left")
+    is_sold = F.col("order_date").isNotNull()
+    modes = []
+    for how in Lookup:
+        missing = []
+        for dimension in ORDER_ITEM_FACT.dimensions:
+            found = f"{dimension.singular}_{how.value}"
+            lines = attribute(lines, dimension, mart, how, [F.lit(True).alias(found)])
+            missing.append(F.count_if(is_sold & F.isnull(found)).alias(f"missing_{dimension.singular}"))
+        modes.append(F.struct(F.lit(how.value).alias("mode"), F.struct(*missing).alias("missing")))
 
-def compare_lookups(mart: Mart) -> DataFrame:
-    """The reconciliation of the line-level fact under current and under point-in-time keys."""
-    return stack(
-        reconcile_line_fact(build_fact(ORDER_ITEM_FACT, mart, how), mart.clean(ORDER_ITEMS)).select(
-            F.lit(how.value).alias("lookup_mode"), "*"
-        )
-        for how in Lookup
+    def total(column: str) -> Column:
+        return amount(F.sum(F.when(is_sold, F.col(column))))
+
+    totals = lines.agg(
+        F.count_if(is_sold).alias("total_items"),
+        F.count_if(~is_sold).alias("dropped_items"),
+        total("total_transaction").alias("total_gross_revenue"),
+        total("refund_amount").alias("total_refunds"),
+        total("net_revenue").alias("total_net_revenue"),
+        F.count_if(is_sold & F.col("is_returned")).alias("returned_items"),
+        F.array(*modes).alias("modes"),
+    )
+    return totals.select("*", F.inline("modes")).select(
+        F.col("mode").alias("lookup_mode"),
+        *totals.columns[:-1],
+        percent("returned_items", "total_items").alias("return_rate_pct"),
+        "missing.*",
     )
 
 

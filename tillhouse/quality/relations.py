@@ -9,6 +9,7 @@ from tillhouse import entities
 from tillhouse.entities import Entity
 from tillhouse.functions.amounts import amount
 from tillhouse.operators.joins import stack
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.mart import LiveMart, Mart
 
 # Each entity with those whose business keys it holds.
@@ -26,34 +27,24 @@ PARENTS = {
 def orphans(mart: LiveMart) -> DataFrame:
     """Ids that clean rows hold but no clean parent has, and whether that parent was rejected.
 
-    Children are counted per id before the join, and all relations share that one join. A parent
-    is clean as soon as any of its rows is valid, so parents need no deduplication.
+    Each table is read once, and says both which ids it has and which it points to. One aggregation
+    by id then settles all relations, so a hot id is reduced before the shuffle and nothing is joined.
     """
-    held = stack(
-        mart.clean(child)
-        .unpivot([], [parent.key for parent in parents], "column_name", "missing_id")
-        .withColumn("child_table", F.lit(child.raw_table))
-        for child, parents in PARENTS.items()
+    holder = F.col("holder")
+    ids = stack(_ids_in(mart, entity) for entity in entities.ENTITIES).dropna(subset="missing_id")
+    tallies = ids.groupBy("column_name", "missing_id").agg(
+        F.bool_or("is_clean").alias("is_clean"),
+        *(F.count_if(holder == child.name).alias(child.raw_table) for child in PARENTS),
     )
-    wanted = held.dropna().groupBy("child_table", "column_name", "missing_id").count()
-
-    every_parent = dict.fromkeys(parent for parents in PARENTS.values() for parent in parents)
-    delivered = stack(
-        mart.judged(parent).select(
-            F.lit(parent.key).alias("column_name"),
-            F.col(parent.key).alias("missing_id"),
-            F.col("rejection_reason").isNull().alias("is_valid"),
-        )
-        for parent in every_parent
+    missing = tallies.where("is_clean IS NOT TRUE").unpivot(
+        ["column_name", "missing_id", "is_clean"], None, "child_table", "child_rows"
     )
-    known = delivered.groupBy("column_name", "missing_id").agg(F.bool_or("is_valid").alias("clean"))
-    missing = wanted.join(known, ["column_name", "missing_id"], "left").where("clean IS NOT TRUE")
-    return missing.select(
+    return missing.where("child_rows > 0").select(
         "child_table",
         "column_name",
         "missing_id",
-        F.col("count").alias("child_rows"),
-        F.col("clean").isNotNull().alias("parent_rejected"),
+        "child_rows",
+        F.col("is_clean").isNotNull().alias("parent_rejected"),
     )
 
 
@@ -71,6 +62,29 @@ def fan_out(mart: Mart) -> DataFrame:
     )
 
 
+def _ids_in(mart: LiveMart, entity: Entity) -> DataFrame:
+    """The entity's own keys with ``is_clean``, and the ids in its clean rows with their ``holder``."""
+    is_valid, null = F.col("rejection_reason").isNull(), F.lit(None)
+    valid_first = [is_valid.desc(), *map(F.desc, entity.recency)]
+    standing = top_per_group(mart.judged(entity), [entity.key], valid_first, 1)
+
+    def entry(column: str, value: Column, holder: Column, is_clean: Column) -> Column:
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            value.alias("missing_id"),
+            holder.cast("string").alias("holder"),
+            is_clean.cast("boolean").alias("is_clean"),
+        )
+
+    entries = [
+        entry(parent.key, F.when(is_valid, F.col(parent.key)), F.lit(entity.name), null)
+        for parent in PARENTS.get(entity, ())
+    ]
+    if any(entity in parents for parents in PARENTS.values()):
+        entries.append(entry(entity.key, F.col(entity.key), null, is_valid))
+    return standing.select(F.inline(F.array(*entries)))
+
+
 def _several_children(mart: Mart, child: Entity, value: str, is_money: bool) -> DataFrame:
     (parent,) = PARENTS[child]
     families = mart.clean(child).groupBy(F.col(parent.key).alias("parent_id"))

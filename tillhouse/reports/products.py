@@ -107,7 +107,7 @@ def category_revenue_as_sold(mart: Mart) -> DataFrame:
         "category_id",
         ["category_name"],
         "left",
-        day="order_date",
+        day=mart.attribution_day(),
         today=mart.today,
     )
     name = F.coalesce("category_name", F.lit("Unknown"))
@@ -135,7 +135,7 @@ def supplier_scorecard(mart: Mart) -> DataFrame:
         "supplier_id",
         ["country_code", "is_domestic"],
         "inner",
-        day="order_date",
+        day=mart.attribution_day(),
         today=mart.today,
     )
     supplied = lines.groupBy("supplier_id", "country_code", "is_domestic").agg(

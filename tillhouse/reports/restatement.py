@@ -31,16 +31,20 @@ def monthly_restatement(mart: LiveMart) -> DataFrame:
         .withColumn("closing", F.explode(F.array("month_start", F.lit(_FINAL_CLOSING))))
         .where(_stands_at(ORDERS, closing))
     )
-    items = _standing_ranges(mart, ORDER_ITEMS, "order_id", "total_transaction")
+    items = _standing_ranges(mart, ORDER_ITEMS, "order_id", "total_transaction").join(
+        _refund_steps(mart), "order_item_id", "left"
+    )
     lines = lookup(items, orders, "order_id", when=_stands_at(ORDER_ITEMS, closing))
-    returns = _standing_ranges(mart, RETURNS, "order_item_id", "refund")
-    refunds = lookup(returns, lines, "order_item_id", when=_stands_at(RETURNS, closing))
-
+    refunded = F.aggregate(
+        F.filter("refund_steps", lambda step: step["month"] <= closing),
+        amount(F.lit(0)),
+        lambda total, step: amount(total + step["change"]),
+    )
+    net = F.col("total_transaction") - or_zero(refunded)
     entries = stack(
         [
             orders.select("month_start", "closing", F.lit(1).alias("orders")),
-            lines.select("month_start", "closing", F.col("total_transaction").alias("net")),
-            refunds.select("month_start", "closing", (-F.col("refund")).alias("net")),
+            lines.select("month_start", "closing", net.alias("net")),
         ]
     )
     is_final = closing == _FINAL_CLOSING
@@ -65,5 +69,16 @@ def _standing_ranges(mart: LiveMart, entity: Entity, *columns: Column | str) ->
     )
 
 
+def _refund_steps(mart: LiveMart) -> DataFrame:
+    """For each returned item, how its refunds changed from closing to closing: a step per month."""
+    steps = _standing_ranges(mart, RETURNS, "order_item_id", "refund").selectExpr(
+        "order_item_id", "stack(2, returns_since, refund, returns_until, -refund) AS (month, change)"
+    )
+    monthly = steps.groupBy("order_item_id", "month").agg(F.sum("change").alias("change"))
+    return monthly.groupBy("order_item_id").agg(
+        F.collect_list(F.struct("month", "change")).alias("refund_steps")
+    )
+
+
 def _stands_at(entity: Entity, closing: Column) -> Column:
     return (F.col(f"{entity.name}_since") <= closing) & (closing < F.col(f"{entity.name}_until"))

@@ -11,12 +11,22 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sales rows compress to about 20 bytes, so the default would leave 12 million in one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A join skips its two sorts when every measured partition of one side is below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh runs a few hundred distinct generated classes, and runs them again the next time.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation zeroes a page before it starts, however few rows it gets.
+    "spark.buffer.pageSize": "4m",
+    # Otherwise every streaming job has its own class loader and compiles all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

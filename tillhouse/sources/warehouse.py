@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrency import run_concurrently
 from tillhouse.scratch import new_folder
 from tillhouse.sources.files import Folder
 
@@ -36,11 +38,17 @@ class Table:
 class Part:
     """Rows that have been written, with the figures that were measured on the way."""
 
+    warehouse: Warehouse
     path: str
-    rows: DataFrame
+    schema: StructType
     row_count: int
     metrics: dict[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """A scan of the written files."""
+        return self.warehouse.scan(self.schema, [self.path])
+
 
 @dataclass(frozen=True)
 class Upserted:
@@ -61,14 +69,14 @@ class Warehouse:
     Args:
         spark: The session that reads and writes.
         root: A folder that every executor can reach.
-        small_table_rows: An upsert rewrites a table of up to this many rows whole, as that is
-            cheaper than finding out which of its files hold changed keys.
+        rows_per_file: The most rows that a file holds, and so the most that one changed key
+            causes to be rewritten. A table no larger than this is rewritten without a search.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_table_rows: int = 1_000_000) -> None:
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.small_table_rows = small_table_rows
+        self.rows_per_file = rows_per_file
         self._manifests = Folder(spark, f"{self.root}/manifests")
 
     @classmethod
@@ -107,15 +115,36 @@ class Warehouse:
             manifest = {"version": version, "tables": entries, "marks": marks}
             self._manifests.publish_text(_file_name(version), json.dumps(manifest, sort_keys=True))
 
-    def write(self, table: str, rows: DataFrame, **metrics: Column) -> Part:
-        """Write rows to a new folder, computing the given aggregates in the same pass."""
+    def write(self, table: str, rows: DataFrame, *subfolders: str, **metrics: Column) -> Part:
+        """Write rows to a new folder, computing the ``metrics`` in the same pass.
+
+        ``subfolders`` names columns to partition the files by.
+        """
         path = f"tables/{table}/{uuid.uuid4().hex}"
         observation = Observation()
         aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
         observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aggregates)
-        observed.write.parquet(f"{self.root}/{path}")
+        writer = observed.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(f"{self.root}/{path}", partitionBy=list(subfolders) or None)
         figures = dict(observation.get)
-        return Part(path, self.scan(rows.schema, [path]), figures.pop("row_count"), figures)
+        return Part(self, path, rows.schema, figures.pop("row_count"), figures)
+
+    def write_forked(
+        self, table: str, rows: DataFrame, flag: str, columns: Mapping[bool, Sequence[str]]
+    ) -> dict[bool, Part]:
+        """Write rows in one pass as two parts, by the boolean ``flag``, each with its ``columns``."""
+        both = self.write(table, rows, flag, flagged=F.count_if(flag))
+        counts = {True: both.metrics["flagged"], False: both.row_count - both.metrics["flagged"]}
+        return {
+            value: Part(
+                warehouse=self,
+                path=f"{both.path}/{flag}={str(value).lower()}",
+                schema=StructType([both.schema[name] for name in columns[value]]),
+                row_count=row_count,
+                metrics={},
+            )
+            for value, row_count in counts.items()
+        }
 
     def scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         """Read data paths that are relative to the root."""
@@ -168,27 +197,53 @@ class Transaction(Snapshot):
         self._set(table, [], 0, part)
         return part
 
+    def truncate(self, table: str) -> None:
+        """Leave a table with its schema and no rows."""
+        self.tables[table] = Table(self.tables[table].schema, [], 0)
+
     def upsert(
         self, table: str, rows: DataFrame | Part, key: str, retire: DataFrame | None = None
     ) -> Upserted:
         """Insert rows, each replacing the stored row that has its key.
 
-        Only the files that hold such a key are rewritten.
-
         Args:
             table: The table, which is created if need be.
             rows: At most one row per key.
             key: The column that identifies a row.
-            retire: The keys whose stored rows go, if there are more than those of ``rows``.
+            retire: The keys whose stored rows go: at least those of ``rows``. Passing them lets
+                the old rows be removed while the new ones are written.
         """
-        part = self._written(table, rows)
-        stored_rows = self.row_count(table)
-        if stored_rows and (part.row_count or retire is not None):
-            self._remove(table, (part.rows if retire is None else retire).select(key))
-        replaced = stored_rows - self.row_count(table)
+        if retire is None:
+            part = self._written(table, rows)
+            can_match = part.row_count and self.row_count(table)
+            replaced = self.delete(table, part.rows.select(key)) if can_match else 0
+        else:
+            part, replaced = run_concurrently(
+                self.spark,
+                lambda: self._written(table, rows),
+                lambda: self.delete(table, retire.select(key)),
+            )
         self.append(table, part)
         return Upserted(part.row_count, replaced)
 
+    def delete(self, table: str, keys: DataFrame) -> int:
+        """Take the rows named by one column of keys out of a table, and return their number.
+
+        Only the files that hold such a key are rewritten.
+        """
+        stored_rows = self.row_count(table)
+        if not stored_rows:
+            return 0
+        touched, kept, kept_rows = self.tables[table].paths, [], 0
+        if stored_rows > self.warehouse.rows_per_file:
+            touched, kept = self._split_files(table, keys)
+            kept_rows = stored_rows - self._scan(table, touched).count()
+        if touched:
+            is_match = F.col(keys.columns[0]) == F.col("_key")
+            survivors = self._scan(table, touched).join(keys.toDF("_key"), is_match, "left_anti")
+            self._set(table, kept, kept_rows, self.warehouse.write(table, survivors))
+        return stored_rows - self.row_count(table)
+
     def take_new(self, log_table: str, reader: str) -> DataFrame | None:
         """The rows appended to a log since ``reader`` last took from it.
 
@@ -207,17 +262,7 @@ class Transaction(Snapshot):
 
     def _set(self, table: str, kept_paths: list[str], kept_rows: int, part: Part) -> None:
         paths = [*kept_paths, part.path] if part.row_count else kept_paths
-        self.tables[table] = Table(part.rows.schema.jsonValue(), paths, kept_rows + part.row_count)
-
-    def _remove(self, table: str, keys: DataFrame) -> None:
-        stored = self.tables[table]
-        touched, kept, kept_rows = stored.paths, [], 0
-        if stored.row_count > self.warehouse.small_table_rows:
-            touched, kept = self._split_files(table, keys)
-            kept_rows = stored.row_count - self._scan(table, touched).count()
-        if touched:
-            survivors = self._scan(table, touched).join(keys, keys.columns, "left_anti")
-            self._set(table, kept, kept_rows, self.warehouse.write(table, survivors))
+        self.tables[table] = Table(part.schema.jsonValue(), paths, kept_rows + part.row_count)
 
     def _split_files(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The table's files that hold any of the keys, and the others. Reads only the key."""
@@ -228,8 +273,8 @@ class Transaction(Snapshot):
         hit_names = {row.file_name for row in hits.collect()}
         touched, kept = [], []
         for location in sorted(stored.inputFiles()):
-            segments = location.split("/")[-4:]
-            (touched if segments[-1] in hit_names else kept).append("/".join(segments))
+            path = location[location.rindex("tables/") :]
+            (touched if path.rpartition("/")[2] in hit_names else kept).append(path)
         return touched, kept
 
 

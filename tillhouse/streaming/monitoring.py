@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,33 +11,28 @@ from tillhouse.functions.amounts import percent
 from tillhouse.operators.cleaning import judge
 from tillhouse.operators.joins import stack
 from tillhouse.sources.warehouse import Transaction
-from tillhouse.streaming.runtime import Delivery, Streams
+from tillhouse.streaming.runtime import Streams
 
 OUTCOMES_TABLE = "weekly_feed_outcomes"
 
 
 def start_rejection_monitor(streams: Streams) -> StreamingQuery:
-    """Keep the count and share of each outcome per transaction feed and week of arrival."""
-    return streams.start(
-        OUTCOMES_TABLE,
-        TRANSACTIONS,
-        lambda txn, delivery: count_outcomes(txn, delivery, streams.today()),
-    )
-
-
-def count_outcomes(txn: Transaction, delivery: Delivery, today: date) -> None:
-    """Add a delivery to the stored counts, which have a few rows per week. Weeks start on Monday."""
-    entries = [
-        judge(entity, raw, today).select(
+    """Keep the count and share of each outcome per transaction feed and week, from Monday."""
+    outcomes = stack(
+        judge(entity, streams.read(entity), streams.today).select(
             F.lit(entity.raw_table).alias("source_table"),
             F.trunc(F.to_date("dw_loaded_at"), "week").alias("week_start"),
             F.coalesce("rejection_reason", F.lit("VALID")).alias("outcome"),
             F.lit(1).alias("row_count"),
         )
-        for entity, raw in delivery.items()
-    ]
-    if OUTCOMES_TABLE in txn.tables:
-        entries.append(txn.read(OUTCOMES_TABLE))
+        for entity in TRANSACTIONS
+    )
+    return streams.start(OUTCOMES_TABLE, outcomes, _add_to_counts)
+
+
+def _add_to_counts(txn: Transaction, outcomes: DataFrame) -> None:
+    """Replace the stored counts, which have only a few rows per week."""
+    entries = [outcomes, txn.read(OUTCOMES_TABLE)] if OUTCOMES_TABLE in txn.tables else [outcomes]
     feed_week = ["source_table", "week_start"]
     counts = stack(entries).groupBy(*feed_week, "outcome").agg(F.sum("row_count").alias("row_count"))
     total = F.sum("row_count").over(Window.partitionBy(*feed_week))

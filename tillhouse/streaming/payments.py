@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ORDERS, PAYMENTS
 from tillhouse.functions.dates import wall_clock
-from tillhouse.operators.cleaning import judge, valid_rows
 from tillhouse.operators.joins import stack
 from tillhouse.sources.warehouse import Transaction
-from tillhouse.streaming.runtime import Delivery, Streams
+from tillhouse.streaming.runtime import Streams
 
 PAYMENT_TERM = timedelta(days=7)
 REPORT_TABLE = "unpaid_orders"
@@ -30,20 +30,26 @@ _BEFORE_ANY_LOAD = "1900-01-01 00:00:00"
 
 def start_unpaid_watch(streams: Streams) -> StreamingQuery:
     """Append orders to the report as they become overdue."""
+    events = stack(
+        streams.read_valid(feed).select("order_id", F.col("dw_loaded_at").alias(column))
+        for feed, column in _FIRST_ROW_COLUMNS.items()
+    )
     return streams.start(
-        REPORT_TABLE, FEEDS, lambda txn, delivery: watch(txn, delivery, streams.today())
+        REPORT_TABLE, events, lambda txn, batch: _watch(txn, batch, streams.today or date.today())
     )
 
 
-def watch(txn: Transaction, delivery: Delivery, today: date) -> None:
+def close_day(txn: Transaction, today: date) -> None:
+    """Report all that was due before today, once every earlier load is known to have been read.
+
+    Without this, a payment feed that falls silent would hold back the report forever.
+    """
+    _report(txn, seen_before=_midnight(today) - PAYMENT_TERM)
+
+
+def _watch(txn: Transaction, events: DataFrame, today: date) -> None:
     """Note when each order was first seen and first paid, and report those now known as overdue."""
     columns = _FIRST_ROW_COLUMNS.values()
-    events = stack(
-        valid_rows(feed, judge(feed, delivery[feed], today)).select(
-            "order_id", F.col("dw_loaded_at").alias(column)
-        )
-        for feed, column in _FIRST_ROW_COLUMNS.items()
-    )
     sightings = events.groupBy("order_id").agg(*(F.min(name).alias(name) for name in columns))
     if _SIGHTINGS_TABLE in txn.tables:
         stored = txn.read(_SIGHTINGS_TABLE).select("order_id", F.struct(*columns).alias("stored"))
@@ -59,14 +65,6 @@ def watch(txn: Transaction, delivery: Delivery, today: date) -> None:
     _report(txn, seen_before=min(orders_reached, deadline - PAYMENT_TERM))
 
 
-def close_day(txn: Transaction, today: date) -> None:
-    """Report all that was due before today, once every earlier load is known to have been read.
-
-    Without this, a payment feed that falls silent would hold back the report forever.
-    """
-    _report(txn, seen_before=_midnight(today) - PAYMENT_TERM)
-
-
 def _advance(txn: Transaction, column: str, newest: str | None) -> datetime:
     """Record and return the latest load time that a feed is known to have reached."""
     mark = f"{REPORT_TABLE}/newest/{column}"

@@ -51,7 +51,7 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that fell due before today without a payment."""
     streams = _replay(spark, data_dir, payments.FEEDS, payments.start_unpaid_watch)
     with streams.warehouse.transaction() as txn:
-        payments.close_day(txn, streams.today())
+        payments.close_day(txn, streams.today)
     return streams.warehouse.read(payments.REPORT_TABLE)
 
 
@@ -68,7 +68,7 @@ def _replay(
     start: Callable[[Streams], StreamingQuery],
 ) -> Streams:
     backfill = Backfill(spark, data_dir, entities)
-    streams = Streams(backfill.warehouse, new_folder(spark, "inbox"), lambda: backfill.today)
+    streams = Streams(backfill.warehouse, new_folder(spark, "inbox"), backfill.today)
     for since, until in pairwise([None, *backfill.cutoffs, None]):
         run_concurrently(
             spark,

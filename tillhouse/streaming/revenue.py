@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS
+from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS, Entity
 from tillhouse.functions.amounts import amount_or_zero, or_zero
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.sales import sold_lines
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Snapshot, Transaction
-from tillhouse.streaming.runtime import Delivery, Streams
+from tillhouse.streaming.runtime import Streams
 
 TILES_TABLE = "daily_revenue_tiles"
 FEEDS = (ORDERS, ORDER_ITEMS, RETURNS)
@@ -24,12 +25,16 @@ FEEDS = (ORDERS, ORDER_ITEMS, RETURNS)
 
 def start_revenue_tiles(streams: Streams) -> StreamingQuery:
     """Keep one row of order and revenue totals per day that has a clean order."""
-    return streams.start(
-        TILES_TABLE, FEEDS, lambda txn, delivery: update_tiles(txn, delivery, streams.today())
-    )
+
+    def apply(txn: Transaction, batch: DataFrame) -> None:
+        delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in FEEDS}
+        update_tiles(txn, delivery, streams.today)
+
+    rows = stack(streams.read(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    return streams.start(TILES_TABLE, rows, apply)
 
 
-def update_tiles(txn: Transaction, delivery: Delivery, today: date) -> None:
+def update_tiles(txn: Transaction, delivery: Mapping[Entity, DataFrame], today: date | None) -> None:
     """Take back what the orders that a delivery affects had contributed, and add them anew."""
     before = txn.warehouse.snapshot()
     map_concurrently(txn.spark, lambda feed: absorb(txn, feed, delivery[feed], today), FEEDS)

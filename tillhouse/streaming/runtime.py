@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import Entity
-from tillhouse.operators.joins import stack
+from tillhouse.operators.cleaning import judge, valid_rows
 from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
-Delivery = Mapping[Entity, DataFrame]
-
 
 def deliver(rows: DataFrame, inbox: str, entity: Entity) -> None:
     """Put raw rows into the inbox. They appear in one rename, so no stream sees half of them."""
@@ -35,14 +32,14 @@ class Streams:
     Attributes:
         warehouse: Holds their tables and their checkpoints.
         inbox: Has a folder of Parquet deliveries for each bronze table.
-        today: Returns the business date. It is asked for each batch, so a job can run for days.
+        today: A fixed business date, for replays. None follows the clock from batch to batch.
         trigger: Arguments for ``DataStreamWriter.trigger``. By default a job takes what is in the
             inbox and stops; ``{"processingTime": "1 minute"}`` keeps it running.
     """
 
     warehouse: Warehouse
     inbox: str
-    today: Callable[[], date] = date.today
+    today: date | None = None
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
 
     def read(self, entity: Entity) -> DataFrame:
@@ -50,10 +47,14 @@ class Streams:
         reader = self.warehouse.spark.readStream.schema(entity.raw_schema)
         return reader.parquet(f"{self.inbox}/{entity.raw_table}/delivery-*")
 
+    def read_valid(self, entity: Entity) -> DataFrame:
+        """The stream of an entity's valid rows, typed."""
+        return valid_rows(entity, judge(entity, self.read(entity), self.today))
+
     def start(
-        self, name: str, entities: Sequence[Entity], apply: Callable[[Transaction, Delivery], None]
+        self, name: str, stream: DataFrame, apply: Callable[[Transaction, DataFrame], None]
     ) -> StreamingQuery:
-        """Start or resume a job that passes each batch of the entities' rows to ``apply``.
+        """Start or resume a job that passes each batch of a stream to ``apply``.
 
         Spark may repeat the last batch after a stop. The batch number is published together with
         the tables that the batch changed, so a repeat is recognized and skipped.
@@ -63,26 +64,8 @@ class Streams:
         def publish(batch: DataFrame, batch_id: int) -> None:
             with self.warehouse.transaction() as txn:
                 if batch_id > txn.marks.get(mark, -1):
-                    _apply_once_read(txn, batch, entities, apply)
+                    apply(txn, batch)
                     txn.marks[mark] = batch_id
 
-        stream = stack(self.read(e).withColumn("feed", F.lit(e.name)) for e in entities)
         writer = stream.writeStream.foreachBatch(publish).trigger(**self.trigger)
         return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{name}")
-
-
-def _apply_once_read(
-    txn: Transaction,
-    batch: DataFrame,
-    entities: Sequence[Entity],
-    apply: Callable[[Transaction, Delivery], None],
-) -> None:
-    """Cache the batch, since jobs fork it, and split it back into its feeds."""
-    batch.persist()
-    try:
-        apply(
-            txn,
-            {e: batch.where(F.col("feed") == e.name).select(*e.raw_schema.names) for e in entities},
-        )
-    finally:
-        batch.unpersist()

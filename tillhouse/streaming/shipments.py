@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import SHIPMENTS
 from tillhouse.entities.transactions import RESOLVED_STATUSES
-from tillhouse.operators.cleaning import judge, load_winners, valid_rows
+from tillhouse.operators.cleaning import load_winners
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runtime import Streams
 
@@ -19,16 +17,12 @@ JOURNEYS_TABLE = "shipment_journeys"
 
 def start_shipment_tracker(streams: Streams) -> StreamingQuery:
     """Keep one row per shipment. Deliveries must be whole loads, in time order."""
-    return streams.start(
-        JOURNEYS_TABLE,
-        [SHIPMENTS],
-        lambda txn, delivery: track(txn, delivery[SHIPMENTS], streams.today()),
-    )
+    return streams.start(JOURNEYS_TABLE, streams.read_valid(SHIPMENTS), track)
 
 
-def track(txn: Transaction, raw: DataFrame, today: date) -> None:
-    """Extend the stored journeys of the shipments that report in ``raw``."""
-    journeys = _summarize(load_winners(SHIPMENTS, valid_rows(SHIPMENTS, judge(SHIPMENTS, raw, today))))
+def track(txn: Transaction, valid: DataFrame) -> None:
+    """Extend the stored journeys of the shipments that report in these valid rows."""
+    journeys = _summarize(load_winners(SHIPMENTS, valid))
     if JOURNEYS_TABLE in txn.tables:
         journeys = _continue(txn.read(JOURNEYS_TABLE), journeys)
     # A shipment that was first heard of on arrival has no measurable journey.

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.dimensions import refresh_dimensions
 from tillhouse.sources.warehouse import Transaction
-from tillhouse.streaming.runtime import Delivery, Streams
+from tillhouse.streaming.runtime import Streams
 
 
 def start_cleaning(streams: Streams, entity: Entity) -> StreamingQuery:
     """Fork each delivery into upserts and dead letters. Deliveries may come in any order."""
 
-    def apply(txn: Transaction, delivery: Delivery) -> None:
-        absorb(txn, entity, delivery[entity], streams.today(), in_order=False)
+    def apply(txn: Transaction, raw: DataFrame) -> None:
+        absorb(txn, entity, raw, streams.today, in_order=False)
 
-    return streams.start(entity.clean_table, [entity], apply)
+    return streams.start(entity.clean_table, streams.read(entity), apply)
 
 
 def start_versioning(streams: Streams, entity: MasterEntity) -> StreamingQuery:
     """Merge each delivery into the dimension. Deliveries must be whole loads, in time order."""
 
-    def apply(txn: Transaction, delivery: Delivery) -> None:
-        absorb(txn, entity, delivery[entity], streams.today())
+    def apply(txn: Transaction, raw: DataFrame) -> None:
+        absorb(txn, entity, raw, streams.today)
         refresh_dimensions(txn, [entity])
 
-    return streams.start(entity.dimension_table, [entity], apply)
+    return streams.start(entity.dimension_table, streams.read(entity), apply)
