@@ -19,20 +19,15 @@ def is_number(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """The number in ``text`` as a bigint, rounded half away from zero: '07' is 7, '2.6' is 3."""
-    # Nearly every id is spelled plainly, and those skip the patterns and the decimal arithmetic.
-    # The guard is there because a cast accepts control characters at either end and is slow to fail.
-    looks_plain = (
-        _starts_with_digit(text) & _starts_with_digit(text.substr(-1, 1)) & ~text.contains(".")
-    )
-    return F.coalesce(
-        F.when(looks_plain, text.try_cast("bigint")),
-        _to_decimal(text, "decimal(19,0)").try_cast("bigint"),
-    )
+    plain = F.when(_looks_plain(text) & ~text.contains("."), text.try_cast("bigint"))
+    return F.coalesce(plain, _to_decimal(text, "decimal(19,0)").try_cast("bigint"))
 
 
 def to_money(text: Column) -> Column:
     """The number in ``text`` as a decimal(10,2), rounded half away from zero."""
-    return _to_decimal(text, "decimal(10,2)")
+    is_ascii = F.length(text) == F.octet_length(text)
+    plain = F.when(_looks_plain(text) & is_ascii, text.try_cast("decimal(10,2)"))
+    return F.coalesce(plain, _to_decimal(text, "decimal(10,2)"))
 
 
 def to_day(text: Column) -> Column:
@@ -41,11 +36,16 @@ def to_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_MONTH_YEAR), iso_text.try_cast("date"))
 
 
-def _starts_with_digit(text: Column) -> Column:
-    return (text >= "0") & (text < ":")
+def _looks_plain(text: Column) -> Column:
+    """Whether the text starts and ends with a digit, as nearly all numbers do.
+
+    Those skip the patterns and go straight to a cast. A cast alone would not do: it accepts control
+    characters at either end, and it is slow to fail.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return (text >= "0") & (text < ":") & last_byte.between(b"0", b"9")
 
 
 def _to_decimal(text: Column, decimal_type: str) -> Column:
-    has_exponent = text.contains("e") | text.contains("E")
-    readable = F.when(has_exponent & text.rlike(_VANISHING_NUMBER), "0").otherwise(text)
+    readable = F.when(text.rlike(_VANISHING_NUMBER), "0").otherwise(text)
     return F.when(is_number(text), readable.try_cast(decimal_type))

@@ -87,10 +87,10 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
     # Each item also gets a private pool from which it draws its own payments negatively. That
     # way an iteration reads the previous scores only once, and the plan grows linearly.
     shared_pools = lookup(links, items, "item").selectExpr(
-        "item", "weight", "struct(basket AS id, false AS private) AS pool", "1L AS draws"
+        "item", "weight", "basket AS pool", "false AS private", "1L AS draws"
     )
     private_pools = items.selectExpr(
-        "item", "weight", "struct(item AS id, true AS private) AS pool", "-baskets AS draws"
+        "item", "weight", "item AS pool", "true AS private", "-baskets AS draws"
     )
     pools = materialize(stack([shared_pools, private_pools]))
 
@@ -99,10 +99,14 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        totals = lookup(pools, scores, "item").groupBy("pool").agg(F.expr("sum(score / weight) AS paid"))
-        received = F.sum(F.col("draws") * F.col("paid"))
-        score = (1 - damping) * uniform + damping * received
-        scores = lookup(pools, totals, "pool").groupBy("item").agg(score.alias("score"))
+        totals = (
+            lookup(pools, scores, "item")
+            .groupBy("pool", F.col("private").alias("of_private"))
+            .agg(F.expr("sum(score / weight) AS paid"))
+        )
+        drawing = lookup(pools, totals, "pool", when=F.expr("private = of_private"))
+        score = (1 - damping) * uniform + damping * F.expr("sum(draws * paid)")
+        scores = drawing.groupBy("item").agg(score.alias("score"))
     return scores
 
 
@@ -128,7 +132,7 @@ def _pair_up(items: DataFrame, partners: DataFrame) -> DataFrame:
 def _mark_members(probes: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """Add ``has_<column>``: true if the probe's basket holds that item, else null."""
     found = members.select(
-        F.struct("basket", "item").alias("membership"), F.lit(True).alias(f"has_{column}")
+        "basket", F.col("item").alias("member"), F.lit(True).alias(f"has_{column}")
     )
-    wanted = probes.withColumn("membership", F.struct("basket", F.col(column).alias("item")))
-    return lookup(wanted, found, "membership", "left").drop("membership")
+    is_member = F.col(column) == F.col("member")
+    return lookup(probes, found, "basket", "left", when=is_member).drop("member")

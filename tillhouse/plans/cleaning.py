@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +24,8 @@ from tillhouse.operators.cleaning import (
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.sources.warehouse import Transaction, Upserted
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Arrival:
@@ -76,7 +79,10 @@ def clean_new_rows(
             dead_letter_rows=txn.row_count(entity.dead_letter_table),
         )
 
-    return map_concurrently(txn.spark, clean, feeds)
+    report = map_concurrently(txn.spark, clean, feeds)
+    for counts in report:
+        _log.info("%s", counts)
+    return report
 
 
 def take_arrivals(

@@ -72,7 +72,7 @@ class Mart(ABC):
 
     @abstractmethod
     def resolve(
-        self, rows: DataFrame, entity: MasterEntity, *attributes: str, how: str = "inner"
+        self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
     ) -> DataFrame:
         """Add to lines or orders the ``attributes`` of the version that each is attributed to.
 
@@ -115,7 +115,7 @@ class StoredMart(Mart):
         return self._tables.read(sales.ORDER_FACT_TABLE)
 
     def resolve(
-        self, rows: DataFrame, entity: MasterEntity, *attributes: str, how: str = "inner"
+        self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
     ) -> DataFrame:
         key = entity.surrogate_key
         if attributes:
@@ -177,7 +177,7 @@ class LiveMart(Mart):
         return sales.settled_orders(*map(self.clean, (ORDERS, PAYMENTS, SHIPMENTS)))
 
     def resolve(
-        self, rows: DataFrame, entity: MasterEntity, *attributes: str, how: str = "inner"
+        self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
     ) -> DataFrame:
         versions = self.versions(entity)
         return lookup_as_of(

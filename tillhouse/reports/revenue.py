@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES, MasterEntity
+from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES
 from tillhouse.functions.amounts import (
     amount,
     amount_or_zero,
@@ -114,17 +114,21 @@ def fiscal_rollup(mart: Mart) -> DataFrame:
 
 def leaderboards(mart: Mart, size: int = 15) -> DataFrame:
     """The top customers, products and stores by net revenue; ties go to the smaller key."""
+    ranked = (CUSTOMERS, PRODUCTS, STORES)
     lines = mart.sold_lines()
-
-    def entries(entity: MasterEntity) -> DataFrame:
-        earned = mart.resolve(lines, entity).groupBy(entity.key).agg(*line_totals())
-        return mart.current(entity).join(earned, entity.key, "left").select(
-            F.lit(entity.singular).alias("board"),
-            F.col(entity.key).alias("business_key"),
-            amount_or_zero("net").alias("net_revenue"),
-        )
-
-    boards = stack(map(entries, (CUSTOMERS, PRODUCTS, STORES)))
+    for entity in ranked:
+        lines = mart.resolve(lines, entity, F.col(entity.key).alias(entity.singular), how="left")
+    credits = lines.unpivot("net_revenue", [e.singular for e in ranked], "board", "business_key")
+    # Those who sold nothing are entries too, and they beat those with more refunds than sales.
+    entrants = [
+        mart.clean(e).select(F.lit(e.singular).alias("board"), F.col(e.key).alias("business_key"))
+        for e in ranked
+    ]
+    boards = (
+        stack([credits.dropna(), *entrants])
+        .groupBy("board", "business_key")
+        .agg(amount_or_zero(F.sum("net_revenue")).alias("net_revenue"))
+    )
     best = top_per_group(boards, ["board"], [F.desc("net_revenue"), F.asc("business_key")], size)
     return best.select("board", "place", "business_key", "net_revenue")
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path under the cluster's ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
+    """An unused path under the cluster's ``spark.checkpoint.dir``, kept until the application ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    with _run_folders_lock:
+        if root not in _run_folders:
+            folder = Folder(spark, f"{root.rstrip('/')}/tillhouse-{uuid.uuid4().hex}")
+            folder.create_for_this_run()
+            _run_folders[root] = folder.location
+        return _run_folders[root]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,9 +48,4 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_root().name
-
-
-@functools.cache
-def _single_machine_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillhouse-")
+    return tempfile.gettempdir()

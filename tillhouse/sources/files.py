@@ -57,5 +57,17 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(source, target):
             raise FileExistsError(f"{self.location}/{new_name}")
 
+    def create_for_this_run(self) -> None:
+        """Create the folder, and have it removed again when the application ends.
+
+        Raises:
+            FileExistsError: If it exists already, and so is not this run's to remove.
+        """
+        folder = self._path_class(self.location)
+        if self._file_system.exists(folder):
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(folder)
+        self._file_system.deleteOnExit(folder)
+
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
