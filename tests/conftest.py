@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="What queries are compared with their SQL on: awkward, empty or a TEST_DATA_DIR folder",
+        help="Tables for the SQL comparisons: awkward, empty or a TEST_DATA_DIR folder",
     )
 
 

@@ -38,7 +38,8 @@ def test_quantiles_are_actual_values_within_one_percent_of_their_rank(spark, dat
         groups[order.store_id, order.order_date.year].append(order.payment_amount)
     for row in queries.approx_order_value_quantiles(spark, data_dir).collect():
         values = groups.pop((row.store_id, row.reporting_year))
-        assert (row.order_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.order_count == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for estimate, quantile in [(row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)]:
             assert estimate in values
             assert sum(value < estimate for value in values) <= (quantile + 0.01) * len(values)
@@ -50,7 +51,8 @@ def test_frequent_products_include_all_heavy_ones_and_no_light_ones(spark, data_
     lines = LiveMart.open(spark, data_dir).sold_lines().collect()
     exact = Counter((line.order_date.year, line.product_id) for line in lines)
     totals = Counter(line.order_date.year for line in lines)
-    reported = {row[:2]: row[2:] for row in queries.approx_frequent_products(spark, data_dir).collect()}
+    frequent = queries.approx_frequent_products(spark, data_dir)
+    reported = {row[:2]: row[2:] for row in frequent.collect()}
     for (year, product), (estimate, total) in reported.items():
         assert total == totals[year]
         assert exact[year, product] >= 0.001 * total >= abs(estimate - exact[year, product])
@@ -80,5 +82,6 @@ def test_anchor_scores_add_up_and_partners_are_counted_exactly(spark, tables_dir
         for product in basket:
             partners[product] |= basket - {product}
     anchors = tuples(queries.product_anchor_rank(spark, tables_dir))
-    assert [row[:2] for row in anchors] == sorted((p, len(met)) for p, met in partners.items() if met)
+    expected = sorted((product, len(met)) for product, met in partners.items() if met)
+    assert [row[:2] for row in anchors] == expected
     assert sum(row[2] for row in anchors) == pytest.approx(1 if anchors else 0)

@@ -34,15 +34,17 @@ def test_integers_are_read_in_any_decimal_spelling(spark, ansi):
 
 
 def test_money_is_rounded_once_and_must_fit(spark):
-    readable = {"10.555": "10.56", "10.5549": "10.55", "-0.005": "-0.01", "0.004": "0", "1e3": "1000"}
+    readable = {"10.555": "10.56", "10.5549": "10.55", "-0.005": "-0.01", "4e-3": "0"}
     cases = {raw: Decimal(value) for raw, value in readable.items()}
     cases |= {"99999999.994": Decimal("99999999.99"), "99999999.995": None, "Rs 5": None, "": None}
+    cases |= {"1e3": Decimal(1000), "1e-999999999": Decimal(0), "1٧1": None, "1,5": None}
     assert_maps(spark, parsing.to_money, "string", cases)
 
 
 def test_dates_must_be_exact_and_real(spark):
-    unreadable = ["6-8-2021", "26-08-2021 ", "26-08-2021\n", "31-02-2021", "29-02-1500", "2021-08-26"]
-    cases = {"29-02-2024": date(2024, 2, 29), "01-01-0000": None} | dict.fromkeys(unreadable)
+    unreadable = ["6-8-2021", "26-08-2021 ", "26-08-2021\n", "2021-08-26"]
+    unreadable += ["31-02-2021", "29-02-1500", "01-01-0000"]
+    cases = {"29-02-2024": date(2024, 2, 29)} | dict.fromkeys(unreadable)
     assert_maps(spark, parsing.to_day, "string", cases)
 
 
@@ -102,7 +104,11 @@ def test_unit_price_equals_exact_arithmetic(spark):
 
 def test_ages_count_birthdays_and_tenures_count_month_boundaries(spark):
     born = date(2000, 2, 29)
-    ages = {(born, date(2023, 2, 28)): 22, (born, date(2023, 3, 1)): 23, (born, date(2024, 2, 29)): 24}
+    ages = {
+        (born, date(2023, 2, 28)): 22,
+        (born, date(2023, 3, 1)): 23,
+        (born, date(2024, 2, 29)): 24,
+    }
     assert_maps(spark, dates.completed_years, "date date", ages)
     months = {(date(2024, 1, 31), date(2024, 2, 1)): 1, (date(2023, 12, 1), date(2023, 12, 31)): 0}
     assert_maps(spark, dates.month_boundaries, "date date", months)

@@ -45,7 +45,8 @@ def test_return_risk_beats_each_products_return_rate(spark, data_dir):
 
 
 def test_late_risk_beats_each_stores_late_rate(spark, data_dir):
-    arrived = LiveMart.open(spark, data_dir).orders().where("shipment_status IN ('LATE', 'DELIVERED')")
+    orders = LiveMart.open(spark, data_dir).orders()
+    arrived = orders.where("shipment_status IN ('LATE', 'DELIVERED')")
     history = arrived.selectExpr("*", "shipment_status = 'LATE' AS label").toPandas()
     scored = queries.late_shipment_model(spark, data_dir).toPandas()
     assert_beats_group_rates(history, scored, "store_id", "late_probability")
@@ -55,10 +56,11 @@ def test_labels_of_scored_rows_change_no_probability(spark, warehouse):
     model = RiskModel("toy", "id", "bad", groups=("shop",), measures=("x",))
 
     def scores(later_label: bool) -> dict[int, float]:
-        shops = [1, 2, 3, None]
-        rows = [(i, i % 3 == 0 if i < 300 else later_label, shops[i % 4], i % 6) for i in range(320)]
+        labels = [i % 3 == 0 for i in range(300)] + [later_label] * 20
+        rows = [(i, label, [1, 2, 3, None][i % 4], i % 6) for i, label in enumerate(labels)]
         table = frame(spark, "id bigint, bad boolean, shop bigint, x int", rows)
-        return dict(tuples(model.fit_and_score(table, F.col("id") < 300, warehouse), "id", "probability"))
+        scored = model.fit_and_score(table, F.col("id") < 300, warehouse)
+        return dict(tuples(scored, "id", "probability"))
 
     assert scores(True) == pytest.approx(scores(False))
 
@@ -81,7 +83,8 @@ def test_forecast_continues_trend_and_season(spark):
 
 
 def test_segments_are_tighter_than_spend_tiers(spark, data_dir):
-    rows = queries.customer_value_clusters(spark, data_dir).sort("payment_total", "customer_id").toPandas()
+    segmented = queries.customer_value_clusters(spark, data_dir)
+    rows = segmented.sort("payment_total", "customer_id").toPandas()
     logs = np.log1p(rows[["recency_days", "order_count", "payment_total"]].astype(float).to_numpy())
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
 

@@ -20,7 +20,7 @@ from tillhouse.operators.ranking import with_rank, with_running_sums
 
 def test_rank_is_one_plus_the_rows_with_a_greater_value(spark):
     chance = random.Random(1)
-    values = [Decimal(chance.choice([0, 1, 1, 1000]) * chance.randint(-300, 300)) for _ in range(900)]
+    values = [Decimal(scale * chance.randint(-300, 300)) for scale in [0, 1, 1, 1000] * 225]
     ranked = with_rank(frame(spark, "id int, v decimal(18,2)", enumerate(values)), "v", "rank")
     expected = [(i, 1 + sum(other > value for other in values)) for i, value in enumerate(values)]
     assert tuples(ranked, "id", "rank") == expected
@@ -31,16 +31,18 @@ def test_running_sums_continue_across_partitions(spark, uncoalesced):
     order = [F.desc("v"), F.asc("id")]
     summed = with_running_sums(frame(spark, "id int, v int", rows), order, n=F.lit(1), s=F.col("v"))
     ids, values = zip(*sorted(rows, key=lambda row: (-row[1], row[0])), strict=True)
-    assert tuples(summed, "n", "id", "s") == list(zip(range(1, 501), ids, accumulate(values), strict=True))
+    expected = list(zip(range(1, 501), ids, accumulate(values), strict=True))
+    assert tuples(summed, "n", "id", "s") == expected
 
 
 def test_as_of_lookup_is_half_open_by_day_and_reaches_past_today(spark):
     starts = [datetime(2019, 6, 1, 18), datetime(2021, 1, 1, 6), datetime(2021, 1, 1, 18)]
+    ends = [*starts[1:], datetime(9999, 12, 31)]
     versions = frame(
         spark,
-        "k bigint, name string, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz",
-        zip([1] * 3, ["old", "brief", "new"], starts, [*starts[1:], datetime(9999, 12, 31)], strict=True),
-    )
+        "name string, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz",
+        zip(["old", "brief", "new"], starts, ends, strict=True),
+    ).selectExpr("1L AS k", "*")
     expected = [
         (None, date(2022, 1, 1), None),
         (1, date(2019, 5, 31), None),
@@ -112,7 +114,8 @@ def baskets():
     """Many small baskets, and a few overlapping ones that need several blocks."""
     chance = random.Random(3)
     small = [chance.choices(range(40), k=chance.randint(1, 5)) for _ in range(300)]
-    return small + [chance.sample(range(330), size) for size in (20, 20, 60, 270, 280, 300)] + [[999]]
+    large = [chance.sample(range(330), size) for size in (20, 20, 60, 270, 280, 300)]
+    return [*small, *large, [999]]
 
 
 @pytest.fixture(scope="module")
@@ -148,4 +151,5 @@ def test_pagerank_over_baskets_equals_pagerank_over_pairs(members, shared):
         for (giver, taker), count in shared.items():
             received[taker] += scores[giver] * count / weight[giver]
         scores = {item: 0.15 / len(weight) + 0.85 * received[item] for item in weight}
-    assert dict(tuples(cooccurrence.basket_pagerank(members, 10, 0.85))) == pytest.approx(scores, rel=1e-9)
+    ranked = cooccurrence.basket_pagerank(members, 10, 0.85)
+    assert dict(tuples(ranked)) == pytest.approx(scores, rel=1e-9)

@@ -63,11 +63,11 @@ def test_lookups_split_a_hot_key(spark, lopsided, deduplicated, executed_plan, h
             assert "skew=true" in executed_plan(joined.groupBy("k").max("payload", "v"))
 
 
-def test_repeated_keys_and_top_lists_are_reduced_before_the_shuffle(spark, awkward_dir, executed_plan):
+def test_repeats_and_top_lists_shrink_before_the_shuffle(spark, awkward_dir, executed_plan):
     mart = LiveMart.open(spark, awkward_dir)
     forked = winners_and_rejects(ORDER_ITEMS, mart.judged(ORDER_ITEMS))
     for rows in (mart.clean(ORDERS), forked, stores.top_products(mart)):
-        assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", executed_plan(rows))
+        assert re.search(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", executed_plan(rows))
 
 
 def test_a_report_reads_only_what_it_uses_and_only_once(spark, awkward_dir, executed_plan):

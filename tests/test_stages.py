@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_history import LOADS
 from tests.support import TODAY, assert_matches_sql, frame, raw_rows, tuples
@@ -12,14 +11,17 @@ from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS,
 from tillhouse.entities.transactions import shipments_accepting
 from tillhouse.errors import VerificationError
 from tillhouse.operators.privacy import privacy_tags
-from tillhouse.plans import change_feed, recovery_drill
+from tillhouse.operators.versions import VALIDITY_COLUMNS
+from tillhouse.plans import change_feed
 from tillhouse.plans.calendar import check_calendar
 from tillhouse.plans.cleaning import clean_new_rows
 from tillhouse.plans.dimensions import refresh_dimensions
 from tillhouse.plans.facts import ORDER_FACT, Lookup, rebuild_fact, refresh_facts
 from tillhouse.plans.mart import LiveMart
 from tillhouse.plans.quarantine import replay_dead_letters
+from tillhouse.plans.recovery_drill import BETWEEN_FACTS, WHILE_CLEANING, refresh_with_outage
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.quality.timelines import check_timelines
 from tillhouse.sources.history import as_they_stood, read_feeds
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,7 +47,8 @@ def test_many_small_runs_end_where_one_large_run_does(spark, tmp_path, awkward_d
         clean = tables.read(entity.clean_table).drop("row_id")
         assert_matches_sql(clean, "tillhouse.plans", f"silver_{entity.name}", awkward_dir)
     assert all(tables.read(name).count() == tables.row_count(name) for name in tables.tables)
-    assert privacy_tags(versions) == privacy_tags(tables.read("clean_customers")) == CUSTOMERS.personal
+    for table in ("clean_customers", "dim_customers"):
+        assert privacy_tags(tables.read(table)) == CUSTOMERS.personal
 
 
 def test_a_correction_overwrites_only_the_open_version_and_keeps_the_signup(spark, warehouse):
@@ -97,10 +100,10 @@ def test_a_repeated_run_adds_nothing_to_the_change_feed(spark, warehouse):
 
 
 def test_catching_up_repairs_what_delta_runs_left_stale(spark, warehouse):
-    feeds = {entity: raw_rows(spark, entity) for entity in ORDER_FACT.entities} | {
-        ORDERS: raw_rows(spark, ORDERS, *(("2024-01-01", n, "1", "1", "01-01-2024", "") for n in "123")),
-        PAYMENTS: raw_rows(spark, PAYMENTS, ("2024-01-01", "9", "1", "5"), ("2024-02-01", "9", "2", "5")),
-    }
+    orders = [("2024-01-01", order_id, "1", "1", "01-01-2024", "") for order_id in "123"]
+    moved_payment = [("2024-01-01", "9", "1", "5"), ("2024-02-01", "9", "2", "5")]
+    rows = {ORDERS: orders, PAYMENTS: moved_payment}
+    feeds = {e: raw_rows(spark, e, *rows.get(e, [])) for e in ORDER_FACT.entities}
 
     def run(run_no: int, cutoff: datetime | None, catch_up: bool) -> list[tuple]:
         with warehouse.transaction() as txn:
@@ -117,9 +120,9 @@ def test_catching_up_repairs_what_delta_runs_left_stale(spark, warehouse):
 
 def test_a_restarted_refresh_resumes_at_the_stage_that_failed(spark, warehouse, awkward_dir):
     feeds = read_feeds(spark, awkward_dir, ENTITIES)
-    assert recovery_drill.refresh_with_outage(warehouse, feeds, TODAY, recovery_drill.WHILE_CLEANING)
+    assert refresh_with_outage(warehouse, feeds, TODAY, WHILE_CLEANING)
     assert warehouse.snapshot().version == 0
-    assert recovery_drill.refresh_with_outage(warehouse, feeds, TODAY, recovery_drill.BETWEEN_FACTS)
+    assert refresh_with_outage(warehouse, feeds, TODAY, BETWEEN_FACTS)
     finished = warehouse.snapshot().tables
 
     assert not refresh_warehouse(warehouse, feeds, TODAY).had_new_rows
@@ -141,6 +144,20 @@ def test_a_fact_that_a_join_multiplied_is_not_published(spark, warehouse, awkwar
     assert not warehouse.snapshot().tables
 
 
+def test_timeline_check_finds_gaps_overlaps_and_missing_current_versions(spark):
+    jan, feb, mar, end = (*(datetime(2024, m, 1) for m in (1, 2, 3)), datetime(9999, 12, 31))
+    sound, gap = [(jan, feb), (feb, end)], [(jan, feb), (mar, end)]
+    overlap, closed = [(jan, end), (feb, end)], [(jan, feb)]
+    rows = [
+        (key, start, until, until == end)
+        for key, timeline in enumerate([sound, gap, overlap, closed])
+        for start, until in timeline
+    ]
+    versions = frame(spark, "k int, s timestamp_ntz, e timestamp_ntz, c boolean", rows)
+    check = check_timelines(versions.toDF("k", *VALIDITY_COLUMNS), "k").first()
+    assert (check.key_count, check.broken_timelines, check.keys_without_one_current) == (4, 3, 2)
+
+
 @pytest.mark.parametrize(
     ("days", "outcome"),
     [

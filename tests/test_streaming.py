@@ -60,7 +60,7 @@ def test_a_batch_counts_once_whether_the_crash_came_before_or_after_publishing(s
     assert (len(calls), streams.warehouse.read("log").count()) == (2, 1)
 
 
-def test_tiles_are_right_when_children_arrive_long_before_their_parents(spark, streams, awkward_dir):
+def test_tiles_are_right_when_children_precede_their_parents(spark, streams, awkward_dir):
     feeds = read_feeds(spark, awkward_dir, revenue.FEEDS)
     for entity, since, until in [
         (RETURNS, None, MIDDLE),
@@ -84,9 +84,10 @@ def test_a_day_disappears_with_its_last_order(spark, streams):
 
 
 @pytest.mark.parametrize(("ahead", "behind"), [(ORDERS, PAYMENTS), (PAYMENTS, ORDERS)], ids=repr)
-def test_unpaid_orders_do_not_depend_on_which_feed_runs_ahead(spark, streams, awkward_dir, ahead, behind):
+def test_unpaid_orders_ignore_which_feed_leads(spark, streams, awkward_dir, ahead, behind):
     feeds = read_feeds(spark, awkward_dir, payments.FEEDS)
-    for entity, since, until in [(ahead, None, None), (behind, None, MIDDLE), (behind, MIDDLE, None)]:
+    deliveries = [(ahead, None, None), (behind, None, MIDDLE), (behind, MIDDLE, None)]
+    for entity, since, until in deliveries:
         deliver(loaded_between(feeds[entity], since, until), streams.inbox, entity)
         payments.start_unpaid_watch(streams).awaitTermination()
     report = streams.warehouse.read(payments.REPORT_TABLE)

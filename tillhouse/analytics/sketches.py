@@ -30,7 +30,8 @@ def active_customers(mart: Mart) -> DataFrame:
         F.hll_sketch_agg("customer_id", _DISTINCT_PRECISION).alias("customers"),
     )
     scopes = F.array(F.col("store_id").cast("string"), F.lit("chain"))
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    iso_day = F.col("month").cast("string")
+    periods = F.array(iso_day.substr(1, 7), iso_day.substr(1, 4), F.lit("all"))
     return (
         cells.withColumn("scope", F.explode(scopes))
         .withColumn("period", F.explode(periods))

@@ -45,7 +45,7 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -
 
 
 def unit_price(total: Column, quantity: Column) -> Column:
-    """As :func:`ratio`, for a decimal(10,2) total. That fits integer arithmetic, which is faster."""
+    """As :func:`ratio`, for a decimal(10,2) total, which fits the faster integer arithmetic."""
     mills = F.call_function("div", (total * 1000).cast("bigint"), F.when(quantity != 0, quantity))
     return (mills * F.lit(Decimal("0.001"))).cast("decimal(10,2)")
 

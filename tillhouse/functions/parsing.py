@@ -25,8 +25,10 @@ def to_integer(text: Column) -> Column:
 
 def to_money(text: Column) -> Column:
     """The number in ``text`` as a decimal(10,2), rounded half away from zero."""
+    # A cast would also take digits of other scripts, and a huge exponent would stall it.
     is_ascii = F.length(text) == F.octet_length(text)
-    plain = F.when(_looks_plain(text) & is_ascii, text.try_cast("decimal(10,2)"))
+    has_cents = F.substring(text.cast("binary"), -3, 1) == b"."
+    plain = F.when(_looks_plain(text) & has_cents & is_ascii, text.try_cast("decimal(10,2)"))
     return F.coalesce(plain, _to_decimal(text, "decimal(10,2)"))
 
 

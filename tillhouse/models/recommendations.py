@@ -67,7 +67,7 @@ def _purchases(mart: Mart) -> DataFrame:
 
 
 def _shelves(catalog: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each product's ``slot`` by falling appeal, on its category's shelf and in the whole catalog."""
+    """Each product's ``slot`` by falling appeal, in its category and in the whole catalog."""
     earned = purchases.groupBy("product_id").agg(F.sum("points").alias("points"))
     listings = materialize(
         catalog.join(earned, "product_id", "left").select(

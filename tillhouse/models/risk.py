@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -57,14 +58,15 @@ class RiskModel:
         rows, events = training.agg(F.count("*"), F.count_if(self.label)).first()
         base_rate = (events + 0.5) / (rows + 1)
         folded = training.withColumn("fold", F.pmod(F.hash(self.row_id), F.lit(_FOLDS)))
-        map_concurrently(txn.spark, lambda group: self._store_rates(txn, folded, group), self.groups)
+        map_concurrently(txn.spark, partial(self._store_rates, txn, folded), self.groups)
 
         weights = {"base_rate": base_rate}
         if min(events, rows - events) >= _MIN_ROWS_PER_OUTCOME:
-            encoded = self._with_group_odds(txn, folded, base_rate, held_out_fold=F.col("fold"))
+            encoded = self._with_group_odds(txn, folded, base_rate, own_fold=F.col("fold"))
             weights |= self._regress(encoded, rows * base_rate * (1 - base_rate))
         records = [{"term": term, "weight": weight} for term, weight in weights.items()]
-        txn.replace(self._weights_table, small_table(txn.spark, records, "term string, weight double"))
+        table = small_table(txn.spark, records, "term string, weight double")
+        txn.replace(self._weights_table, table)
 
     def score(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
         """Add the stored model's ``probability``, strictly between 0 and 1. No label is needed."""
@@ -102,7 +104,7 @@ class RiskModel:
         txn.replace(f"{self.name}_by_{group}", folded.groupBy(group).agg(history.alias("history")))
 
     def _with_group_odds(
-        self, tables: Snapshot, rows: DataFrame, base_rate: float, held_out_fold: Column | None = None
+        self, tables: Snapshot, rows: DataFrame, base_rate: float, own_fold: Column | None = None
     ) -> DataFrame:
         """Add each group's log odds relative to the base rate, and the main group's as ``offset``.
 
@@ -111,8 +113,8 @@ class RiskModel:
 
         def seen(what: str) -> Column:
             total = F.col(f"history.{what}")
-            if held_out_fold is not None:
-                total -= F.col(f"history.{what}_by_fold")[held_out_fold]
+            if own_fold is not None:
+                total -= F.col(f"history.{what}_by_fold")[own_fold]
             return or_zero(total)
 
         rate = (seen("events") + _PRIOR_ROWS * base_rate) / (seen("rows") + _PRIOR_ROWS)
@@ -156,7 +158,7 @@ LATE_SHIPMENT_RISK = RiskModel(
 
 
 def score_return_risk(mart: Mart, cutoff: date, store: Warehouse) -> DataFrame:
-    """Learn from the lines sold before ``cutoff`` which ones come back, and score the later ones."""
+    """Learn from the lines sold before ``cutoff`` which come back, and score the later ones."""
     lines = mart.resolve(mart.sold_lines(), PRODUCTS, "category_id", how="left")
     rows = mart.resolve(lines, PROMOTIONS, "discount", how="left").select(
         "order_item_id",

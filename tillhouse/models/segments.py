@@ -51,9 +51,9 @@ def fit_segments(txn: Transaction, customers: DataFrame, segments: int) -> None:
     if scale.customers:
         points = customers.select(array_to_vector(F.array(*_standardized(scale))).alias("features"))
         model = KMeans(k=segments, seed=1, maxIter=100, tol=0.01).fit(points)
-        centers = sorted((center.tolist() for center in model.clusterCenters()), key=lambda c: c[-1])
+        centers = sorted(model.clusterCenters(), key=lambda center: center[-1])
     records = [
-        {"cluster_id": number, "center": center, **scale.asDict()}
+        {"cluster_id": number, "center": center.tolist(), **scale.asDict()}
         for number, center in enumerate(centers)
     ]
     txn.replace(CENTERS_TABLE, small_table(txn.spark, records, _CENTERS_SCHEMA))

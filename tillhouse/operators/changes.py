@@ -20,8 +20,9 @@ def net_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         .join(after.select(key, row.alias("_new")), key, "full")
         .where(~old.eqNullSafe(new))
     )
+    both_halves = F.stack(F.lit(2), F.lit("DELETE"), old, F.lit("INSERT"), new)
     halves = changed.select(
-        F.stack(F.lit(2), F.lit("DELETE"), old, F.lit("INSERT"), new).alias("change_action", "_row"),
+        both_halves.alias("change_action", "_row"),
         (old.isNotNull() & new.isNotNull()).alias("is_update"),
     )
     return halves.where("_row IS NOT NULL").select("change_action", "is_update", "_row.*")

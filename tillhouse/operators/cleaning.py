@@ -41,7 +41,7 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 
 
 def winners_and_rejects(entity: Entity, judged: DataFrame) -> DataFrame:
-    """The latest winner of each key together with every rejected row, told apart by ``is_rejected``.
+    """The latest winner of each key and every rejected row, told apart by ``is_rejected``.
 
     It has the columns of both the clean and the dead-letter table, so that one pass over the raw
     text can fill the two.

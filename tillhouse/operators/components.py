@@ -45,4 +45,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere has that one link and no other."""
     ends = links.selectExpr("stack(2, node, true, component, false) AS (id, points)")
-    return ends.groupBy("id").agg(F.expr("bool_or(points) AND count(1) > 1 AS open")).where("open").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("bool_or(points) AND count(1) > 1 AS can_merge"))
+    return nodes.where("can_merge").isEmpty()

@@ -26,7 +26,7 @@ _ITERATIONS_PER_PLAN = 5
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The input of the functions here: distinct ``basket`` and ``item``, with the basket's ``size``."""
+    """The input of the functions here: each ``basket`` and ``item``, and the basket's ``size``."""
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     return materialize(lookup(members, sizes, "basket"))
@@ -46,9 +46,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASK
     candidates = lookup(candidates, held_lists.toDF("partner", "also_held"), "partner", "left")
     # Null unless both are in some large basket, which is when they can share one.
     to_probe = F.array_union("held", "also_held")
-    probes = candidates.where(F.col("count") + or_zero(F.array_size(to_probe)) >= min_baskets).select(
-        "item", "partner", "count", F.explode_outer(to_probe).alias("basket")
-    )
+    hopeful = candidates.where(F.col("count") + or_zero(F.array_size(to_probe)) >= min_baskets)
+    probes = hopeful.select("item", "partner", "count", F.explode_outer(to_probe).alias("basket"))
     large = members.where(F.col("size") > small)
     probed = _mark_members(_mark_members(probes, large, "item"), large, "partner")
     shared = F.max("count") + F.count_if(F.col("has_item") & F.col("has_partner"))
@@ -122,7 +121,8 @@ def _hold_back(members: DataFrame, per_item: int, small: int) -> tuple[DataFrame
 def _pair_up(items: DataFrame, partners: DataFrame) -> DataFrame:
     """Each item with each partner in its basket; a large basket's work goes to several tasks."""
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
-    left = items.select("basket", "item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = items.select("basket", "item", every_block.alias("block"))
     right = partners.select(
         "basket", F.col("item").alias("partner"), F.pmod(F.hash("item"), blocks).alias("block")
     )

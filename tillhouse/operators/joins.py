@@ -43,13 +43,6 @@ def lookup(
     return rows.join(table, matches if when is None else matches & when, how).drop("_key")
 
 
-def lookup_current(
-    rows: DataFrame, versions: DataFrame, key: str, attributes: Iterable[Column | str], how: str
-) -> DataFrame:
-    """Add ``attributes`` of each key's current version, whatever the date of the row."""
-    return lookup(rows, versions.where("is_current").select(key, *attributes), key, how)
-
-
 def lookup_as_of(
     rows: DataFrame,
     versions: DataFrame,
@@ -79,7 +72,8 @@ def lookup_as_of(
         .where("_from < _until")
         .withColumn("_year", F.explode(F.sequence(_year("_from", today), _year("_until", today))))
     )
-    in_force = (_year(day, today) == F.col("_year")) & (day >= F.col("_from")) & (day < F.col("_until"))
+    same_year = _year(day, today) == F.col("_year")
+    in_force = same_year & (day >= F.col("_from")) & (day < F.col("_until"))
     return lookup(rows, periods, key, how, when=in_force).drop("_from", "_until", "_year")
 
 

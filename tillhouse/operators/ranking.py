@@ -54,8 +54,8 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column], **measures: Colu
     ``order`` must be total. Summing the literal 1 numbers the rows without gaps.
     """
     # Range boundaries come from a sample, so the partitioning is written down before it is used.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_band", F.spark_partition_id()))
-    return _running_sums(ranges, order, measures)
+    ranges = rows.repartitionByRange(*order).withColumn("_band", F.spark_partition_id())
+    return _running_sums(materialize(ranges), order, measures)
 
 
 def grand_total(rows: DataFrame, measure: str) -> Column:

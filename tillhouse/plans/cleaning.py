@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently, run_concurrently
+from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.cleaning import (
@@ -158,7 +158,9 @@ def _extents(feeds: Mapping[Entity, DataFrame]) -> dict[str, Row]:
     return {row.feed: row for row in extents.collect()}
 
 
-def _without_outdated(txn: Transaction, entity: Entity, rows: DataFrame, in_order: bool) -> DataFrame:
+def _without_outdated(
+    txn: Transaction, entity: Entity, rows: DataFrame, in_order: bool
+) -> DataFrame:
     """Drop the valid rows that are no later than the stored row of their key."""
     if in_order or not txn.row_count(entity.clean_table):
         return rows

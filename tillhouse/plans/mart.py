@@ -58,6 +58,19 @@ class Mart(ABC):
         """The day on which to look up a sale's versions."""
         return F.col("order_date")
 
+    def as_of_sale(
+        self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """Add the ``attributes`` of the version of each row's id that was in force at its sale."""
+        versions, day = self.versions(entity), self.attribution_day()
+        return lookup_as_of(rows, versions, entity.key, attributes, how, day=day, today=self.today)
+
+    def as_of_today(
+        self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """Add the ``attributes`` of the current version of each row's id."""
+        return lookup(rows, self.current(entity).select(entity.key, *attributes), entity.key, how)
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
@@ -179,10 +192,7 @@ class LiveMart(Mart):
     def resolve(
         self, rows: DataFrame, entity: MasterEntity, *attributes: Column | str, how: str = "inner"
     ) -> DataFrame:
-        versions = self.versions(entity)
-        return lookup_as_of(
-            rows, versions, entity.key, attributes, how, day=self.attribution_day(), today=self.today
-        )
+        return self.as_of_sale(rows, entity, *attributes, how=how)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         # Computing it again would clean whole bronze tables again.

@@ -26,7 +26,7 @@ def rebuild_dead_letters(txn: Transaction, feeds: Mapping[Entity, DataFrame], to
 
 
 def list_dead_letters(tables: Snapshot, entities: Iterable[Entity]) -> DataFrame:
-    """The rejected rows of several entities in one shape, their text as the array ``raw_values``."""
+    """The rejected rows of several entities in one shape, with their text in ``raw_values``."""
     return stack(
         tables.read(entity.dead_letter_table).select(
             F.lit(entity.raw_table).alias("source_table"),

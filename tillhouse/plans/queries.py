@@ -199,10 +199,12 @@ def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-level fact, built from scratch with the keys of current versions and verified."""
-    mart, warehouse = LiveMart.open(spark, data_dir), Warehouse.in_scratch(spark)
-    with warehouse.transaction() as txn:
-        rebuild_fact(txn, ORDER_ITEM_FACT, mart, Lookup.CURRENT)
-    return _by_version(warehouse.read(ORDER_ITEM_FACT.table), ORDER_ITEM_FACT).drop("last_run")
+    return _rebuilt_fact(spark, data_dir, ORDER_ITEM_FACT)
+
+
+def fact_orders_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-level fact, built from scratch with the keys of current versions and verified."""
+    return _rebuilt_fact(spark, data_dir, ORDER_FACT)
 
 
 def fact_order_items_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +337,13 @@ def _dead_letters(spark: SparkSession, data_dir: str, sources: tuple[Entity, ...
     return quarantine.list_dead_letters(backfill.warehouse.snapshot(), sources)
 
 
+def _rebuilt_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
+    mart, warehouse = LiveMart.open(spark, data_dir), Warehouse.in_scratch(spark)
+    with warehouse.transaction() as txn:
+        rebuild_fact(txn, fact, mart, Lookup.CURRENT)
+    return _by_version(warehouse.read(fact.table), fact).drop("last_run")
+
+
 def _fact_table(spark: SparkSession, data_dir: str, fact: Fact, catch_up: bool) -> DataFrame:
     backfill = Backfill(spark, data_dir, fact.entities)
     for run_no, feeds in backfill.runs():

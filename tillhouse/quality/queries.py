@@ -8,7 +8,14 @@ from tillhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, TRANSACTIONS
 from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.cleaning import clean_new_rows
 from tillhouse.plans.mart import LiveMart
-from tillhouse.quality import constraints, governance, profiling, reconciliation, relations
+from tillhouse.quality import (
+    constraints,
+    governance,
+    profiling,
+    reconciliation,
+    relations,
+    timelines,
+)
 from tillhouse.sources.history import read_feeds
 
 
@@ -42,6 +49,16 @@ def fact_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_lookups(LiveMart.open(spark, data_dir))
 
 
+def unresolved_sales_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold lines that resolve to no version, by dimension and cause."""
+    return reconciliation.unresolved_sales(LiveMart.open(spark, data_dir))
+
+
+def dimension_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and churn of each dimension, and whether its timelines are sound."""
+    return timelines.check_dimensions(LiveMart.open(spark, data_dir))
+
+
 def calendar_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the calendar is whole, and which sales it misses."""
     return reconciliation.calendar_coverage(LiveMart.open(spark, data_dir))

@@ -10,7 +10,7 @@ from tillhouse.functions.amounts import amount, amount_or_zero, or_zero, percent
 from tillhouse.functions.tiers import first_label
 from tillhouse.operators.joins import side_by_side, stack
 from tillhouse.plans.calendar import check_calendar
-from tillhouse.plans.facts import ORDER_ITEM_FACT, Lookup, attribute
+from tillhouse.plans.facts import ORDER_ITEM_FACT, Lookup
 from tillhouse.plans.mart import LiveMart, Mart
 from tillhouse.plans.sales import line_totals, order_totals, sold_lines
 
@@ -27,8 +27,9 @@ def compare_lookups(mart: Mart) -> DataFrame:
         missing = []
         for dimension in ORDER_ITEM_FACT.dimensions:
             found = f"{dimension.singular}_{how.value}"
-            lines = attribute(lines, dimension, mart, how, [F.lit(True).alias(found)])
-            missing.append(F.count_if(is_sold & F.isnull(found)).alias(f"missing_{dimension.singular}"))
+            lines = how.apply(mart, lines, dimension, F.lit(True).alias(found))
+            unresolved = F.count_if(is_sold & F.isnull(found))
+            missing.append(unresolved.alias(f"missing_{dimension.singular}"))
         modes.append(F.struct(F.lit(how.value).alias("mode"), F.struct(*missing).alias("missing")))
 
     def total(column: str) -> Column:
@@ -51,6 +52,42 @@ def compare_lookups(mart: Mart) -> DataFrame:
     )
 
 
+def unresolved_sales(mart: Mart) -> DataFrame:
+    """Why sold lines find no version, and how much revenue each cause keeps out of the reports.
+
+    The id is either UNKNOWN to its dimension, or the sale came BEFORE_FIRST_VERSION. A line without
+    a promotion was sold at full price and is not counted.
+    """
+    dimensions = ORDER_ITEM_FACT.dimensions
+    wanted = mart.sold_lines().unpivot(
+        ["order_date", "net_revenue"], [d.key for d in dimensions], "column_name", "id"
+    )
+    # Summing per id and day first leaves a hot id with no more rows than there are days.
+    daily = wanted.dropna().groupBy("column_name", "id", "order_date").agg(
+        F.count("*").alias("lines"), F.sum("net_revenue").alias("net")
+    )
+    starts = stack(
+        mart.changes(d).select(
+            F.lit(d.key).alias("column_name"), F.col(d.key).alias("id"), "dw_loaded_at"
+        )
+        for d in dimensions
+    )
+    known = starts.groupBy("column_name", "id").agg(F.to_date(F.min("dw_loaded_at")).alias("since"))
+    since = F.col("since")
+    causes = {"UNKNOWN": since.isNull(), "BEFORE_FIRST_VERSION": F.col("order_date") < since}
+    return (
+        daily.join(known, ["column_name", "id"], "left")
+        .withColumn("cause", first_label(causes))
+        .dropna(subset="cause")
+        .groupBy("column_name", "cause")
+        .agg(
+            F.count_distinct("id").alias("id_count"),
+            F.sum("lines").alias("line_count"),
+            amount(F.sum("net")).alias("net_revenue"),
+        )
+    )
+
+
 def calendar_coverage(mart: Mart) -> DataFrame:
     """The calendar's own checks, its idle days, and the sales that fall outside it."""
     calendar = mart.calendar().select("calendar_date", F.lit(True).alias("in_calendar"))

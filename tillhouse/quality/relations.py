@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import entities
@@ -28,7 +28,7 @@ def orphans(mart: LiveMart) -> DataFrame:
     """Ids that clean rows hold but no clean parent has, and whether that parent was rejected.
 
     Each table is read once, and says both which ids it has and which it points to. One aggregation
-    by id then settles all relations, so a hot id is reduced before the shuffle and nothing is joined.
+    by id then settles all relations without a join, and a hot id is reduced before the shuffle.
     """
     holder = F.col("holder")
     ids = stack(_ids_in(mart, entity) for entity in entities.ENTITIES).dropna(subset="missing_id")
@@ -63,7 +63,7 @@ def fan_out(mart: Mart) -> DataFrame:
 
 
 def _ids_in(mart: LiveMart, entity: Entity) -> DataFrame:
-    """The entity's own keys with ``is_clean``, and the ids in its clean rows with their ``holder``."""
+    """Its own keys with ``is_clean``, and the ids that its clean rows hold, with ``holder``."""
     is_valid, null = F.col("rejection_reason").isNull(), F.lit(None)
     valid_first = [is_valid.desc(), *map(F.desc, entity.recency)]
     standing = top_per_group(mart.judged(entity), [entity.key], valid_first, 1)

@@ -15,7 +15,6 @@ from tillhouse.functions.amounts import (
     rate_reaches,
     ratio,
 )
-from tillhouse.operators.joins import lookup_as_of, lookup_current
 from tillhouse.operators.ranking import grand_total, with_rank, with_running_sums
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.sales import line_totals
@@ -101,24 +100,15 @@ def pareto(mart: Mart) -> DataFrame:
 
 def category_revenue_as_sold(mart: Mart) -> DataFrame:
     """Yearly revenue under the category name at the time of sale and under today's name."""
-    lines = lookup_as_of(
-        mart.resolve(mart.sold_lines(), PRODUCTS, "category_id", how="left"),
-        mart.versions(CATEGORIES),
-        "category_id",
-        ["category_name"],
-        "left",
-        day=mart.attribution_day(),
-        today=mart.today,
-    )
+    lines = mart.resolve(mart.sold_lines(), PRODUCTS, "category_id", how="left")
+    lines = mart.as_of_sale(lines, CATEGORIES, "category_name", how="left")
     name = F.coalesce("category_name", F.lit("Unknown"))
     as_sold = lines.groupBy(
         F.year("order_date").alias("reporting_year"), name.alias("category_at_sale"), "product_id"
     ).agg(*line_totals())
 
-    moved = lookup_current(as_sold, mart.versions(PRODUCTS), "product_id", ["category_id"], "left")
-    renamed = lookup_current(
-        moved, mart.versions(CATEGORIES), "category_id", ["category_name"], "left"
-    )
+    moved = mart.as_of_today(as_sold, PRODUCTS, "category_id", how="left")
+    renamed = mart.as_of_today(moved, CATEGORIES, "category_name", how="left")
     return renamed.groupBy("reporting_year", "category_at_sale", name.alias("category_today")).agg(
         F.sum("lines").alias("line_count"),
         F.sum("units").alias("units"),
@@ -128,20 +118,12 @@ def category_revenue_as_sold(mart: Mart) -> DataFrame:
 
 def supplier_scorecard(mart: Mart) -> DataFrame:
     """Sales and returns per supplier and country, credited as things stood on the day of sale."""
-    suppliers = mart.versions(SUPPLIERS)
-    lines = lookup_as_of(
-        mart.resolve(mart.sold_lines(), PRODUCTS, "supplier_id"),
-        suppliers,
-        "supplier_id",
-        ["country_code", "is_domestic"],
-        "inner",
-        day=mart.attribution_day(),
-        today=mart.today,
-    )
+    lines = mart.resolve(mart.sold_lines(), PRODUCTS, "supplier_id")
+    lines = mart.as_of_sale(lines, SUPPLIERS, "country_code", "is_domestic")
     supplied = lines.groupBy("supplier_id", "country_code", "is_domestic").agg(
         F.count_distinct("product_id").alias("products_sold"), *line_totals()
     )
-    named = mart.hold(lookup_current(supplied, suppliers, "supplier_id", ["vendor_name"], "left"))
+    named = mart.hold(mart.as_of_today(supplied, SUPPLIERS, "vendor_name"))
     return with_rank(named, "net", "revenue_rank").select(
         "supplier_id",
         "country_code",

@@ -72,7 +72,8 @@ def _standing_ranges(mart: LiveMart, entity: Entity, *columns: Column | str) ->
 def _refund_steps(mart: LiveMart) -> DataFrame:
     """For each returned item, how its refunds changed from closing to closing: a step per month."""
     steps = _standing_ranges(mart, RETURNS, "order_item_id", "refund").selectExpr(
-        "order_item_id", "stack(2, returns_since, refund, returns_until, -refund) AS (month, change)"
+        "order_item_id",
+        "stack(2, returns_since, refund, returns_until, -refund) AS (month, change)",
     )
     monthly = steps.groupBy("order_item_id", "month").agg(F.sum("change").alias("change"))
     return monthly.groupBy("order_item_id").agg(

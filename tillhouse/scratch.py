@@ -15,7 +15,7 @@ _run_folders_lock = threading.Lock()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the cluster's ``spark.checkpoint.dir``, kept until the application ends."""
+    """An unused path under ``spark.checkpoint.dir``, kept until the application ends."""
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 

@@ -132,7 +132,7 @@ class Warehouse:
     def write_forked(
         self, table: str, rows: DataFrame, flag: str, columns: Mapping[bool, Sequence[str]]
     ) -> dict[bool, Part]:
-        """Write rows in one pass as two parts, by the boolean ``flag``, each with its ``columns``."""
+        """Write rows in one pass as two parts, split by ``flag``, each with its ``columns``."""
         both = self.write(table, rows, flag, flagged=F.count_if(flag))
         counts = {True: both.metrics["flagged"], False: both.row_count - both.metrics["flagged"]}
         return {

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_NUMBER = r"""CASE WHEN regexp_full_match({0}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
+_NUMBER = r"""CASE WHEN regexp_full_match({0},
+    '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
     THEN try_cast({0} AS DECIMAL(38, 18)) END"""
 _QUOTIENT = """(sign({0}) * sign({1}) * ((abs(({0}) * 100)::HUGEINT * 2 * {scale}
     + abs(({1}) * 100)::HUGEINT) // nullif(abs(({1}) * 200)::HUGEINT, 0)))::DECIMAL(30, 0)"""

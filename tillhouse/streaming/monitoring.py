@@ -34,6 +34,7 @@ def _add_to_counts(txn: Transaction, outcomes: DataFrame) -> None:
     """Replace the stored counts, which have only a few rows per week."""
     entries = [outcomes, txn.read(OUTCOMES_TABLE)] if OUTCOMES_TABLE in txn.tables else [outcomes]
     feed_week = ["source_table", "week_start"]
-    counts = stack(entries).groupBy(*feed_week, "outcome").agg(F.sum("row_count").alias("row_count"))
-    total = F.sum("row_count").over(Window.partitionBy(*feed_week))
+    row_count = F.sum("row_count")
+    counts = stack(entries).groupBy(*feed_week, "outcome").agg(row_count.alias("row_count"))
+    total = row_count.over(Window.partitionBy(*feed_week))
     txn.replace(OUTCOMES_TABLE, counts.withColumn("share_pct", percent("row_count", total)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ def start_revenue_tiles(streams: Streams) -> StreamingQuery:
     return streams.start(TILES_TABLE, rows, apply)
 
 
-def update_tiles(txn: Transaction, delivery: Mapping[Entity, DataFrame], today: date | None) -> None:
+def update_tiles(txn: Transaction, delivery: dict[Entity, DataFrame], today: date | None) -> None:
     """Take back what the orders that a delivery affects had contributed, and add them anew."""
     before = txn.warehouse.snapshot()
     map_concurrently(txn.spark, lambda feed: absorb(txn, feed, delivery[feed], today), FEEDS)
@@ -70,10 +69,10 @@ def _affected_orders(txn: Transaction) -> DataFrame:
         log = txn.read(entity.change_table)
         new_rows = txn.take_new(entity.change_table, TILES_TABLE)
         keys = (log.limit(0) if new_rows is None else new_rows).select(entity.key)
-        affected = keys if affected is None else keys.union(affected)
+        affected = keys if affected is None else keys.union(affected).distinct()
         if parent is not None:
             affected = log.join(affected, entity.key, "left_semi").select(parent.key)
-    return affected.distinct()
+    return affected
 
 
 def _contributions(tables: Snapshot, order_ids: DataFrame | None, sign: int) -> DataFrame:

@@ -63,7 +63,10 @@ class Streams:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             with self.warehouse.transaction() as txn:
-                if batch_id > txn.marks.get(mark, -1):
+                published = txn.marks.get(mark, -1)
+                if batch_id < published:
+                    raise RuntimeError(f"The checkpoint of {name} is older than its tables.")
+                if batch_id > published:
                     apply(txn, batch)
                     txn.marks[mark] = batch_id
 
