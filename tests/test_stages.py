@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward_history import LOADS
 from tests.support import TODAY, assert_matches_sql, frame, raw_rows, tuples
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, STORES
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS
 from tillhouse.entities.transactions import shipments_accepting
 from tillhouse.errors import VerificationError
 from tillhouse.operators.privacy import privacy_tags
@@ -136,11 +136,11 @@ def test_a_restarted_refresh_resumes_at_the_stage_that_failed(spark, warehouse,
 
 
 def test_a_fact_that_a_join_multiplied_is_not_published(spark, warehouse, awkward_dir):
-    mart = LiveMart.open(spark, awkward_dir)
-    intact = mart.versions
-    mart.versions = lambda e: intact(e).union(intact(e)) if e is STORES else intact(e)
     with pytest.raises(VerificationError, match="keys"), warehouse.transaction() as txn:
-        rebuild_fact(txn, ORDER_FACT, mart, Lookup.CURRENT)
+        clean_new_rows(txn, read_feeds(spark, awkward_dir, ORDER_FACT.dimensions), TODAY)
+        refresh_dimensions(txn, ORDER_FACT.dimensions)
+        txn.append("dim_stores", txn.read("dim_stores"))
+        rebuild_fact(txn, ORDER_FACT, LiveMart.open(spark, awkward_dir), Lookup.CURRENT)
     assert not warehouse.snapshot().tables
 
 

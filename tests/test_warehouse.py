@@ -65,6 +65,11 @@ def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, tmp_path, ro
     assert tuples(warehouse.read("t"), "k", "v") == expected
     assert warehouse.snapshot().row_count("t") == 10
 
+    with warehouse.transaction() as txn:
+        assert txn.delete("t", rows((2, ""), (5, ""), (99, "")).select("k")) == 2
+    assert tuples(warehouse.read("t"), "k") == [(k,) for k in (0, 1, 3, 4, 6, 7, 9, 10)]
+    assert sum(path.endswith(".parquet") for path in warehouse.snapshot().tables["t"].paths) == 2
+
 
 def test_an_upsert_can_retire_further_keys(warehouse, rows):
     with warehouse.transaction() as txn:

@@ -338,10 +338,11 @@ def _dead_letters(spark: SparkSession, data_dir: str, sources: tuple[Entity, ...
 
 
 def _rebuilt_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
-    mart, warehouse = LiveMart.open(spark, data_dir), Warehouse.in_scratch(spark)
-    with warehouse.transaction() as txn:
-        rebuild_fact(txn, fact, mart, Lookup.CURRENT)
-    return _by_version(warehouse.read(fact.table), fact).drop("last_run")
+    backfill = Backfill(spark, data_dir, fact.dimensions)
+    backfill.clean_and_version(backfill.feeds)
+    with backfill.warehouse.transaction() as txn:
+        rebuild_fact(txn, fact, LiveMart.open(spark, data_dir), Lookup.CURRENT)
+    return _by_version(backfill.warehouse.read(fact.table), fact).drop("last_run")
 
 
 def _fact_table(spark: SparkSession, data_dir: str, fact: Fact, catch_up: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,7 +74,7 @@ class Warehouse:
             causes to be rewritten. A table no larger than this is rewritten without a search.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> None:
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rows_per_file = rows_per_file
@@ -265,17 +266,18 @@ class Transaction(Snapshot):
         self.tables[table] = Table(part.schema.jsonValue(), paths, kept_rows + part.row_count)
 
     def _split_files(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files that hold any of the keys, and the others. Reads only the key."""
+        """The files that hold any of the keys, and paths for all the rest. Reads only the key."""
         stored = self.read(table)
         located = stored.select(*keys.columns, "_metadata.file_name")
         hits = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
         # One row per file at most, and Spark names each file after the job that wrote it.
         hit_names = {row.file_name for row in hits.collect()}
-        touched, kept = [], []
-        for location in sorted(stored.inputFiles()):
-            path = location[location.rindex("tables/") :]
-            (touched if path.rpartition("/")[2] in hit_names else kept).append(path)
-        return touched, kept
+        files = {location[location.rindex("tables/") :] for location in stored.inputFiles()}
+        touched = {file for file in files if basename(file) in hit_names}
+        # Only a folder that loses a file has to be listed file by file from now on.
+        broken_up = {dirname(file) for file in touched}
+        listed = {file for file in files if dirname(file) in broken_up}
+        return sorted(touched), sorted({*self.tables[table].paths, *listed} - broken_up - touched)
 
 
 def _file_name(version: int) -> str:
