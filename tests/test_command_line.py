@@ -1,11 +1,9 @@
 """A warehouse's life through the command line: build, query, land more files, refresh."""
 
-from datetime import date
 from decimal import Decimal
 
 from tests.support import tuples
 from tillhouse.cli import main
-from tillhouse.sources.warehouse import Warehouse
 
 # A made-up shop with one of everything.
 FIRST_EXPORT = {
@@ -47,5 +45,6 @@ def test_build_query_and_refresh(spark, tmp_path, capsys):
     run("2024-09-02T06:00", "refresh", "--catch-up", "--landing", str(landing))
     shown = run("2024-09-02", "sql", "--role", "HR_ROLE", "SELECT * FROM v_store_performance")
     assert "|AnaVel|70.00|2|2|35.00|" in shown.replace(" ", "")
-    calendar = Warehouse(spark, root).read("dim_date")
-    assert tuples(calendar, "calendar_date")[-1] == (date(2024, 9, 2),)
+    assert not spark.catalog.tableExists("dim_employees")
+    last_day = "SELECT max(calendar_date) FROM dim_date"
+    assert "2024-09-02" in run("2024-09-02", "sql", "--unmasked-tables", last_day)

@@ -1,11 +1,12 @@
 """Properties of the physical plans that large, lopsided data depends on."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, settings
+from tests.support import TODAY, raw_rows, settings
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.cleaning import winners_and_rejects
@@ -14,6 +15,8 @@ from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans.mart import LiveMart
 from tillhouse.reports import revenue, stores
 from tillhouse.scratch import new_folder
+from tillhouse.sources.arrivals import take_arrivals
+from tillhouse.sources.history import read_feeds
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +80,18 @@ def test_a_report_reads_only_what_it_uses_and_only_once(spark, awkward_dir, exec
     assert not re.search("product_name|Python|NestedLoop|Cartesian", plan)
 
 
+def test_a_run_reads_the_text_of_new_files_only(spark, warehouse, tmp_path):
+    for day in (1, 2, 3):
+        order = raw_rows(spark, ORDERS, (f"2024-01-0{day}", str(day), "1", "1", "01-01-2024", ""))
+        order.write.mode("append").parquet(str(tmp_path / "raw_orders.parquet"))
+        with warehouse.transaction() as txn:
+            feeds = read_feeds(spark, str(tmp_path), [ORDERS])
+            new_rows = take_arrivals(txn, feeds, "reader")[ORDERS].rows
+        assert [row.order_id for row in new_rows.collect()] == [str(day)]
+        scan = new_rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_giant_baskets_are_never_expanded_into_pairs(spark):
     # Pairing either of these would take five billion rows.
     giants = spark.range(200_000).selectExpr("id % 2 AS b", "id div 2 AS i")
@@ -92,3 +107,9 @@ def test_working_folders_are_under_the_clusters_checkpoint_folder(spark):
     first, second = new_folder(spark, "step"), new_folder(spark, "step")
     assert first != second
     assert configured is None or first.startswith(configured)
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")

@@ -1,6 +1,6 @@
 """Streaming jobs under reordering, uneven feeds and crashes."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from tests.support import TODAY, assert_matches_sql, raw_rows, tuples
 from tillhouse.entities import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
 from tillhouse.operators.cleaning import judge, rejected_rows
 from tillhouse.sources.history import loaded_between, read_feeds, read_raw
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import payments, revenue, tables
 from tillhouse.streaming.runtime import Streams, deliver
 
@@ -17,7 +18,8 @@ MIDDLE = datetime(2024, 1, 1, 18)
 
 
 @pytest.fixture
-def streams(warehouse, tmp_path):
+def streams(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), rows_per_file=100)
     return Streams(warehouse, str(tmp_path / "inbox"), TODAY)
 
 
@@ -60,6 +62,20 @@ def test_a_batch_counts_once_whether_the_crash_came_before_or_after_publishing(s
     assert (len(calls), streams.warehouse.read("log").count()) == (2, 1)
 
 
+def test_a_running_job_follows_the_clock_and_picks_up_new_deliveries(spark, warehouse, tmp_path):
+    live = Streams(warehouse, str(tmp_path / "inbox"), trigger={"processingTime": "1 second"})
+    query = tables.start_cleaning(live, ORDERS)
+    try:
+        for order_id, day in [("1", f"{date.today():%d-%m-%Y}"), ("2", "01-01-2999")]:
+            order = raw_rows(spark, ORDERS, ("2024-01-01", order_id, "1", "1", day, ""))
+            deliver(order, live.inbox, ORDERS)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.read("clean_orders"), "order_id") == [(1,)]
+    assert tuples(warehouse.read("rejected_orders"), "raw.order_id") == [("2",)]
+
+
 def test_tiles_are_right_when_children_precede_their_parents(spark, streams, awkward_dir):
     feeds = read_feeds(spark, awkward_dir, revenue.FEEDS)
     for entity, since, until in [

@@ -21,8 +21,8 @@ def cross_sell_rules(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     members = memberships(items, "order_id", "product_id")
     reach = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "baskets_both")
-    pairs = lookup(pairs, reach.toDF("product_a", "baskets_a"), "product_a")
-    pairs = lookup(pairs, reach.toDF("product_b", "baskets_b"), "product_b")
+    pairs = lookup(pairs, reach.toDF("product_a", "baskets_a"), "product_a", "left")
+    pairs = lookup(pairs, reach.toDF("product_b", "baskets_b"), "product_b", "left")
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     both, a, b = F.col("baskets_both"), F.col("baskets_a"), F.col("baskets_b")
     return pairs.select(

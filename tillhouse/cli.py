@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -55,9 +55,10 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a statement over the report views and stored tables, and show its first rows."""
+    """Run a statement over the report views, and show its first rows."""
     tables = Warehouse(spark, arguments.warehouse).snapshot()
-    register_tables(tables)
+    if arguments.unmasked_tables:
+        register_tables(tables)
     register_views(tables, arguments.now.date(), arguments.role)
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
@@ -72,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *folders: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *folders: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for folder in folders:
@@ -90,4 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--role", default=PUBLIC_ROLE, help="the role that views are masked for")
     sql.add_argument("--rows", type=int, default=30, help="how many rows to show")
+    sql.add_argument(
+        "--unmasked-tables", action="store_true", help="also make the stored tables available"
+    )
     return parser

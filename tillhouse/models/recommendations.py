@@ -41,7 +41,7 @@ def recommend(mart: Mart, offers: int = 10) -> DataFrame:
     purchases = materialize(lookup(_purchases(mart), catalog, "product_id"))
     shelves, tastes = run_concurrently(
         purchases.sparkSession,
-        lambda: _shelves(catalog, purchases),
+        lambda: materialize(_shelves(catalog, purchases)),
         lambda: materialize(_tastes(mart.clean(CUSTOMERS).select("customer_id"), purchases)),
     )
     candidates = lookup(_places_to_try(tastes, offers), shelves, "slot")
@@ -82,7 +82,7 @@ def _shelves(catalog: DataFrame, purchases: DataFrame) -> DataFrame:
         F.min("number").alias("first_number"), F.sum("appeal").alias("shelf_appeal")
     )
     catalog_appeal = grand_total(listings.where(F.col("shelf") == _WHOLE_CATALOG), "appeal")
-    return lookup(numbered, totals, "shelf").select(
+    return lookup(numbered, totals, "shelf", "left").select(
         F.struct("shelf", (F.col("number") - F.col("first_number")).alias("place")).alias("slot"),
         "product_id",
         (F.col("appeal") / F.col("shelf_appeal")).alias("shelf_share"),

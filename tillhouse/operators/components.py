@@ -36,7 +36,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and every node that it pointed to, to the smallest of those."""
-    joined = lookup(links, links.groupBy("node").agg(F.min("component").alias("smallest")), "node")
+    smallest = links.groupBy("node").agg(F.min("component").alias("smallest"))
+    joined = lookup(links, smallest, "node", "left")
     is_smallest = F.col("component") == F.col("smallest")
     node = F.when(is_smallest, F.col("node")).otherwise(F.col("component"))
     return joined.select(node.alias("node"), F.col("smallest").alias("component")).distinct()

@@ -29,7 +29,7 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The input of the functions here: each ``basket`` and ``item``, and the basket's ``size``."""
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, "basket"))
+    return materialize(lookup(members, sizes, "basket", "left"))
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASKET) -> DataFrame:
@@ -85,7 +85,7 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
     )
     # Each item also gets a private pool from which it draws its own payments negatively. That
     # way an iteration reads the previous scores only once, and the plan grows linearly.
-    shared_pools = lookup(links, items, "item").selectExpr(
+    shared_pools = lookup(links, items, "item", "left").selectExpr(
         "item", "weight", "basket AS pool", "false AS private", "1L AS draws"
     )
     private_pools = items.selectExpr(
@@ -99,11 +99,11 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         totals = (
-            lookup(pools, scores, "item")
+            lookup(pools, scores, "item", "left")
             .groupBy("pool", F.col("private").alias("of_private"))
             .agg(F.expr("sum(score / weight) AS paid"))
         )
-        drawing = lookup(pools, totals, "pool", when=F.expr("private = of_private"))
+        drawing = lookup(pools, totals, "pool", "left", when=F.expr("private = of_private"))
         score = (1 - damping) * uniform + damping * F.expr("sum(draws * paid)")
         scores = drawing.groupBy("item").agg(score.alias("score"))
     return scores

@@ -28,7 +28,8 @@ def lookup(
         rows: The side whose key may be hot.
         table: The other side. Apart from ``key``, its column names must differ.
         key: The column that both sides share.
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where every row has a match,
+            ``left`` keeps Spark from broadcasting ``rows`` and giving a hot key to one task.
         when: A further condition on the matched rows.
     """
     key_type = dict(rows.dtypes)[key]

@@ -18,7 +18,7 @@ from tillhouse.operators.changes import net_changes
 from tillhouse.operators.cleaning import judge, valid_rows
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.plans.cleaning import take_arrivals
+from tillhouse.sources.arrivals import take_arrivals
 from tillhouse.sources.warehouse import Transaction
 
 
@@ -40,8 +40,8 @@ def publish_changes(
         return 0
     new_rows = arrival.rows if arrival else raw.limit(0)
     after = txn.warehouse.write(state, _latest_states(entity, new_rows, today))
-    stored = txn.read(state) if state in txn.tables else after.rows.limit(0)
-    before = stored.join(after.rows.select(key), key, "left_semi")
+    keys = after.rows.select(key)
+    before = txn.read_matching(state, keys) if state in txn.tables else after.rows.limit(0)
 
     old, new = (rows.where("is_present").select(*entity.columns) for rows in (before, after.rows))
     changes = net_changes(old, new, key).select(F.lit(run_no).alias("run_no"), "*")

@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
-from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.cleaning import (
     DEAD_LETTER_COLUMNS,
     judge,
@@ -21,35 +20,28 @@ from tillhouse.operators.cleaning import (
     valid_rows,
     winners_and_rejects,
 )
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.arrivals import take_arrivals
 from tillhouse.sources.warehouse import Transaction, Upserted
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """The rows of a feed that its reader has not seen before, and how many are INSERTs."""
-
-    rows: DataFrame
-    inserts: int
-
-
 @dataclass(frozen=True)
 class CleaningCounts:
     """What one run did with one feed.
 
     Every row read was rejected, inserted a key, updated a key or was superseded by a later row.
-    Master data has no quarantine, so its bad rows count among the superseded.
+    Master data has no quarantine, so its rejected and superseded rows are not told apart: None.
     """
 
     source_table: str
     had_new_rows: bool
     rows_read: int
-    rows_rejected: int
+    rows_rejected: int | None
     keys_inserted: int
     keys_updated: int
-    rows_superseded: int
+    rows_superseded: int | None
     clean_rows: int
     dead_letter_rows: int
 
@@ -67,14 +59,15 @@ def clean_new_rows(
             raw = arrival.rows if arrival else feeds[entity].limit(0)
             rejected, upserted = absorb(txn, entity, raw, today)
         rows_read = arrival.inserts if arrival else 0
+        is_master = isinstance(entity, MasterEntity)
         return CleaningCounts(
             source_table=entity.raw_table,
             had_new_rows=arrival is not None,
             rows_read=rows_read,
-            rows_rejected=rejected,
+            rows_rejected=None if is_master else rejected,
             keys_inserted=upserted.inserted,
             keys_updated=upserted.replaced,
-            rows_superseded=rows_read - rejected - upserted.written,
+            rows_superseded=None if is_master else rows_read - rejected - upserted.written,
             clean_rows=txn.row_count(entity.clean_table),
             dead_letter_rows=txn.row_count(entity.dead_letter_table),
         )
@@ -85,32 +78,6 @@ def clean_new_rows(
     return report
 
 
-def take_arrivals(
-    txn: Transaction, feeds: Mapping[Entity, DataFrame], reader: str
-) -> dict[Entity, Arrival]:
-    """Find each feed's rows after ``reader``'s position, and move the position past them.
-
-    The position is a load time, so Parquet statistics skip the files that were read before. A
-    load must therefore become visible whole, and not before the earlier ones. Feeds without new
-    rows are left out of the result.
-    """
-    loaded_at = F.col("loaded_at")
-    marks = {entity: f"{reader}/read/{entity.raw_table}" for entity in feeds}
-    unread = dict(feeds)
-    for entity, mark in marks.items():
-        if mark in txn.marks:
-            unread[entity] = feeds[entity].where(loaded_at > wall_clock(txn.marks[mark]))
-
-    extents = _extents(unread)
-    arrivals = {}
-    for entity, rows in unread.items():
-        if extent := extents.get(entity.name):
-            txn.marks[marks[entity]] = extent.newest
-            bounded = rows.where(loaded_at <= wall_clock(extent.newest))
-            arrivals[entity] = Arrival(bounded, extent.inserts)
-    return arrivals
-
-
 def absorb(
     txn: Transaction, entity: Entity, raw: DataFrame, today: date | None, in_order: bool = True
 ) -> tuple[int, Upserted]:
@@ -145,19 +112,6 @@ def _absorb_master_data(
     return txn.upsert(entity.clean_table, latest, entity.key, retire=logged.rows)
 
 
-def _extents(feeds: Mapping[Entity, DataFrame]) -> dict[str, Row]:
-    """Each non-empty feed's newest load time and number of INSERT rows, from one job."""
-    loads = stack(
-        rows.selectExpr(f"'{entity.name}' AS feed", "loaded_at", "row_action")
-        for entity, rows in feeds.items()
-    )
-    extents = loads.groupBy("feed").agg(
-        F.expr("CAST(max(loaded_at) AS string) AS newest"),
-        F.expr("count_if(row_action = 'INSERT') AS inserts"),
-    )
-    return {row.feed: row for row in extents.collect()}
-
-
 def _without_outdated(
     txn: Transaction, entity: Entity, rows: DataFrame, in_order: bool
 ) -> DataFrame:

@@ -64,8 +64,7 @@ def _merge(txn: Transaction, entity: MasterEntity, changes: DataFrame) -> tuple[
     table, surrogate_key = entity.dimension_table, entity.surrogate_key
     current = None
     if txn.row_count(table):
-        changed_keys = changes.select(entity.key)
-        current = txn.read(table).where("is_current").join(changed_keys, entity.key, "left_semi")
+        current = txn.read_matching(table, changes.select(entity.key)).where("is_current")
     last_key = txn.marks.get(_last_key_mark(entity), 0)
     part, continued = run_concurrently(
         txn.spark,

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import wall_clock
 
+FILE_TIME = "file_written_at"
+
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """All rows of ``<data_dir>/raw_<entity>.parquet``, under the declared schema."""
@@ -22,7 +24,16 @@ def read_feeds(
     spark: SparkSession, data_dir: str, entities: Iterable[Entity]
 ) -> dict[Entity, DataFrame]:
     """The raw rows of several entities, in the form that the cleaning stage takes."""
-    return {entity: read_raw(spark, data_dir, entity) for entity in entities}
+    return {entity: with_file_time(read_raw(spark, data_dir, entity)) for entity in entities}
+
+
+def with_file_time(scan: DataFrame) -> DataFrame:
+    """Add when each row's file was written, which lets a stage skip the files that it has read.
+
+    A filter on ``loaded_at`` cannot do that: Spark does not check timestamps without zone against
+    Parquet statistics.
+    """
+    return scan.selectExpr("*", f"unix_micros(_metadata.file_modification_time) AS {FILE_TIME}")
 
 
 def loaded_between(raw: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

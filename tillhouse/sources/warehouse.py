@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_concurrently
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import new_folder
 from tillhouse.sources.files import Folder
 
@@ -174,6 +175,21 @@ class Snapshot:
         """A plain Parquet scan of a table."""
         return self._scan(table, self.tables[table].paths)
 
+    def read_range(self, table: str, ids: DataFrame) -> DataFrame:
+        """At least those rows of a table whose value is in ``ids``, a frame of one of its columns.
+
+        Ids are mostly given out in time order and corrections concern recent ones, so on a large
+        table their range lets Parquet statistics skip most of history.
+        """
+        rows, (column,) = self.read(table), ids.columns
+        if self.row_count(table) <= self.warehouse.rows_per_file:
+            return rows
+        return rows.where(F.col(column).between(*ids.agg(F.min(column), F.max(column)).first()))
+
+    def read_matching(self, table: str, ids: DataFrame) -> DataFrame:
+        """Exactly those rows of a table whose value is in ``ids``."""
+        return lookup(self.read_range(table, ids), ids, ids.columns[0], "left_semi")
+
     def row_count(self, table: str) -> int:
         """The size of a table, as counted when it was written; 0 if it does not exist."""
         return self.tables[table].row_count if table in self.tables else 0
@@ -267,12 +283,11 @@ class Transaction(Snapshot):
 
     def _split_files(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The files that hold any of the keys, and paths for all the rest. Reads only the key."""
-        stored = self.read(table)
-        located = stored.select(*keys.columns, "_metadata.file_name")
+        located = self.read_range(table, keys).select(*keys.columns, "_metadata.file_name")
         hits = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
         # One row per file at most, and Spark names each file after the job that wrote it.
         hit_names = {row.file_name for row in hits.collect()}
-        files = {location[location.rindex("tables/") :] for location in stored.inputFiles()}
+        files = {uri[uri.rindex("tables/") :] for uri in self.read(table).inputFiles()}
         touched = {file for file in files if basename(file) in hit_names}
         # Only a folder that loses a file has to be listed file by file from now on.
         broken_up = {dirname(file) for file in touched}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS, Entity
 from tillhouse.functions.amounts import amount_or_zero, or_zero
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import stack
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.sales import sold_lines
 from tillhouse.scratch import materialize
@@ -71,15 +71,16 @@ def _affected_orders(txn: Transaction) -> DataFrame:
         keys = (log.limit(0) if new_rows is None else new_rows).select(entity.key)
         affected = keys if affected is None else keys.union(affected).distinct()
         if parent is not None:
-            affected = log.join(affected, entity.key, "left_semi").select(parent.key)
+            affected = txn.read_matching(entity.change_table, affected).select(parent.key)
     return affected
 
 
 def _contributions(tables: Snapshot, order_ids: DataFrame | None, sign: int) -> DataFrame:
     orders, items, returns = (tables.read(feed.clean_table) for feed in FEEDS)
     if order_ids is not None:
-        orders = orders.join(order_ids, "order_id", "left_semi")
-        items = lookup(items, order_ids, "order_id", "left_semi")
+        orders = tables.read_matching(ORDERS.clean_table, order_ids)
+        items = tables.read_matching(ORDER_ITEMS.clean_table, order_ids)
+        returns = tables.read_range(RETURNS.clean_table, items.select("order_item_id"))
     day = F.col("order_date").alias("reporting_date")
     lines = sold_lines(items, orders, returns).select(
         day,

@@ -21,7 +21,7 @@ def deliver(rows: DataFrame, inbox: str, entity: Entity) -> None:
     """Put raw rows into the inbox. They appear in one rename, so no stream sees half of them."""
     folder = Folder(rows.sparkSession, f"{inbox}/{entity.raw_table}")
     name = f"delivery-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{folder.location}/_{name}")
+    rows.select(*entity.raw_schema.names).write.parquet(f"{folder.location}/_{name}")
     folder.rename(f"_{name}", name)
 
 
