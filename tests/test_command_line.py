@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.support import tuples
 from tillhouse.cli import main
 
@@ -48,3 +50,11 @@ def test_build_query_and_refresh(spark, tmp_path, capsys):
     assert not spark.catalog.tableExists("dim_employees")
     last_day = "SELECT max(calendar_date) FROM dim_date"
     assert "2024-09-02" in run("2024-09-02", "sql", "--unmasked-tables", last_day)
+
+
+def test_mistyped_folders_are_reported_and_build_nothing(spark, tmp_path):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    with pytest.raises(FileNotFoundError, match="no files"):
+        main(["build", "--landing", str(tmp_path / "mistyped"), *warehouse])
+    with pytest.raises(LookupError, match="has no table"):
+        main(["sql", "SELECT 1", *warehouse])

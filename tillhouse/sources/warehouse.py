@@ -173,6 +173,8 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """A plain Parquet scan of a table."""
+        if table not in self.tables:
+            raise LookupError(f"The warehouse at {self.warehouse.root} has no table {table}.")
         return self._scan(table, self.tables[table].paths)
 
     def read_range(self, table: str, ids: DataFrame) -> DataFrame:
