@@ -62,6 +62,14 @@ def test_a_batch_counts_once_whether_the_crash_came_before_or_after_publishing(s
     assert (len(calls), streams.warehouse.read("log").count()) == (2, 1)
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(spark, streams):
+    with streams.warehouse.transaction() as txn:
+        txn.marks["clean_payments/last_batch"] = 5
+    deliver(raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5")), streams.inbox, PAYMENTS)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        tables.start_cleaning(streams, PAYMENTS).awaitTermination()
+
+
 def test_a_running_job_follows_the_clock_and_picks_up_new_deliveries(spark, warehouse, tmp_path):
     live = Streams(warehouse, str(tmp_path / "inbox"), trigger={"processingTime": "1 second"})
     query = tables.start_cleaning(live, ORDERS)
