@@ -156,8 +156,9 @@ class DuplicateStream:
             return
 
         entries = batch.where("first IS NOT NULL").select("digest", "first")
-        arrivals = lookup(batch.where("first IS NULL").drop("first"), entries, "digest", "left")
-        arrivals = materialize(arrivals)
+        # Spark's file source repeats the rows of files that have glob characters in their paths.
+        arrivals = batch.where("first IS NULL").drop("first").distinct()
+        arrivals = materialize(lookup(arrivals, entries, "digest", "left"))
         compared = self._compare_bytes(arrivals.where("file != first.file OR row != first.row"))
         decisions = arrivals.join(compared, ["file", "row"], "left").selectExpr(
             "doc_id",
