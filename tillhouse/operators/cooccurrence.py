@@ -1,10 +1,13 @@
 """Exact statistics of items that share baskets, without expanding the largest baskets into pairs.
 
 A basket of n items holds n * (n - 1) / 2 pairs, so one wholesale order could outweigh all others.
-Each item therefore holds back its largest baskets from pairing, and what those contribute is
-worked out from their sizes and by probing them for the pairs that other baskets have proposed.
-This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-Cleaning" (2006). Nothing is capped or sampled.
+Only small baskets are therefore paired item by item. Items that are in just the same large baskets
+form a class, for which one of them stands, so two equal baskets of any size are a single class.
+
+Each class also holds back its largest baskets from pairing. What those contribute is worked out
+from their sizes, and by probing them for the pairs that other baskets have proposed. This is the
+prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning"
+(2006). Nothing is capped or sampled.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.scratch import materialize
 
 # Up to this size, pairing a basket's items is cheaper than probing it. Results do not depend on it.
-SMALL_BASKET = 16
-# A larger basket that has to be paired is cut into blocks of about this many items.
+SMALL_BASKET = 64
+# A larger basket that has to be paired is cut into blocks of about this many classes.
 _BLOCK_SIZE = 256
 # A plan of more iterations than this takes longer to optimize than its result takes to write.
 _ITERATIONS_PER_PLAN = 5
+_CLASS_PAIR = ("item_class", "partner_class")
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -35,40 +39,59 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
 def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASKET) -> DataFrame:
     """Each ``item`` < ``partner`` that share ``min_baskets`` or more, with the count as ``shared``.
 
-    Each item holds back its ``min_baskets - 1`` largest baskets. The smallest basket that a
-    frequent pair shares is held back by neither of the two, so no such pair is missed.
+    Each class holds back its ``min_baskets - 1`` largest baskets. If two classes share more
+    than that, the smallest is held back by neither, so no frequent pair is missed.
     """
-    held, paired = _hold_back(members, min_baskets - 1, small)
-    candidates = _pair_up(paired, paired).where("item < partner").groupBy("item", "partner").count()
-
-    held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
-    candidates = lookup(candidates, held_lists, "item", "left")
-    candidates = lookup(candidates, held_lists.toDF("partner", "also_held"), "partner", "left")
-    # Null unless both are in some large basket, which is when they can share one.
-    to_probe = F.array_union("held", "also_held")
-    hopeful = candidates.where(F.col("count") + or_zero(F.array_size(to_probe)) >= min_baskets)
-    probes = hopeful.select("item", "partner", "count", F.explode_outer(to_probe).alias("basket"))
-    large = members.where(F.col("size") > small)
-    probed = _mark_members(_mark_members(probes, large, "item"), large, "partner")
-    shared = F.max("count") + F.count_if(F.col("has_item") & F.col("has_partner"))
-    counted = probed.groupBy("item", "partner").agg(shared.alias("shared"))
-    return counted.where(F.col("shared") >= min_baskets)
+    common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    members = materialize(lookup(members, common, "item", "left_semi"))
+    classes, large = _classes(members, small)
+    met = _small_pairs(members, small).where("item < partner").groupBy("item", "partner").count()
+    met = _with_classes(met, classes)
+    both_in_large = F.expr("item_class IS NOT NULL AND partner_class IS NOT NULL")
+    met = materialize(met.where((F.col("count") >= min_baskets) | both_in_large))
+
+    asked = met.where(both_in_large).select(*_CLASS_PAIR).toDF("item", "partner")
+    in_large = materialize(_shared_large_baskets(large, asked, min_baskets - 1))
+    also_met = _with_class_pair(met, in_large, "left").select(
+        "item", "partner", (F.col("count") + or_zero("shared")).alias("shared")
+    )
+    enough = in_large.where(F.col("shared") >= min_baskets).toDF(*_CLASS_PAIR, "shared")
+    for side in ("item", "partner"):
+        enough = lookup(enough, classes.toDF(side, f"{side}_class"), f"{side}_class")
+    counts = stack([also_met, enough.where("item < partner")]).groupBy("item", "partner")
+    return counts.agg(F.max("shared").alias("shared")).where(F.col("shared") >= min_baskets)
 
 
 def partner_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
     """For each ``item`` that shares a basket, the number of different ``partners`` it does so with.
 
-    An item's largest basket counts by its size, and its other baskets add whoever is not in that.
+    A class's largest basket counts by its size. Its other large baskets add the classes that are
+    not in that, and an item's small baskets add whoever is in none of them.
     """
-    held, paired = _hold_back(members.where("size > 1"), 1, small)
-    met = _pair_up(paired, members).where("item != partner").distinct()
-    probes = lookup(met, held.select("item", "basket"), "item", "left")
-    met_elsewhere = _mark_members(probes, members.where(F.col("size") > small), "partner")
+    members = members.where("size > 1")
+    classes, large = _classes(members, small)
+    held, paired = _hold_back(large, 1)
+    probes = lookup(_pair_up(paired, large).distinct(), held.select("item", "basket"), "item", "left")
+    elsewhere = _mark_members(probes, large, "partner").where("has_partner IS NULL")
+    elsewhere = materialize(elsewhere.select("item", "partner"))
+
+    class_sizes = classes.groupBy(F.col("class").alias("partner")).count()
+    in_large = stack(
+        [
+            held.select("item", (F.col("items") - 1).alias("count")),
+            lookup(elsewhere, class_sizes, "partner", "left"),
+        ]
+    )
+    in_large = in_large.groupBy(F.col("item").alias("class")).agg(F.sum("count").alias("count"))
+
+    met = _with_classes(_small_pairs(members, small).where("item != partner").distinct(), classes)
+    met = lookup(met, held.selectExpr("item AS item_class", "basket"), "item_class", "left")
+    met = _mark_members(met, large, "partner_class").where("has_partner_class IS NULL")
     counts = [
-        met_elsewhere.where("has_partner IS NULL").select("item", F.lit(1).alias("partners")),
-        held.select("item", (F.col("size") - 1).alias("partners")),
+        _with_class_pair(met, elsewhere, "left_anti").select("item", F.lit(1).alias("count")),
+        lookup(classes, in_large, "class", "left"),
     ]
-    return stack(counts).groupBy("item").agg(F.sum("partners").alias("partners"))
+    return stack(counts).groupBy("item").agg(F.sum("count").alias("partners"))
 
 
 def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -109,13 +132,65 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
     return scores
 
 
-def _hold_back(members: DataFrame, per_item: int, small: int) -> tuple[DataFrame, DataFrame]:
-    """Split the memberships into each item's largest large baskets, and all the others."""
-    is_large = F.col("size") > small
-    large = members.where(is_large)
-    held = top_per_group(large, ["item"], [F.desc("size"), F.desc("basket")], per_item)
-    not_held = large.join(held, ["basket", "item"], "left_anti")
-    return held, stack([members.where(~is_large), not_held])
+def _classes(members: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+    """The ``class`` of each item of a large basket, and those baskets' memberships by class.
+
+    There, ``size`` counts a basket's classes and ``items`` its items. An item's baskets may be too
+    many to list, so their set is known by two sums of 64-bit hashes.
+    """
+    large = members.where(F.col("size") > small)
+    sums = (F.expr(f"sum(CAST(xxhash64({seed}, basket) AS decimal(28, 0)))") for seed in (0, 1))
+    signed = large.groupBy("item").agg(F.concat_ws(":", *sums).alias("baskets"))
+    firsts = signed.groupBy("baskets").agg(F.min("item").alias("class"))
+    classes = materialize(lookup(signed, firsts, "baskets", "left").drop("baskets"))
+
+    standing = lookup(large, classes.where("item = class"), "item", "left_semi")
+    sizes = standing.groupBy("basket").agg(F.count("*").alias("size"))
+    standing = standing.withColumnRenamed("size", "items")
+    return classes, materialize(lookup(standing, sizes, "basket", "left"))
+
+
+def _small_pairs(members: DataFrame, small: int) -> DataFrame:
+    """Each item of a small basket with each item of that basket, itself included."""
+    baskets = members.where(F.col("size") <= small).groupBy("basket")
+    items = baskets.agg(F.collect_list("item").alias("items")).withColumn("item", F.explode("items"))
+    return items.select("item", F.explode("items").alias("partner"))
+
+
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``item_class`` and ``partner_class``, null for an item that is in no large basket."""
+    for side in ("item", "partner"):
+        pairs = lookup(pairs, classes.toDF(side, f"{side}_class"), side, "left")
+    return pairs
+
+
+def _with_class_pair(pairs: DataFrame, class_pairs: DataFrame, how: str) -> DataFrame:
+    """Join pairs of items with a table whose ``item`` and ``partner`` are their classes."""
+    table = class_pairs.withColumnsRenamed({"item": "item_class", "partner": "_other"})
+    is_same = F.expr("partner_class = _other")
+    return lookup(pairs, table, "item_class", how, when=is_same).drop("_other")
+
+
+def _shared_large_baskets(large: DataFrame, asked: DataFrame, held_back: int) -> DataFrame:
+    """The baskets ``shared`` by each pair that was asked for or shares more than are held back."""
+    held, paired = _hold_back(large, held_back)
+    meetings = stack([_pair_up(paired, paired).withColumn("met", F.lit(True)), asked])
+    pairs = meetings.groupBy("item", "partner").agg(F.count("met").alias("count"))
+
+    held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
+    pairs = lookup(pairs, held_lists, "item", "left")
+    pairs = lookup(pairs, held_lists.toDF("partner", "also_held"), "partner", "left")
+    to_probe = F.explode_outer(F.array_union("held", "also_held")).alias("basket")
+    probes = pairs.select("item", "partner", "count", to_probe)
+    probed = _mark_members(_mark_members(probes, large, "item"), large, "partner")
+    shared = F.max("count") + F.count_if(F.col("has_item") & F.col("has_partner"))
+    return probed.groupBy("item", "partner").agg(shared.alias("shared"))
+
+
+def _hold_back(large: DataFrame, per_class: int) -> tuple[DataFrame, DataFrame]:
+    """Split the memberships into each class's largest baskets, and all the others."""
+    held = top_per_group(large, ["item"], [F.desc("size"), F.desc("basket")], per_class)
+    return held, large.join(held, ["basket", "item"], "left_anti")
 
 
 def _pair_up(items: DataFrame, partners: DataFrame) -> DataFrame:
