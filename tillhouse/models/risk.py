@@ -25,8 +25,6 @@ from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 # A group's own history outweighs the overall rate once it has more than this many rows.
 _PRIOR_ROWS = 20
 _FOLDS = 5
-# With fewer rows of either outcome the regression is left out, and group rates stand alone.
-_MIN_ROWS_PER_OUTCOME = 20
 _RIDGE_ROWS = 5.0
 _MAX_LOG_ODDS = 20.0
 
@@ -61,7 +59,8 @@ class RiskModel:
         map_concurrently(txn.spark, partial(self._store_rates, txn, folded), self.groups)
 
         weights = {"base_rate": base_rate}
-        if min(events, rows - events) >= _MIN_ROWS_PER_OUTCOME:
+        # If an outcome never occurs, the intercept has no finite value and the rates stand alone.
+        if 0 < events < rows:
             encoded = self._with_group_odds(txn, folded, base_rate, own_fold=F.col("fold"))
             weights |= self._regress(encoded, rows * base_rate * (1 - base_rate))
         records = [{"term": term, "weight": weight} for term, weight in weights.items()]
