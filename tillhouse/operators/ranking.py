@@ -1,4 +1,4 @@
-"""Latest rows, top lists, ranks and running totals, none of which sorts a table in one task."""
+"""Latest rows, top lists, ranks and running totals. No table that grows is sorted in one task."""
 
 from __future__ import annotations
 
@@ -34,6 +34,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return top_per_group(rows, key, order, 1, "_place").drop("_place")
 
 
+def with_rank_among_few(rows: DataFrame, measure: str, name: str) -> DataFrame:
+    """As :func:`with_rank`, in one pass and one task, for rows whose number does not grow."""
+    return rows.withColumn(name, F.rank().over(Window.orderBy(F.desc(measure))).cast("bigint"))
+
+
 def with_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``measure``, which is never null.
 

@@ -2,6 +2,9 @@
 
 Payments, shipments and returns are each reduced to one row per parent before they are joined, so
 an order that was paid twice or a line that was returned twice still counts once.
+
+All these tables grow, and they compress so well that their files look small enough to broadcast
+long after they are not. The joins between them are therefore always merge joins.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def sold_lines(
     """
     refunds = returns.groupBy("order_item_id").agg(F.sum("refund").alias("refunded"))
     refund_amount = amount_or_zero("refunded")
-    lines = items.join(refunds, "order_item_id", "left").select(
+    lines = items.join(refunds.hint("merge"), "order_item_id", "left").select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -37,7 +40,7 @@ def sold_lines(
         amount(F.col("total_transaction") - refund_amount).alias("net_revenue"),
         F.col("refunded").isNotNull().alias("is_returned"),
     )
-    return lookup(lines, orders.select(*ORDERS.columns), "order_id", how)
+    return lookup(lines, orders.select(*ORDERS.columns).hint("merge"), "order_id", how)
 
 
 def settled_orders(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ def settled_orders(orders: DataFrame, payments: DataFrame, shipments: DataFrame)
     paid = payments.groupBy("order_id").agg(F.sum("payment_amount").alias("paid"))
     shipped = shipments.groupBy("order_id").agg(F.max_by("status", "shipment_id").alias("status"))
     return (
-        orders.join(paid, "order_id", "left")
-        .join(shipped, "order_id", "left")
+        orders.join(paid.hint("merge"), "order_id", "left")
+        .join(shipped.hint("merge"), "order_id", "left")
         .select(
             *ORDERS.columns,
             amount_or_zero("paid").alias("payment_amount"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import PRODUCTS, PROMOTIONS
 from tillhouse.functions.amounts import or_zero, percent, ratio, widened
-from tillhouse.operators.ranking import grand_total, with_rank
+from tillhouse.operators.ranking import with_rank_among_few
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.sales import line_totals
 
@@ -19,13 +19,14 @@ def promotional_lift(mart: Mart) -> DataFrame:
     """
     lines = mart.resolve(mart.sold_lines(), PROMOTIONS, "discount", "discount_tier", how="left")
     promotion = F.when(F.col("discount").isNotNull(), F.col("promotion_id")).alias("promotion_id")
-    groups = mart.hold(lines.groupBy(promotion, "discount", "discount_tier").agg(*line_totals()))
-    full_price = groups.where("discount IS NULL").select(ratio("gross", "units"))
-    promoted = groups.where("discount IS NOT NULL")
+    groups = lines.groupBy(promotion, "discount", "discount_tier").agg(*line_totals())
+    all_groups = Window.partitionBy()
+    full_price = F.max(F.when(F.isnull("discount"), ratio("gross", "units"))).over(all_groups)
+    promoted = groups.withColumn("baseline", full_price).where("discount IS NOT NULL")
 
-    ranked = with_rank(promoted, "net", "promotion_rank")
+    ranked = with_rank_among_few(promoted, "net", "promotion_rank")
     excess = F.col("gross") - F.col("baseline") * F.col("units")
-    return ranked.withColumn("baseline", full_price.scalar()).select(
+    return ranked.withColumn("promoted_net", F.sum("net").over(all_groups)).select(
         "promotion_id",
         F.col("discount").alias("discount_percent"),
         "discount_tier",
@@ -37,7 +38,7 @@ def promotional_lift(mart: Mart) -> DataFrame:
         F.col("baseline").alias("avg_baseline_per_unit"),
         ratio(excess, "units").alias("lift_per_unit_vs_baseline"),
         percent("returned_lines", "lines").alias("promoted_return_rate_pct"),
-        percent("net", grand_total(promoted, "net")).alias("promo_revenue_contribution_pct"),
+        percent("net", "promoted_net").alias("promo_revenue_contribution_pct"),
         "promotion_rank",
     )
 

@@ -12,7 +12,7 @@ from tillhouse.functions import tiers
 from tillhouse.functions.amounts import amount, amount_or_zero, or_zero, percent, ratio
 from tillhouse.functions.masking import ROLE_COLUMN, reveal_to
 from tillhouse.operators.privacy import for_roles
-from tillhouse.operators.ranking import top_per_group, with_rank
+from tillhouse.operators.ranking import top_per_group, with_rank_among_few
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.sales import line_totals, order_totals
 from tillhouse.reports import access
@@ -27,9 +27,9 @@ def labor_efficiency(mart: Mart, roles: Sequence[str]) -> DataFrame:
         F.count("*").alias("employees"), F.sum("salary").alias("payroll")
     )
     stores = _stores_with(mart, _sales(mart, "net"), _orders(mart, "orders"), staff)
-    stores = mart.hold(stores.withColumn("revenue", amount_or_zero("net")))
+    stores = stores.withColumn("revenue", amount_or_zero("net"))
     cleared = access.LABOR_COST_READERS
-    return for_roles(with_rank(stores, "revenue", "revenue_rank"), roles).select(
+    return for_roles(with_rank_among_few(stores, "revenue", "revenue_rank"), roles).select(
         ROLE_COLUMN,
         "store_id",
         "city",
@@ -52,9 +52,9 @@ def store_performance(mart: Mart, roles: Sequence[str]) -> DataFrame:
         _sales(mart, "net", "units", "lines", "returned_lines"),
         _orders(mart, "orders", "late", "resolved"),
     )
-    stores = mart.hold(stores.withColumn("net", amount_or_zero("net")))
+    stores = stores.withColumn("net", amount_or_zero("net"))
     health = tiers.store_health(*map(F.col, ("returned_lines", "lines", "late", "resolved")))
-    return for_roles(with_rank(stores, "net", "store_revenue_rank"), roles).select(
+    return for_roles(with_rank_among_few(stores, "net", "store_revenue_rank"), roles).select(
         ROLE_COLUMN,
         "store_id",
         "city",
@@ -74,8 +74,8 @@ def store_performance(mart: Mart, roles: Sequence[str]) -> DataFrame:
 def shipment_performance(mart: Mart, roles: Sequence[str]) -> DataFrame:
     """Delivery performance, ranked by the number of late shipments; the manager is masked."""
     counts = ["orders", "in_transit", "resolved", "delivered", "late"]
-    stores = mart.hold(_stores_with(mart, _orders(mart, *counts)).fillna(0, counts))
-    return for_roles(with_rank(stores, "late", "bottleneck_severity_rank"), roles).select(
+    stores = _stores_with(mart, _orders(mart, *counts)).fillna(0, counts)
+    return for_roles(with_rank_among_few(stores, "late", "bottleneck_severity_rank"), roles).select(
         ROLE_COLUMN,
         "store_id",
         "city",
