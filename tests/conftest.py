@@ -1,6 +1,7 @@
 """The Spark session and the bronze tables that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,21 @@ def uncoalesced(spark):
     """Keep small shuffles in several partitions, as large ones would be."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def executed_plan(capsys):
+    """Run a query and return its final plan, without the plans that adaptive execution dropped."""
+
+    def run(rows) -> str:
+        rows.collect()
+        rows.explain()
+        kept, dropped_from = [], None
+        for line in capsys.readouterr().out.splitlines():
+            depth = re.match(r"[ :+-]*", line).end()
+            if dropped_from is None or depth < dropped_from:
+                dropped_from = depth if "== Initial Plan ==" in line else None
+                kept.append(line)
+        return "\n".join(kept)
+
+    return run

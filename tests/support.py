@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import sqlspec
 from tillhouse.entities import ENTITIES
+from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.summaries import small_table
 
 TODAY = date(2024, 9, 1)
@@ -34,6 +35,11 @@ def raw_rows(spark, entity, *rows) -> DataFrame:
     return small_table(spark, records, entity.raw_schema)
 
 
+def feed(spark, entity, *deliveries) -> dict:
+    """One entity's feed, from a list of :func:`raw_rows` tuples for each delivery."""
+    return {entity: Deliveries.of(*(raw_rows(spark, entity, *rows) for rows in deliveries))}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows

@@ -21,7 +21,7 @@ FIRST_EXPORT = {
     "categories": "1,drinks",
     "promotions": "1,10",
 }
-NEXT_DAY = {"orders": "2,1,1,02-09-2024,", "returns": "1,1,30.00"}
+NEXT_DAY = {"orders": "2,1,1,02-09-2024,", "returns": "1,1,30.00", "shipments": "2,2,held"}
 
 
 def test_build_query_and_refresh(spark, tmp_path, capsys):
@@ -45,6 +45,9 @@ def test_build_query_and_refresh(spark, tmp_path, capsys):
 
     land("second.csv", NEXT_DAY)
     run("2024-09-02T06:00", "refresh", "--catch-up", "--landing", str(landing))
+    assert "true" not in run("2024-09-02", "backlog")
+    assert "1 rows released" in run("2024-09-02", "approve", "held")
+    run("2024-09-02", "compact")
     shown = run("2024-09-02", "sql", "--role", "HR_ROLE", "SELECT * FROM v_store_performance")
     assert "|AnaVel|70.00|2|2|35.00|" in shown.replace(" ", "")
     assert not spark.catalog.tableExists("dim_employees")

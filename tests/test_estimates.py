@@ -34,7 +34,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, query, package
 
 def test_quantiles_are_actual_values_within_one_percent_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    for order in LiveMart.open(spark, data_dir).orders().where("payment_amount > 0").collect():
+    orders = LiveMart.open(spark, data_dir, TODAY).orders()
+    for order in orders.where("payment_amount > 0").collect():
         groups[order.store_id, order.order_date.year].append(order.payment_amount)
     for row in queries.approx_order_value_quantiles(spark, data_dir).collect():
         values = groups.pop((row.store_id, row.reporting_year))
@@ -48,7 +49,7 @@ def test_quantiles_are_actual_values_within_one_percent_of_their_rank(spark, dat
 
 
 def test_frequent_products_include_all_heavy_ones_and_no_light_ones(spark, data_dir):
-    lines = LiveMart.open(spark, data_dir).sold_lines().collect()
+    lines = LiveMart.open(spark, data_dir, TODAY).sold_lines().collect()
     exact = Counter((line.order_date.year, line.product_id) for line in lines)
     totals = Counter(line.order_date.year for line in lines)
     frequent = queries.approx_frequent_products(spark, data_dir)
@@ -61,7 +62,7 @@ def test_frequent_products_include_all_heavy_ones_and_no_light_ones(spark, data_
 
 def test_identity_groups_equal_repeated_merging(spark, data_dir):
     holders, group_of = defaultdict(set), {}
-    for person in LiveMart.open(spark, data_dir).clean(CUSTOMERS).collect():
+    for person in LiveMart.open(spark, data_dir, TODAY).clean(CUSTOMERS).collect():
         group_of[person.customer_id] = {person.customer_id}
         if len(set(person.phone_number or "")) > 1:
             holders[person.phone_number].add(person.customer_id)
@@ -76,7 +77,7 @@ def test_identity_groups_equal_repeated_merging(spark, data_dir):
 
 def test_anchor_scores_add_up_and_partners_are_counted_exactly(spark, tables_dir):
     baskets, partners = defaultdict(set), defaultdict(set)
-    for item in LiveMart.open(spark, tables_dir).clean(ORDER_ITEMS).collect():
+    for item in LiveMart.open(spark, tables_dir, TODAY).clean(ORDER_ITEMS).collect():
         baskets[item.order_id].add(item.product_id)
     for basket in baskets.values():
         for product in basket:

@@ -39,13 +39,14 @@ def assert_beats_group_rates(history, scored, group: str, probability: str) -> N
 
 
 def test_return_risk_beats_each_products_return_rate(spark, data_dir):
-    lines = LiveMart.open(spark, data_dir).sold_lines().withColumnRenamed("is_returned", "label")
+    lines = LiveMart.open(spark, data_dir, TODAY).sold_lines()
+    lines = lines.withColumnRenamed("is_returned", "label")
     scored = queries.return_risk_model(spark, data_dir).toPandas()
     assert_beats_group_rates(lines.toPandas(), scored, "product_id", "return_probability")
 
 
 def test_late_risk_beats_each_stores_late_rate(spark, data_dir):
-    orders = LiveMart.open(spark, data_dir).orders()
+    orders = LiveMart.open(spark, data_dir, TODAY).orders()
     arrived = orders.where("shipment_status IN ('LATE', 'DELIVERED')")
     history = arrived.selectExpr("*", "shipment_status = 'LATE' AS label").toPandas()
     scored = queries.late_shipment_model(spark, data_dir).toPandas()
@@ -65,6 +66,16 @@ def test_labels_of_scored_rows_change_no_probability(spark, warehouse):
     assert scores(True) == pytest.approx(scores(False))
 
 
+@pytest.mark.parametrize("n_rows", [2, 12])
+def test_even_a_few_rows_teach_the_regression(spark, warehouse, n_rows):
+    model = RiskModel("toy", "id", "bad", groups=("shop",), measures=("x",))
+    rows = [(i, i % 2 == 1, 1, i % 2) for i in range(n_rows + 2)]
+    table = frame(spark, "id bigint, bad boolean, shop bigint, x int", rows)
+    scored = model.fit_and_score(table, F.col("id") < n_rows, warehouse)
+    (_, without_x), (_, with_x) = tuples(scored, "x", "probability")
+    assert 0 < without_x < with_x < 1
+
+
 def test_forecast_beats_last_years_figures(spark, data_dir):
     rows = queries.store_revenue_forecast(spark, data_dir).toPandas()
     actual, last_year = rows.actual_net.astype(float), rows.last_year_net.astype(float)
@@ -107,7 +118,7 @@ def test_identical_customers_form_one_segment(spark, warehouse):
 
 
 def test_offers_equal_scoring_the_whole_catalog(spark, awkward_dir):
-    mart = LiveMart.open(spark, awkward_dir)
+    mart = LiveMart.open(spark, awkward_dir, TODAY)
     shelf = dict(tuples(mart.clean(PRODUCTS), "product_id", "category_id"))
     appeal, bought, kept = dict.fromkeys(shelf, 1), defaultdict(set), defaultdict(set)
     for line in mart.sold_lines().where(F.col("product_id").isin(*shelf)).collect():
@@ -134,11 +145,11 @@ def test_offers_equal_scoring_the_whole_catalog(spark, awkward_dir):
 
 
 def test_offers_predict_later_purchases_better_than_best_sellers(spark, data_dir):
-    lines = LiveMart.open(spark, data_dir).sold_lines().collect()
+    lines = LiveMart.open(spark, data_dir, TODAY).sold_lines().collect()
     earlier = {(line.customer_id, line.product_id) for line in lines if line.order_date < CUTOFF}
     later = {(line.customer_id, line.product_id) for line in lines} - earlier
 
-    past = LiveMart.open(spark, data_dir)
+    past = LiveMart.open(spark, data_dir, TODAY)
     clean = past.clean
     past.clean = lambda e: clean(e).where(F.col("order_date") < CUTOFF) if e is ORDERS else clean(e)
     offered = set(tuples(recommendations.recommend(past), "customer_id", "product_id"))

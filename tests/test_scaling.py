@@ -1,22 +1,31 @@
 """Properties of the physical plans that large, lopsided data depends on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, raw_rows, settings
+from tests.support import TODAY, frame, raw_rows, settings
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.cleaning import winners_and_rejects
 from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.key_ranges import near
 from tillhouse.operators.ranking import latest_per_key
+from tillhouse.plans.cleaning import clean_new_rows
+from tillhouse.plans.dimensions import refresh_dimensions
+from tillhouse.plans.facts import ORDER_FACT, refresh_facts
 from tillhouse.plans.mart import LiveMart
+from tillhouse.plans.refresh import compact_warehouse
 from tillhouse.reports import revenue, stores
 from tillhouse.scratch import new_folder
-from tillhouse.sources.arrivals import take_arrivals
-from tillhouse.sources.history import read_feeds
+from tillhouse.sources.arrivals import Deliveries, take_arrivals
+from tillhouse.sources.bronze import bronze_feeds
+from tillhouse.sources.history import folder_feeds
+from tillhouse.sources.warehouse import Warehouse
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -27,16 +36,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def executed_plan(capsys):
-    def run(rows) -> str:
-        rows.collect()
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return run
-
-
 @pytest.fixture
 def lopsided(spark):
     """Sales of which a third have the key 0."""
@@ -67,14 +66,14 @@ def test_lookups_split_a_hot_key(spark, lopsided, deduplicated, executed_plan, h
 
 
 def test_repeats_and_top_lists_shrink_before_the_shuffle(spark, awkward_dir, executed_plan):
-    mart = LiveMart.open(spark, awkward_dir)
+    mart = LiveMart.open(spark, awkward_dir, TODAY)
     forked = winners_and_rejects(ORDER_ITEMS, mart.judged(ORDER_ITEMS))
     for rows in (mart.clean(ORDERS), forked, stores.top_products(mart)):
         assert re.search(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", executed_plan(rows))
 
 
 def test_a_report_reads_only_what_it_uses_and_only_once(spark, awkward_dir, executed_plan):
-    plan = executed_plan(revenue.daily_revenue(LiveMart.open(spark, awkward_dir)))
+    plan = executed_plan(revenue.daily_revenue(LiveMart.open(spark, awkward_dir, TODAY)))
     assert plan.count("FileScan parquet") == 3
     assert plan.count("EqualTo(row_action,INSERT)") == 3
     assert not re.search("product_name|Python|NestedLoop|Cartesian", plan)
@@ -85,20 +84,86 @@ def test_a_run_reads_the_text_of_new_files_only(spark, warehouse, tmp_path):
         order = raw_rows(spark, ORDERS, (f"2024-01-0{day}", str(day), "1", "1", "01-01-2024", ""))
         order.write.mode("append").parquet(str(tmp_path / "raw_orders.parquet"))
         with warehouse.transaction() as txn:
-            feeds = read_feeds(spark, str(tmp_path), [ORDERS])
+            feeds = folder_feeds(str(tmp_path), [ORDERS])
             new_rows = take_arrivals(txn, feeds, "reader")[ORDERS].rows
         assert [row.order_id for row in new_rows.collect()] == [str(day)]
         scan = new_rows._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numFiles").value() == 1
 
 
+def test_an_idle_run_opens_no_bronze_file(spark, warehouse):
+    with warehouse.transaction() as txn:
+        txn.append("raw_orders", raw_rows(spark, ORDERS, ("2024-01-01", *"111", "01-01-2024", "")))
+        clean_new_rows(txn, bronze_feeds(txn, [ORDERS]), TODAY)
+    for file in Path(warehouse.root, "tables/raw_orders").rglob("*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    with warehouse.transaction() as txn:
+        (counts,) = clean_new_rows(txn, bronze_feeds(txn, [ORDERS]), TODAY)
+    assert not counts.had_new_rows and warehouse.snapshot().version == 1
+
+
+def test_a_fixed_change_costs_the_same_on_ten_times_the_history(spark, tmp_path):
+    def orders(ids, day: str):
+        return ids.selectExpr(
+            "string(id) AS order_id",
+            *(f"string(xxhash64(id, '{name}')) AS {name}" for name in ("customer_id", "store_id")),
+            "'01-01-2024' AS order_date",
+            "'' AS promotion_id",
+            "'INSERT' AS row_action",
+            f"TIMESTAMP_NTZ '{day}' AS loaded_at",
+            "id AS row_id",
+        )
+
+    def work_so_far(warehouse: Warehouse) -> tuple[int, int]:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        files = Path(warehouse.root).rglob("*.parquet")
+        rows_written = sum(pq.read_metadata(file).num_rows for file in files)
+        return rows_written, sum(file_system.getBytesRead() for file_system in statistics)
+
+    def refresh(warehouse: Warehouse, *deliveries) -> None:
+        feeds = dict.fromkeys(ORDER_FACT.entities, Deliveries.of())
+        with warehouse.transaction() as txn:
+            clean_new_rows(txn, feeds | {ORDERS: Deliveries.of(*deliveries)}, TODAY)
+            refresh_dimensions(txn, ORDER_FACT.dimensions)
+            refresh_facts(txn, TODAY, [ORDER_FACT], catch_up=True)
+
+    def cost(n_orders: int) -> list[int]:
+        warehouse = Warehouse(spark, str(tmp_path / str(n_orders)))
+        history = orders(spark.range(n_orders), "2024-01-01")
+        refresh(warehouse, history)
+        compact_warehouse(warehouse)
+        before = work_so_far(warehouse)
+        # Recent and new orders, and a correction of one of the very first.
+        changed = spark.range(n_orders - 50, n_orders + 50).union(spark.range(7, 8))
+        refresh(warehouse, history, orders(changed, "2024-01-02"))
+        return [now - then for now, then in zip(work_so_far(warehouse), before, strict=True)]
+
+    # Small pages stand for the row groups of large files. Vectored reads would not be counted.
+    conf = {"parquet.page.row.count.limit": "5000", "parquet.hadoop.vectored.io.enabled": "false"}
+    with settings(spark, conf):
+        (written, read), (written_tenfold, read_tenfold) = cost(30_000), cost(300_000)
+    assert written == written_tenfold < 400
+    assert 0 < read_tenfold < 1.5 * read
+
+
+def test_scattered_ids_are_covered_by_few_ranges(spark):
+    ids = spark.range(6000).selectExpr("xxhash64(id) AS k").union(frame(spark, "k long", [(None,)]))
+    assert ids.where(near(ids)).count() == 6000
+    assert ids.where(near(ids.limit(0))).isEmpty()
+
+
+def test_no_table_of_transactions_is_broadcast(spark, awkward_dir, executed_plan):
+    mart = LiveMart.open(spark, awkward_dir, TODAY)
+    assert "Broadcast" not in executed_plan(mart.sold_lines()) + executed_plan(mart.orders())
+
+
 def test_giant_baskets_are_never_expanded_into_pairs(spark):
     # Pairing either of these would take five billion rows.
     giants = spark.range(200_000).selectExpr("id % 2 AS b", "id div 2 AS i")
     small = spark.range(3).selectExpr("2L AS b", "id AS i")
     members = cooccurrence.memberships(giants.union(small), "b", "i")
     assert cooccurrence.frequent_pairs(members, 3).count() == 3
-    partners = cooccurrence.partner_counts(members.where("basket > 0"))
+    partners = cooccurrence.partner_counts(members)
     assert partners.agg(F.min("partners"), F.count("*")).first() == (99_999, 100_000)
 
 

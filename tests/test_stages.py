@@ -6,33 +6,34 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_history import LOADS
-from tests.support import TODAY, assert_matches_sql, frame, raw_rows, tuples
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS
-from tillhouse.entities.transactions import shipments_accepting
-from tillhouse.errors import VerificationError
-from tillhouse.operators.privacy import privacy_tags
+from tests.support import TODAY, assert_matches_sql, feed, frame, raw_rows, tuples
+from tillhouse.entities import CATEGORIES, CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS
+from tillhouse.errors import LateDataError, VerificationError
+from tillhouse.operators.privacy import privacy_tags, tagged
 from tillhouse.operators.versions import VALIDITY_COLUMNS
 from tillhouse.plans import change_feed
-from tillhouse.plans.calendar import check_calendar
-from tillhouse.plans.cleaning import clean_new_rows
+from tillhouse.plans.approvals import approve_statuses
+from tillhouse.plans.calendar import check_calendar, refresh_calendar
+from tillhouse.plans.cleaning import clean_new_rows, cleaning_backlog
 from tillhouse.plans.dimensions import refresh_dimensions
 from tillhouse.plans.facts import ORDER_FACT, Lookup, rebuild_fact, refresh_facts
 from tillhouse.plans.mart import LiveMart
 from tillhouse.plans.quarantine import replay_dead_letters
-from tillhouse.plans.recovery_drill import BETWEEN_FACTS, WHILE_CLEANING, refresh_with_outage
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.quality.governance import privacy_catalog, publish_analyst_copies
 from tillhouse.quality.timelines import check_timelines
-from tillhouse.sources.history import as_they_stood, read_feeds
+from tillhouse.sources.arrivals import Deliveries
+from tillhouse.sources.history import folder_feeds, read_history, replayed_feeds
 from tillhouse.sources.warehouse import Warehouse
 
 
 def test_many_small_runs_end_where_one_large_run_does(spark, tmp_path, awkward_dir):
     warehouse = Warehouse(spark, str(tmp_path), rows_per_file=30)
-    feeds = read_feeds(spark, awkward_dir, [ORDERS, CUSTOMERS])
-    keys_given = set()
-    for cutoff in [LOADS[0], LOADS[3], LOADS[7], LOADS[8], None, None]:
+    feeds = read_history(spark, awkward_dir, [ORDERS, CUSTOMERS])
+    cutoffs, keys_given = [LOADS[0], LOADS[3], LOADS[7], LOADS[8], None], set()
+    for run_no in range(1, 7):
         with warehouse.transaction() as txn:
-            clean_new_rows(txn, as_they_stood(feeds, cutoff), TODAY)
+            clean_new_rows(txn, replayed_feeds(feeds, cutoffs[:run_no]), TODAY)
             refresh_dimensions(txn, [CUSTOMERS])
         versions = warehouse.read("dim_customers")
         keys = set(tuples(versions, "customer_sk", "customer_id", "effective_start_date"))
@@ -42,6 +43,7 @@ def test_many_small_runs_end_where_one_large_run_does(spark, tmp_path, awkward_d
 
     tables = warehouse.snapshot()
     assert tables.version == 5
+    versions = versions.drop("dw_loaded_at")
     assert_matches_sql(versions, "tillhouse.plans", "dim_customers", awkward_dir)
     for entity in feeds:
         clean = tables.read(entity.clean_table).drop("row_id")
@@ -61,7 +63,7 @@ def test_a_correction_overwrites_only_the_open_version_and_keeps_the_signup(spar
         ("2024-03-01", "7.0", "Thilekot", "03-03-2020", "Anne", "01-01-1990", None, "NA"),
     )
     with warehouse.transaction() as txn:
-        clean_new_rows(txn, {CUSTOMERS: raw}, TODAY)
+        clean_new_rows(txn, {CUSTOMERS: Deliveries.of(raw)}, TODAY)
         (counts,) = refresh_dimensions(txn, [CUSTOMERS])
     columns = ["effective_end_date", "signup_date", "customer_name", "phone_number", "address"]
     assert tuples(warehouse.read("dim_customers"), *columns) == [
@@ -82,18 +84,24 @@ def test_a_replay_releases_rows_once_and_never_undoes_newer_ones(spark, warehous
         ("2024-01-02", "3", "3", "lost"),
     )
     with warehouse.transaction() as txn:
-        clean_new_rows(txn, {SHIPMENTS: raw}, TODAY)
+        clean_new_rows(txn, {SHIPMENTS: Deliveries.of(raw)}, TODAY)
+        approve_statuses(txn, ["cancelled"])
     for releases in (2, 0):
         with warehouse.transaction() as txn:
-            released = replay_dead_letters(txn, shipments_accepting(["CANCELLED"]), TODAY)
+            released = replay_dead_letters(txn, SHIPMENTS, TODAY)
         assert released.count() == releases
         shipments = warehouse.read("clean_shipments")
         assert tuples(shipments, "shipment_id", "status") == [(1, "SHIPPED"), (2, "CANCELLED")]
         assert tuples(warehouse.read("rejected_shipments"), "raw.status") == [("lost",)]
 
+    later = raw_rows(spark, SHIPMENTS, ("2024-01-03", "1", "1", "cancelled"))
+    with Warehouse(spark, warehouse.root).transaction() as txn:
+        (counts,) = clean_new_rows(txn, {SHIPMENTS: Deliveries.of(raw, later)}, TODAY)
+    assert (counts.keys_updated, counts.rows_rejected) == (1, 0)
+
 
 def test_a_repeated_run_adds_nothing_to_the_change_feed(spark, warehouse):
-    raw = raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5"))
+    raw = Deliveries.of(raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5")))
     for run_no, appended in enumerate([1, 0]):
         with warehouse.transaction() as txn:
             assert change_feed.publish_changes(txn, PAYMENTS, raw, TODAY, run_no) == appended
@@ -105,24 +113,38 @@ def test_catching_up_repairs_what_delta_runs_left_stale(spark, warehouse):
     rows = {ORDERS: orders, PAYMENTS: moved_payment}
     feeds = {e: raw_rows(spark, e, *rows.get(e, [])) for e in ORDER_FACT.entities}
 
-    def run(run_no: int, cutoff: datetime | None, catch_up: bool) -> list[tuple]:
-        with warehouse.transaction() as txn:
-            clean_new_rows(txn, as_they_stood(feeds, cutoff), TODAY)
+    def run(run_no: int, catch_up: bool) -> list[tuple]:
+        cutoffs = [datetime(2024, 1, 15), None][:run_no]
+        with warehouse.transaction(datetime(2024, 3, run_no)) as txn:
+            clean_new_rows(txn, replayed_feeds(feeds, cutoffs), TODAY)
             refresh_dimensions(txn, ORDER_FACT.dimensions)
             refresh_facts(txn, TODAY, [ORDER_FACT], catch_up=catch_up, run_no=run_no)
         return tuples(warehouse.read("order_fact"), "order_id", "payment_amount", "last_run")
 
     stale = [(1, Decimal(5), 1), (2, Decimal(0), 1), (3, Decimal(0), 1)]
-    assert run(1, datetime(2024, 1, 15), False) == run(2, None, False) == stale
+    assert run(1, False) == run(2, False) == stale
     repaired = [(1, Decimal(0), 3), (2, Decimal(5), 3), (3, Decimal(0), 1)]
-    assert run(3, None, True) == run(4, None, True) == repaired
+    assert run(3, True) == run(4, True) == repaired
+    assert warehouse.read("order_fact").where("day(dw_loaded_at) = last_run").count() == 3
 
 
 def test_a_restarted_refresh_resumes_at_the_stage_that_failed(spark, warehouse, awkward_dir):
-    feeds = read_feeds(spark, awkward_dir, ENTITIES)
-    assert refresh_with_outage(warehouse, feeds, TODAY, WHILE_CLEANING)
+    feeds = folder_feeds(awkward_dir, ENTITIES)
+
+    def fail_after_writing(last_table: str) -> None:
+        class FailingWarehouse(Warehouse):
+            def write(self, table, *arguments, **metrics):
+                part = super().write(table, *arguments, **metrics)
+                if table == last_table:
+                    raise OSError("storage lost")
+                return part
+
+        with pytest.raises(OSError, match="storage lost"):
+            refresh_warehouse(FailingWarehouse(spark, warehouse.root), feeds, TODAY)
+
+    fail_after_writing(ORDERS.change_table)
     assert warehouse.snapshot().version == 0
-    assert refresh_with_outage(warehouse, feeds, TODAY, BETWEEN_FACTS)
+    fail_after_writing(ORDER_FACT.table)
     finished = warehouse.snapshot().tables
 
     assert not refresh_warehouse(warehouse, feeds, TODAY).had_new_rows
@@ -137,13 +159,75 @@ def test_a_restarted_refresh_resumes_at_the_stage_that_failed(spark, warehouse,
 
 def test_a_fact_that_a_join_multiplied_is_not_published(spark, warehouse, awkward_dir):
     with pytest.raises(VerificationError, match="keys"), warehouse.transaction() as txn:
-        clean_new_rows(txn, read_feeds(spark, awkward_dir, ORDER_FACT.dimensions), TODAY)
+        clean_new_rows(txn, folder_feeds(awkward_dir, ORDER_FACT.dimensions), TODAY)
         refresh_dimensions(txn, ORDER_FACT.dimensions)
         txn.append("dim_stores", txn.read("dim_stores"))
-        rebuild_fact(txn, ORDER_FACT, LiveMart.open(spark, awkward_dir), Lookup.CURRENT)
+        rebuild_fact(txn, ORDER_FACT, LiveMart.open(spark, awkward_dir, TODAY), Lookup.CURRENT)
     assert not warehouse.snapshot().tables
 
 
+def test_a_late_file_is_pending_and_then_cleaned_exactly_once(spark, warehouse, tmp_path):
+    feeds = folder_feeds(str(tmp_path), [PAYMENTS])
+
+    def land_and_clean(*rows) -> int:
+        raw_rows(spark, PAYMENTS, *rows).write.parquet(f"{tmp_path}/raw_payments.parquet", "append")
+        pending = cleaning_backlog(warehouse.snapshot(), feeds).first()
+        with warehouse.transaction() as txn:
+            (counts,) = clean_new_rows(txn, feeds, TODAY)
+        assert (pending.pending_rows, pending.refresh_due) == (counts.rows_read, counts.had_new_rows)
+        return counts.rows_read
+
+    assert land_and_clean(("2024-02-01", "1", "1", "20")) == 1
+    late = [("2024-02-01", "2", "2", "5"), ("2024-01-01", "1", "1", "10"), ("2024-01-01", "", "", "")]
+    assert (land_and_clean(*late), land_and_clean()) == (3, 0)
+    assert tuples(warehouse.read("clean_payments"), "payment_id", "payment_amount") == [(1, 20), (2, 5)]
+    assert warehouse.read("rejected_payments").count() == 1
+
+
+def test_late_master_data_is_folded_in_or_refused_but_never_dropped(spark, warehouse):
+    first = [("2024-01-01", "1", "Tea"), ("2024-03-01", "1", "Teas")]
+    harmless = [first[0], ("2024-01-01", "2", "Pots")]
+    for deliveries in ([first], [first, harmless]):
+        with warehouse.transaction() as txn:
+            clean_new_rows(txn, feed(spark, CATEGORIES, *deliveries), TODAY)
+            (counts,) = refresh_dimensions(txn, [CATEGORIES])
+    assert (counts.new_keys, counts.total_rows) == (1, 3)
+    in_between = feed(spark, CATEGORIES, first, harmless, [("2024-02-01", "1", "Chai")])
+    with pytest.raises(LateDataError, match="category_id 1"), warehouse.transaction() as txn:
+        clean_new_rows(txn, in_between, TODAY)
+
+
+def test_the_calendar_follows_the_first_order_in_both_directions(spark, warehouse):
+    deliveries = []
+    for order_id, day, first_day in [(1, 20, 20), (2, 10, 10), (1, 25, 10), (2, 28, 25)]:
+        loaded_at = f"2024-08-0{len(deliveries) + 1}"
+        deliveries.append([(loaded_at, str(order_id), "1", "1", f"{day}-07-2024", "")])
+        with warehouse.transaction() as txn:
+            clean_new_rows(txn, feed(spark, ORDERS, *deliveries), TODAY)
+            refresh_calendar(txn, TODAY)
+        assert tuples(warehouse.read("dim_date"), "calendar_date")[0] == (date(2024, 7, first_day),)
+
+
+def test_a_mart_goes_by_the_clock_unless_it_is_given_a_date(spark, tmp_path):
+    order = raw_rows(spark, ORDERS, ("2025-03-02", "1", "1", "1", f"{date.today():%d-%m-%Y}", ""))
+    order.write.parquet(f"{tmp_path}/raw_orders.parquet")
+    assert LiveMart.open(spark, str(tmp_path)).clean(ORDERS).count() == 1
+    assert LiveMart.open(spark, str(tmp_path), TODAY).clean(ORDERS).count() == 0
+
+
+def test_tagging_a_stored_column_masks_it_in_the_analyst_copy(spark, warehouse):
+    # A made-up customer.
+    row = ("2024-01-01", "7", "thilekot", "01-01-2020", "Ana", "01-01-1990", None, "Lane 1")
+    with warehouse.transaction() as txn:
+        clean_new_rows(txn, feed(spark, CUSTOMERS, [row]), TODAY)
+        clean = txn.read("clean_customers")
+        others = (name for name in clean.columns if name != "city")
+        txn.replace("clean_customers", clean.select(*others, tagged(clean.city, "city", "PII:NEW")))
+        publish_analyst_copies(txn, [CUSTOMERS])
+    catalog = {row[1]: row[2:] for row in tuples(privacy_catalog(warehouse.snapshot(), [CUSTOMERS]))}
+    assert (catalog["city"], catalog["signup_date"]) == (("PII:NEW", 1, 0), (None, 1, 1))
+
+
 def test_timeline_check_finds_gaps_overlaps_and_missing_current_versions(spark):
     jan, feb, mar, end = (*(datetime(2024, m, 1) for m in (1, 2, 3)), datetime(9999, 12, 31))
     sound, gap = [(jan, feb), (feb, end)], [(jan, feb), (mar, end)]

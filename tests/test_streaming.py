@@ -1,5 +1,6 @@
 """Streaming jobs under reordering, uneven feeds and crashes."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import TODAY, assert_matches_sql, raw_rows, tuples
-from tillhouse.entities import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
+from tillhouse.entities import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, TRANSACTIONS
 from tillhouse.operators.cleaning import judge, rejected_rows
-from tillhouse.sources.history import loaded_between, read_feeds, read_raw
+from tillhouse.sources.history import loaded_between, read_history, read_raw
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import payments, revenue, tables
 from tillhouse.streaming.runtime import Streams, deliver
@@ -62,9 +63,28 @@ def test_a_batch_counts_once_whether_the_crash_came_before_or_after_publishing(s
     assert (len(calls), streams.warehouse.read("log").count()) == (2, 1)
 
 
-def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(spark, streams):
+def test_one_job_cleans_all_five_feeds_into_one_warehouse(spark, streams, awkward_dir):
+    for since, until in [(MIDDLE, None), (None, MIDDLE)]:
+        for entity, raw in read_history(spark, awkward_dir, TRANSACTIONS).items():
+            deliver(loaded_between(raw, since, until), streams.inbox, entity)
+        tables.start_cleaning(streams, *TRANSACTIONS).awaitTermination()
+    for entity in TRANSACTIONS:
+        clean = streams.warehouse.read(entity.clean_table).drop("row_id")
+        assert_matches_sql(clean, "tillhouse.plans", f"silver_{entity.name}", awkward_dir)
+
+
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_job(spark, streams):
+    deliver(raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5")), streams.inbox, PAYMENTS)
+    tables.start_cleaning(streams, PAYMENTS).awaitTermination()
+    shutil.rmtree(Path(streams.warehouse.root, "streams"))
+    deliver(raw_rows(spark, PAYMENTS, ("2024-01-02", "2", "1", "5")), streams.inbox, PAYMENTS)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        tables.start_cleaning(streams, PAYMENTS).awaitTermination()
+
+
+def test_an_outdated_checkpoint_stops_the_job_instead_of_skipping_batches(spark, streams):
     with streams.warehouse.transaction() as txn:
-        txn.marks["clean_payments/last_batch"] = 5
+        txn.marks["cleaning/last_batch"] = 5
     deliver(raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5")), streams.inbox, PAYMENTS)
     with pytest.raises(StreamingQueryException, match="older than its tables"):
         tables.start_cleaning(streams, PAYMENTS).awaitTermination()
@@ -85,7 +105,7 @@ def test_a_running_job_follows_the_clock_and_picks_up_new_deliveries(spark, ware
 
 
 def test_tiles_are_right_when_children_precede_their_parents(spark, streams, awkward_dir):
-    feeds = read_feeds(spark, awkward_dir, revenue.FEEDS)
+    feeds = read_history(spark, awkward_dir, revenue.FEEDS)
     for entity, since, until in [
         (RETURNS, None, MIDDLE),
         (ORDER_ITEMS, None, MIDDLE),
@@ -109,7 +129,7 @@ def test_a_day_disappears_with_its_last_order(spark, streams):
 
 @pytest.mark.parametrize(("ahead", "behind"), [(ORDERS, PAYMENTS), (PAYMENTS, ORDERS)], ids=repr)
 def test_unpaid_orders_ignore_which_feed_leads(spark, streams, awkward_dir, ahead, behind):
-    feeds = read_feeds(spark, awkward_dir, payments.FEEDS)
+    feeds = read_history(spark, awkward_dir, payments.FEEDS)
     deliveries = [(ahead, None, None), (behind, None, MIDDLE), (behind, MIDDLE, None)]
     for entity, since, until in deliveries:
         deliver(loaded_between(feeds[entity], since, until), streams.inbox, entity)

@@ -1,4 +1,6 @@
-"""Stored tables change together or not at all, and upserts rewrite no more than they must."""
+"""Stored tables change together or not at all, and upserts rewrite nothing."""
+
+from urllib.parse import unquote
 
 import pytest
 
@@ -50,7 +52,7 @@ def test_earlier_versions_stay_readable_and_idle_blocks_add_none(warehouse, rows
     assert tuples(warehouse.snapshot(1).read("first"), "v") == [("first",)]
 
 
-def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, tmp_path, rows):
+def test_an_upsert_only_appends_and_compacting_changes_no_row(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "with blank"), rows_per_file=2)
     with warehouse.transaction() as txn:
         txn.append("t", rows(*((k, "old") for k in range(8))))
@@ -60,15 +62,21 @@ def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, tmp_path, ro
         added = txn.upsert("t", rows((10, "new")), "k")
 
     assert (changed.inserted, changed.replaced, added.inserted, added.replaced) == (1, 1, 1, 0)
-    assert (len(files), len(files - set(warehouse.read("t").inputFiles()))) == (4, 1)
+    assert (len(files), len(files - set(warehouse.read("t").inputFiles()))) == (4, 0)
     expected = [(k, "new" if k in (3, 9, 10) else "old") for k in (*range(8), 9, 10)]
     assert tuples(warehouse.read("t"), "k", "v") == expected
     assert warehouse.snapshot().row_count("t") == 10
 
     with warehouse.transaction() as txn:
-        assert txn.delete("t", rows((2, ""), (5, ""), (99, "")).select("k")) == 2
-    assert tuples(warehouse.read("t"), "k") == [(k,) for k in (0, 1, 3, 4, 6, 7, 9, 10)]
-    assert sum(path.endswith(".parquet") for path in warehouse.snapshot().tables["t"].paths) == 2
+        assert txn.delete("t", rows((2, ""), (3, ""), (5, ""), (99, "")).select("k")) == 3
+        assert txn.upsert("t", rows((3, "back")), "k").inserted == 1
+    standing = tuples(warehouse.read("t"), "k", "v")
+    assert [k for k, _ in standing] == [0, 1, 3, 4, 6, 7, 9, 10] and (3, "back") in standing
+
+    with warehouse.transaction() as txn:
+        txn.compact("t", "k")
+    assert tuples(warehouse.read("t"), "k", "v") == standing
+    assert spark.read.parquet(*map(unquote, warehouse.read("t").inputFiles())).count() == 8
 
 
 def test_an_upsert_can_retire_further_keys(warehouse, rows):

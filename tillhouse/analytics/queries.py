@@ -6,34 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, identity, sketches
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS
-from tillhouse.plans.mart import LiveMart
+from tillhouse.plans.backfill import replayed_mart
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that share at least three baskets."""
-    return baskets.cross_sell_rules(LiveMart.open(spark, data_dir).clean(ORDER_ITEMS))
+    return baskets.cross_sell_rules(replayed_mart(spark, data_dir).clean(ORDER_ITEMS))
 
 
 def product_anchor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of basket partners and its PageRank among them."""
-    return baskets.anchor_products(LiveMart.open(spark, data_dir).clean(ORDER_ITEMS))
+    return baskets.anchor_products(replayed_mart(spark, data_dir).clean(ORDER_ITEMS))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer id with the group of ids that belong to the same person."""
-    return identity.identity_groups(LiveMart.open(spark, data_dir).clean(CUSTOMERS))
+    return identity.identity_groups(replayed_mart(spark, data_dir).clean(CUSTOMERS))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per scope and period."""
-    return sketches.active_customers(LiveMart.open(spark, data_dir))
+    return sketches.active_customers(replayed_mart(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated order value quantiles per store and year."""
-    return sketches.order_value_quantiles(LiveMart.open(spark, data_dir))
+    return sketches.order_value_quantiles(replayed_mart(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that dominate each year's order lines."""
-    return sketches.frequent_products(LiveMart.open(spark, data_dir))
+    return sketches.frequent_products(replayed_mart(spark, data_dir))

@@ -9,12 +9,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tillhouse.entities import SHIPMENTS
+from tillhouse.plans.approvals import approve_statuses
+from tillhouse.plans.cleaning import cleaning_backlog
 from tillhouse.plans.inventory import table_sizes
-from tillhouse.plans.refresh import build_warehouse, refresh_warehouse
+from tillhouse.plans.quarantine import replay_dead_letters
+from tillhouse.plans.refresh import build_warehouse, compact_warehouse, sync_warehouse
 from tillhouse.reports.views import PUBLIC_ROLE, register_tables, register_views
 from tillhouse.session import build_session
-from tillhouse.sources.bronze import bronze_feeds, load_bronze
-from tillhouse.sources.extract import extract_and_land
+from tillhouse.sources.bronze import bronze_feeds
+from tillhouse.sources.extract import JdbcSource, extract_and_land
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -41,13 +45,30 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load newly landed files, and bring clean tables, dimensions and facts up to date."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    with warehouse.transaction() as txn:
-        load_bronze(txn, arguments.landing, arguments.now)
-    feeds = bronze_feeds(warehouse.snapshot())
-    refresh_warehouse(warehouse, feeds, arguments.now.date(), arguments.catch_up)
+    source = JdbcSource.from_session(spark) if arguments.extract else None
+    sync_warehouse(warehouse, arguments.landing, arguments.now, source, arguments.catch_up)
     _status(spark, arguments)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fold the deltas of earlier refreshes into the tables, which makes reading them cheaper."""
+    compact_warehouse(Warehouse(spark, arguments.warehouse))
+
+
+def _approve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Accept further shipment statuses from now on, and release their rows from quarantine."""
+    with Warehouse(spark, arguments.warehouse).transaction(arguments.now) as txn:
+        approve_statuses(txn, arguments.statuses)
+        released = replay_dead_letters(txn, SHIPMENTS, arguments.now.date())
+    print(f"{released.count()} rows released")
+
+
+def _backlog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the bronze rows that wait to be cleaned."""
+    tables = Warehouse(spark, arguments.warehouse).snapshot()
+    cleaning_backlog(tables, bronze_feeds(tables)).sort("source_table").show()
+
+
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the number of rows in each table."""
     for size in table_sizes(Warehouse(spark, arguments.warehouse).snapshot()):
@@ -83,7 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     add("extract", _extract, "landing")
     add("build", _build, "landing", "warehouse")
     add("status", _status, "warehouse")
+    add("backlog", _backlog, "warehouse")
+    add("compact", _compact, "warehouse")
+    add("approve", _approve, "warehouse").add_argument("statuses", nargs="+")
     refresh = add("refresh", _refresh, "landing", "warehouse")
+    refresh.add_argument("--extract", action="store_true", help="first extract from the database")
     refresh.add_argument(
         "--catch-up", action="store_true", help="also apply late payments, returns and versions"
     )

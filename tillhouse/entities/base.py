@@ -112,6 +112,11 @@ class MasterEntity(Entity):
     fixed: tuple[str, ...] = ()
     labels: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
+    @property
+    def overwritten(self) -> tuple[str, ...]:
+        """The columns that are corrected in place."""
+        return tuple(name for name in self.columns[1:] if name not in self.tracked + self.fixed)
+
     @property
     def singular(self) -> str:
         """The noun that prefixes its columns in fact tables, such as ``customer``."""

@@ -3,3 +3,15 @@
 
 class VerificationError(RuntimeError):
     """A table that was just written failed its checks, so it is not published."""
+
+
+class MalformedFileError(ValueError):
+    """A landed file, the one at ``path``, is not the CSV that its table needs."""
+
+    def __init__(self, path: str, fault: str) -> None:
+        super().__init__(f"{path} {fault}.")
+        self.path = path
+
+
+class LateDataError(RuntimeError):
+    """Master data arrived after a later row of the same key had been made a version."""

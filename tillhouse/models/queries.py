@@ -5,36 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, recommendations, risk, segments
-from tillhouse.plans.mart import LiveMart
-from tillhouse.settings import Settings
+from tillhouse.plans.backfill import replayed_mart
+from tillhouse.settings import ReplaySettings
 from tillhouse.sources.warehouse import Warehouse
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a return for each line sold since the training cutoff."""
-    cutoff = Settings.from_session(spark).training_cutoff
-    mart = LiveMart.open(spark, data_dir)
+    cutoff = ReplaySettings.from_session(spark).training_cutoff
+    mart = replayed_mart(spark, data_dir)
     return risk.score_return_risk(mart, cutoff, Warehouse.in_scratch(spark))
 
 
 def late_shipment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a late arrival for each recent or still open order."""
-    cutoff = Settings.from_session(spark).training_cutoff
-    mart = LiveMart.open(spark, data_dir)
+    cutoff = ReplaySettings.from_session(spark).training_cutoff
+    mart = replayed_mart(spark, data_dir)
     return risk.score_late_shipments(mart, cutoff, Warehouse.in_scratch(spark))
 
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's forecast for the months since the training cutoff, next to the outcome."""
-    cutoff = Settings.from_session(spark).training_cutoff
-    return forecast.backtest_store_revenue(LiveMart.open(spark, data_dir), cutoff)
+    cutoff = ReplaySettings.from_session(spark).training_cutoff
+    return forecast.backtest_store_revenue(replayed_mart(spark, data_dir), cutoff)
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ordering customer's habits and which of five segments they fall in."""
-    return segments.segment_customers(LiveMart.open(spark, data_dir), Warehouse.in_scratch(spark))
+    return segments.segment_customers(replayed_mart(spark, data_dir), Warehouse.in_scratch(spark))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unbought products to offer each customer."""
-    return recommendations.recommend(LiveMart.open(spark, data_dir))
+    return recommendations.recommend(replayed_mart(spark, data_dir))

@@ -6,6 +6,8 @@ have been loads, however often a key was repeated in the raw feed.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ VALIDITY_COLUMNS = ("effective_start_date", "effective_end_date", "is_current")
 
 
 def fold_versions(
-    entity: MasterEntity, winners: DataFrame, current: DataFrame | None = None, last_key: int = 0
+    entity: MasterEntity,
+    winners: DataFrame,
+    current: DataFrame | None = None,
+    last_key: int = 0,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Apply each load's winner in time order, for any number of loads in one pass.
 
@@ -32,17 +38,25 @@ def fold_versions(
             back closed or corrected, under the surrogate keys that they had.
         last_key: The greatest surrogate key given so far. New versions get greater ones, unique
             but not consecutive, which needs no coordination between tasks.
+        now: If given, each version has ``dw_loaded_at``, the time of its last write. That is
+            ``now`` if a winner opens or overwrites it. Being closed does not count, and neither
+            does a winner of an entity that has nothing to overwrite.
     """
     surrogate_key = entity.surrogate_key
-    steps = winners.select(
-        *entity.columns, "dw_loaded_at", F.lit(None).cast("bigint").alias(surrogate_key)
+    steps = winners.selectExpr(
+        *entity.columns,
+        "dw_loaded_at",
+        f"bigint(NULL) AS {surrogate_key}",
+        "CAST(NULL AS timestamp_ntz) AS _written",
     )
     if current is not None:
-        started = F.col("effective_start_date").alias("dw_loaded_at")
-        steps = steps.unionByName(current.select(*entity.columns, started, surrogate_key))
+        stored = (*entity.columns, "effective_start_date", surrogate_key, "dw_loaded_at")
+        steps = steps.union(current.select(*stored))
 
     timeline = _timeline(entity)
-    opening = F.when(_opens_version(entity), F.struct(surrogate_key, "dw_loaded_at", *entity.fixed))
+    opening = F.when(
+        _opens_version(entity), F.struct(surrogate_key, "dw_loaded_at", "_written", *entity.fixed)
+    )
     # A version is represented by its last step, which holds its final values.
     last_steps = (
         steps.withColumn("_opening", opening)
@@ -67,7 +81,11 @@ def fold_versions(
             "effective_end_date": F.coalesce("_closed_at", wall_clock(END_OF_TIME)),
         }
     )
-    return versions.select(surrogate_key, *entity.columns, *entity.labels, *VALIDITY_COLUMNS)
+    columns = [surrogate_key, *entity.columns, *entity.labels, *VALIDITY_COLUMNS]
+    if now is not None:
+        earlier_write = "_written" if entity.overwritten else "_opened._written"
+        columns.append(F.coalesce(earlier_write, wall_clock(now)).alias("dw_loaded_at"))
+    return versions.select(*columns)
 
 
 def classify_changes(entity: MasterEntity, winners: DataFrame) -> DataFrame:

@@ -1,23 +1,29 @@
-"""Load a folder of bronze history into a new warehouse in several runs, as it once arrived."""
+"""Replay a folder of bronze history, as of the dates in the session's replay settings."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.plans.cleaning import clean_new_rows
 from tillhouse.plans.dimensions import DimensionCounts, refresh_dimensions
-from tillhouse.settings import Settings
-from tillhouse.sources.history import as_they_stood, read_feeds
+from tillhouse.plans.mart import LiveMart
+from tillhouse.settings import ReplaySettings
+from tillhouse.sources.arrivals import Feed, Feeds
+from tillhouse.sources.history import read_history, replayed_feeds
 from tillhouse.sources.warehouse import Warehouse
 
-Feeds = dict[Entity, DataFrame]
+
+def replayed_mart(spark: SparkSession, data_dir: str) -> LiveMart:
+    """The mart over a folder of bronze tables, as of the replay's business date."""
+    return LiveMart.open(spark, data_dir, ReplaySettings.from_session(spark).today)
 
 
 class Backfill:
-    """An empty warehouse in the shared working folder, and the feeds to fill it from.
+    """An empty warehouse in the shared working folder, and the feeds to fill it from in runs.
 
     Args:
         spark: Its ``spark.tillhouse.runCutoffs`` say where one run ends and the next begins.
@@ -26,25 +32,27 @@ class Backfill:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> None:
-        settings = Settings.from_session(spark)
+        settings = ReplaySettings.from_session(spark)
         self.today = settings.today
         self.cutoffs = settings.run_cutoffs
-        self.feeds = read_feeds(spark, data_dir, entities)
+        self.history = read_history(spark, data_dir, entities)
+        self.feeds = replayed_feeds(self.history, [*self.cutoffs, None])
         self.warehouse = Warehouse.in_scratch(spark)
 
-    def runs(self) -> Iterator[tuple[int, Feeds]]:
+    def runs(self) -> Iterator[tuple[int, dict[Entity, Feed]]]:
         """Each run's number, from 1, with the feeds as they stood then. The last has all rows."""
-        for run_no, cutoff in enumerate([*self.cutoffs, None], start=1):
-            yield run_no, as_they_stood(self.feeds, cutoff)
+        cutoffs = [*self.cutoffs, None]
+        for run_no in range(1, len(cutoffs) + 1):
+            yield run_no, replayed_feeds(self.history, cutoffs[:run_no])
 
-    def first_run(self) -> Feeds:
+    def first_run(self) -> dict[Entity, Feed]:
         """The feeds as they stood at the first run."""
         _, feeds = next(self.runs())
         return feeds
 
-    def clean_and_version(self, feeds: Feeds) -> list[DimensionCounts]:
+    def clean_and_version(self, feeds: Feeds, now: datetime | None = None) -> list[DimensionCounts]:
         """Run the cleaning stage, then the dimension stage for the master data among the feeds."""
-        with self.warehouse.transaction() as txn:
+        with self.warehouse.transaction(now) as txn:
             clean_new_rows(txn, feeds, self.today)
-        with self.warehouse.transaction() as txn:
+        with self.warehouse.transaction(now) as txn:
             return refresh_dimensions(txn, [e for e in feeds if isinstance(e, MasterEntity)])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDERS
 from tillhouse.errors import VerificationError
 from tillhouse.functions import dates
+from tillhouse.operators.cleaning import latest_winners
+from tillhouse.sources.summaries import small_table
 from tillhouse.sources.warehouse import Transaction
 
 CALENDAR_TABLE = "dim_date"
@@ -66,9 +68,26 @@ def store_calendar(txn: Transaction, orders: DataFrame, today: date) -> None:
 
 
 def refresh_calendar(txn: Transaction, today: date) -> None:
-    """Rebuild the calendar if the clean orders or the date have changed since it was built."""
-    mark = f"{CALENDAR_TABLE}/through"
-    new_orders = txn.take_new(ORDERS.change_table, CALENDAR_TABLE)
-    if new_orders is not None or txn.marks.get(mark) != str(today):
-        store_calendar(txn, txn.read(ORDERS.clean_table), today)
-        txn.marks[mark] = str(today)
+    """Rebuild the calendar if its first or its last day has changed since it was built."""
+    mark, first_day = f"{CALENDAR_TABLE}/span", _first_order_day(txn)
+    if txn.marks.get(mark) != f"{first_day} to {today}":
+        first_order = small_table(txn.spark, [{"order_date": first_day}], "order_date date")
+        store_calendar(txn, first_order, today)
+        txn.marks[mark] = f"{first_day} to {today}"
+
+
+def _first_order_day(txn: Transaction) -> date | None:
+    """Follow the earliest order. Only if that very order changes are all of them read again."""
+    mark = f"{CALENDAR_TABLE}/earliest_order"
+    known = txn.marks.get(mark)
+    changes = txn.take_new(ORDERS.change_table, CALENDAR_TABLE)
+    if changes is not None:
+        earliest = F.min(F.struct(F.col("order_date").cast("string"), "order_id"))
+        has_changed = True
+        if known:
+            is_known = F.bool_or(F.col("order_id") == known[1])
+            new, has_changed = latest_winners(ORDERS, changes).agg(earliest, is_known).first()
+        if has_changed:
+            known, new = None, txn.read(ORDERS.clean_table).agg(earliest).first()[0]
+        known = txn.marks[mark] = min(map(list, filter(None, [known, new])), default=None)
+    return date.fromisoformat(known[0]) if known else None

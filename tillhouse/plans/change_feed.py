@@ -18,28 +18,35 @@ from tillhouse.operators.changes import net_changes
 from tillhouse.operators.cleaning import judge, valid_rows
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.sources.arrivals import take_arrivals
+from tillhouse.sources.arrivals import Feed, take_arrivals
+from tillhouse.sources.summaries import small_table
 from tillhouse.sources.warehouse import Transaction
 
+_EVENT_ORDER = ("dw_loaded_at", "row_id")
+
 
 def feed_table(entity: Entity) -> str:
     """The name of the log to which the entity's net changes are appended."""
     return f"change_feed_{entity.name}"
 
 
-def publish_changes(
-    txn: Transaction, entity: Entity, raw: DataFrame, today: date, run_no: int
-) -> int:
+def publish_changes(txn: Transaction, entity: Entity, raw: Feed, today: date, run_no: int) -> int:
     """Append what the new rows of ``raw`` change, net of changes that cancel out.
 
+    A row that arrives after a later one of its key changes nothing.
+
     Returns the number of rows appended.
     """
     log, state, key = feed_table(entity), f"change_feed_state_{entity.name}", entity.key
     arrival = take_arrivals(txn, {entity: raw}, log).get(entity)
     if arrival is None and log in txn.tables:
         return 0
-    new_rows = arrival.rows if arrival else raw.limit(0)
-    after = txn.warehouse.write(state, _latest_states(entity, new_rows, today))
+    new_rows = arrival.rows if arrival else small_table(txn.spark, [], entity.raw_schema)
+    states = _latest_states(entity, new_rows, today)
+    if arrival and not arrival.in_order:
+        stored = txn.read_matching(state, states.select(key))
+        states = latest_per_key(stack([states, stored]), [key], _EVENT_ORDER)
+    after = txn.warehouse.write(state, states)
     keys = after.rows.select(key)
     before = txn.read_matching(state, keys) if state in txn.tables else after.rows.limit(0)
 
@@ -60,4 +67,4 @@ def _latest_states(entity: Entity, raw: DataFrame, today: date) -> DataFrame:
         F.lit(False).alias("is_present"),
     )
     events = stack([present, deleted.dropna(subset=entity.key)])
-    return latest_per_key(events, [entity.key], ["dw_loaded_at", "row_id"])
+    return latest_per_key(events, [entity.key], _EVENT_ORDER)

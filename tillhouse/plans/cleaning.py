@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
+from tillhouse.errors import LateDataError
+from tillhouse.functions.parsing import to_integer
 from tillhouse.operators.cleaning import (
     DEAD_LETTER_COLUMNS,
     judge,
@@ -21,11 +22,16 @@ from tillhouse.operators.cleaning import (
     winners_and_rejects,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.arrivals import take_arrivals
-from tillhouse.sources.warehouse import Transaction, Upserted
+from tillhouse.operators.key_ranges import near
+from tillhouse.plans.approvals import as_approved
+from tillhouse.sources.arrivals import Feeds, backlog, take_arrivals
+from tillhouse.sources.summaries import small_table
+from tillhouse.sources.warehouse import Snapshot, Transaction, Upserted
 
 _log = logging.getLogger(__name__)
 
+_READER = "cleaning"
+
 
 @dataclass(frozen=True)
 class CleaningCounts:
@@ -46,18 +52,22 @@ class CleaningCounts:
     dead_letter_rows: int
 
 
-def clean_new_rows(
-    txn: Transaction, feeds: Mapping[Entity, DataFrame], today: date
-) -> list[CleaningCounts]:
+def cleaning_backlog(tables: Snapshot, feeds: Feeds) -> DataFrame:
+    """Which feeds hold rows that have not been cleaned, how many and since when."""
+    return backlog(tables, feeds, _READER)
+
+
+def clean_new_rows(txn: Transaction, feeds: Feeds, today: date) -> list[CleaningCounts]:
     """Clean the rows of each bronze feed that have arrived since the last successful run."""
-    arrivals = take_arrivals(txn, feeds, "cleaning")
+    arrivals = take_arrivals(txn, feeds, _READER)
 
     def clean(entity: Entity) -> CleaningCounts:
         arrival = arrivals.get(entity)
         rejected, upserted = 0, Upserted()
-        if arrival or entity.clean_table not in txn.tables:
-            raw = arrival.rows if arrival else feeds[entity].limit(0)
-            rejected, upserted = absorb(txn, entity, raw, today)
+        if arrival:
+            rejected, upserted = absorb(txn, entity, arrival.rows, today, arrival.in_order)
+        elif entity.clean_table not in txn.tables:
+            absorb(txn, entity, small_table(txn.spark, [], entity.raw_schema), today)
         rows_read = arrival.inserts if arrival else 0
         is_master = isinstance(entity, MasterEntity)
         return CleaningCounts(
@@ -86,12 +96,24 @@ def absorb(
     Rejected master data is not quarantined, as it cannot be replayed; it stays in bronze. Pass
     ``in_order=False`` if the batch may be older than what is stored. Returns the number of
     quarantined rows and the outcome of the upsert.
+
+    Raises:
+        LateDataError: If late master data would have to change versions that are already stored.
     """
-    judged = judge(entity, raw, today)
+    judged = judge(as_approved(txn, entity), raw, today)
+    batch_keys = None
+    if not in_order and txn.row_count(entity.clean_table):
+        batch_keys = near(raw.select(to_integer(F.col(entity.key)).alias(entity.key)))
     if isinstance(entity, MasterEntity):
-        return 0, _absorb_master_data(txn, entity, judged, in_order)
-
-    outcomes = _without_outdated(txn, entity, winners_and_rejects(entity, judged), in_order)
+        winners = load_winners(entity, valid_rows(entity, judged))
+        if batch_keys is not None:
+            winners = _continuing(entity, winners, txn.read(entity.change_table).where(batch_keys))
+        return 0, _absorb_master_data(txn, entity, winners)
+
+    outcomes = winners_and_rejects(entity, judged)
+    if batch_keys is not None:
+        stored = txn.read(entity.clean_table).where(batch_keys)
+        outcomes = _without_outdated(entity, outcomes, stored)
     columns = {False: entity.clean_columns, True: DEAD_LETTER_COLUMNS}
     parts = txn.warehouse.write_forked(entity.change_table, outcomes, "is_rejected", columns)
     dead_letters = txn.append(entity.dead_letter_table, parts[True])
@@ -100,25 +122,37 @@ def absorb(
     return dead_letters.row_count, txn.upsert(entity.clean_table, winners, entity.key)
 
 
-def _absorb_master_data(
-    txn: Transaction, entity: MasterEntity, judged: DataFrame, in_order: bool
-) -> Upserted:
+def _absorb_master_data(txn: Transaction, entity: MasterEntity, winners: DataFrame) -> Upserted:
     """Log every load's winner, which the dimension needs, and upsert the latest of each key."""
-    valid = valid_rows(entity, _without_outdated(txn, entity, judged, in_order))
-    logged = txn.append(entity.change_table, load_winners(entity, valid))
+    logged = txn.append(entity.change_table, winners)
     if not logged.row_count:
         return txn.upsert(entity.clean_table, logged, entity.key)
     latest = latest_winners(entity, logged.rows)
     return txn.upsert(entity.clean_table, latest, entity.key, retire=logged.rows)
 
 
-def _without_outdated(
-    txn: Transaction, entity: Entity, rows: DataFrame, in_order: bool
-) -> DataFrame:
+def _without_outdated(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the valid rows that are no later than the stored row of their key."""
-    if in_order or not txn.row_count(entity.clean_table):
-        return rows
     recency = F.struct(*entity.recency)
-    stored = txn.read(entity.clean_table).select(entity.key, recency.alias("_stored"))
+    stored = stored.select(entity.key, recency.alias("_stored"))
     outdated = F.col("rejection_reason").isNull() & (recency <= F.col("_stored"))
-    return lookup(rows, stored, entity.key, "left_anti", when=outdated)
+    return lookup(rows, stored.hint("merge"), entity.key, "left_anti", when=outdated)
+
+
+def _continuing(entity: MasterEntity, winners: DataFrame, logged: DataFrame) -> DataFrame:
+    """The winners that come after all that is logged of their key.
+
+    One that repeats the logged winner of its load, or loses to it, is dropped. Any other earlier
+    one is an error.
+    """
+    recency = F.struct(*entity.recency)
+    logged = logged.select(entity.key, recency.alias("_logged"))
+    beaten = F.expr("dw_loaded_at = _logged.dw_loaded_at") & (recency <= F.col("_logged"))
+    winners = lookup(winners, logged, entity.key, "left_anti", when=beaten)
+    overtaken = F.expr("dw_loaded_at <= _logged.dw_loaded_at")
+    if late := lookup(winners, logged, entity.key, "left_semi", when=overtaken).first():
+        raise LateDataError(
+            f"{entity.raw_table} has a row of {late.dw_loaded_at} for {entity.key} "
+            f"{late[entity.key]}, whose stored history has gone past that. Rebuild the warehouse."
+        )
+    return winners

@@ -70,7 +70,7 @@ def _merge(txn: Transaction, entity: MasterEntity, changes: DataFrame) -> tuple[
         txn.spark,
         lambda: txn.warehouse.write(
             table,
-            fold_versions(entity, changes, current, last_key),
+            fold_versions(entity, changes, current, last_key, txn.now),
             last_key=F.max(surrogate_key),
             closed=F.count_if(~F.col("is_current")),
         ),

@@ -25,7 +25,6 @@ from tillhouse.operators.versions import fold_versions
 from tillhouse.plans import sales
 from tillhouse.plans.calendar import CALENDAR_TABLE, build_calendar
 from tillhouse.scratch import materialize
-from tillhouse.settings import Settings
 from tillhouse.sources.history import read_raw
 from tillhouse.sources.warehouse import Snapshot
 
@@ -136,8 +135,9 @@ class StoredMart(Mart):
         return rows.where(F.col(key).isNotNull()) if how == "inner" else rows
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        # Computing it again is a scan of a few fact columns.
-        return rows
+        # Spark computes equal shuffles once. As this one needs every column, pruning cannot make
+        # it differ from reader to reader.
+        return rows.repartition(*rows.columns)
 
 
 class LiveMart(Mart):
@@ -159,9 +159,9 @@ class LiveMart(Mart):
         self.versions = cache(self.versions)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> LiveMart:
-        """The mart over a folder of ``raw_*.parquet`` tables, as of the session's business date."""
-        return cls(partial(read_raw, spark, data_dir), Settings.from_session(spark).today)
+    def open(cls, spark: SparkSession, data_dir: str, today: date | None = None) -> LiveMart:
+        """The mart over a folder of ``raw_*.parquet`` tables, by default as of the present day."""
+        return cls(partial(read_raw, spark, data_dir), today or date.today())
 
     def judged(self, entity: Entity) -> DataFrame:
         """Every INSERT row, parsed and with its rejection reason if it has one."""

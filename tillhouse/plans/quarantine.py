@@ -12,6 +12,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.operators.cleaning import judge, rejected_rows, valid_rows
 from tillhouse.operators.joins import stack
+from tillhouse.plans.approvals import as_approved
 from tillhouse.plans.cleaning import absorb
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
@@ -20,7 +21,8 @@ def rebuild_dead_letters(txn: Transaction, feeds: Mapping[Entity, DataFrame], to
     """Replace the dead-letter tables with the rejected rows of whole feeds, cleaning nothing."""
 
     def rebuild(entity: Entity) -> None:
-        txn.replace(entity.dead_letter_table, rejected_rows(judge(entity, feeds[entity], today)))
+        judged = judge(as_approved(txn, entity), feeds[entity], today)
+        txn.replace(entity.dead_letter_table, rejected_rows(judged))
 
     map_concurrently(txn.spark, rebuild, feeds)
 
@@ -58,4 +60,4 @@ def replay_dead_letters(txn: Transaction, entity: Entity, today: date) -> DataFr
     )
     txn.truncate(entity.dead_letter_table)
     absorb(txn, entity, raw, today, in_order=False)
-    return valid_rows(entity, judge(entity, raw, today))
+    return valid_rows(entity, judge(as_approved(txn, entity), raw, today))

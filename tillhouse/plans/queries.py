@@ -8,18 +8,19 @@ history in one. The others follow the session's backfill runs.
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import entities
 from tillhouse.entities import Entity, MasterEntity
-from tillhouse.entities.transactions import SHIPMENT_STATUSES, shipments_accepting
 from tillhouse.functions.amounts import amount_or_zero
 from tillhouse.operators.joins import stack
 from tillhouse.operators.versions import VALIDITY_COLUMNS
-from tillhouse.plans import change_feed, quarantine, recovery_drill
-from tillhouse.plans.backfill import Backfill
+from tillhouse.plans import audit, change_feed, quarantine
+from tillhouse.plans.approvals import approve_statuses
+from tillhouse.plans.backfill import Backfill, replayed_mart
 from tillhouse.plans.calendar import CALENDAR_TABLE, store_calendar
 from tillhouse.plans.cleaning import clean_new_rows
 from tillhouse.plans.facts import (
@@ -32,13 +33,14 @@ from tillhouse.plans.facts import (
     refresh_facts,
 )
 from tillhouse.plans.inventory import INCREMENTAL_LAYERS, table_sizes
-from tillhouse.plans.mart import LiveMart
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.sources.summaries import small_table
 from tillhouse.sources.warehouse import Warehouse
 
 # Statuses that operations has approved on top of the three that cleaning accepts.
 NEWLY_APPROVED_STATUSES = ("CANCELLED", "PENDING")
+# The time of day at which the daily refresh runs.
+RUN_TIME = time(6)
 
 _FACT_MEASURES = {
     ORDER_ITEM_FACT: ("qty", "total_transaction", "refund_amount", "net_revenue", "is_returned"),
@@ -155,7 +157,7 @@ def dim_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and checked calendar, from the first clean order through today."""
-    mart, warehouse = LiveMart.open(spark, data_dir), Warehouse.in_scratch(spark)
+    mart, warehouse = replayed_mart(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as txn:
         store_calendar(txn, mart.clean(entities.ORDERS), mart.today)
     return warehouse.read(CALENDAR_TABLE)
@@ -176,15 +178,16 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill = Backfill(spark, data_dir, [entities.SHIPMENTS])
     with backfill.warehouse.transaction() as txn:
         clean_new_rows(txn, backfill.feeds, backfill.today)
-    relaxed = shipments_accepting(SHIPMENT_STATUSES + NEWLY_APPROVED_STATUSES)
+    entity = entities.SHIPMENTS
     with backfill.warehouse.transaction() as txn:
-        released = quarantine.replay_dead_letters(txn, relaxed, backfill.today)
+        approve_statuses(txn, NEWLY_APPROVED_STATUSES)
+        released = quarantine.replay_dead_letters(txn, entity, backfill.today)
 
-    identity = [relaxed.key, *relaxed.recency]
+    identity = [entity.key, *entity.recency]
     replayed = released.select(*identity, F.lit(True).alias("released")).distinct()
-    shipments = backfill.warehouse.read(relaxed.clean_table).join(replayed, identity, "left")
+    shipments = backfill.warehouse.read(entity.clean_table).join(replayed, identity, "left")
     from_replay = F.col("released").isNotNull().alias("from_replay")
-    return shipments.select(*relaxed.columns, "dw_loaded_at", from_replay)
+    return shipments.select(*entity.columns, "dw_loaded_at", from_replay)
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,23 +301,14 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, report, schema)
 
 
-def refresh_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table sizes that readers see after two refreshes that fail mid-stage and one that ends."""
+def gold_last_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the run that last wrote each version and each fact row."""
     backfill = Backfill(spark, data_dir, entities.ENTITIES)
-    refresh_warehouse(backfill.warehouse, backfill.first_run(), backfill.today)
-    report = []
-    outages = [recovery_drill.WHILE_CLEANING, recovery_drill.BETWEEN_FACTS, None]
-    for attempt_no, outage in enumerate(outages, start=1):
-        # Each attempt opens the warehouse anew, so it knows only what is stored.
-        warehouse = Warehouse(spark, backfill.warehouse.root)
-        if outage is None:
-            refresh_warehouse(warehouse, backfill.feeds, backfill.today)
-        else:
-            recovery_drill.refresh_with_outage(warehouse, backfill.feeds, backfill.today, outage)
-        sizes = table_sizes(warehouse.snapshot(), INCREMENTAL_LAYERS)
-        report += [{"attempt_no": attempt_no, **size} for size in sizes]
-    schema = "attempt_no int, layer string, source_table string, row_count bigint"
-    return small_table(spark, report, schema)
+    run_days = [*backfill.cutoffs, backfill.today]
+    for day, (_, feeds) in zip(run_days, backfill.runs(), strict=True):
+        now = datetime.combine(day, RUN_TIME)
+        refresh_warehouse(backfill.warehouse, feeds, backfill.today, now=now)
+    return audit.last_writes(backfill.warehouse.snapshot())
 
 
 def _clean_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -327,13 +321,13 @@ def _clean_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
 def _dimension(spark: SparkSession, data_dir: str, entity: MasterEntity) -> DataFrame:
     backfill = Backfill(spark, data_dir, [entity])
     backfill.clean_and_version(backfill.feeds)
-    return backfill.warehouse.read(entity.dimension_table)
+    return backfill.warehouse.read(entity.dimension_table).drop("dw_loaded_at")
 
 
 def _dead_letters(spark: SparkSession, data_dir: str, sources: tuple[Entity, ...]) -> DataFrame:
     backfill = Backfill(spark, data_dir, sources)
     with backfill.warehouse.transaction() as txn:
-        quarantine.rebuild_dead_letters(txn, backfill.feeds, backfill.today)
+        quarantine.rebuild_dead_letters(txn, backfill.history, backfill.today)
     return quarantine.list_dead_letters(backfill.warehouse.snapshot(), sources)
 
 
@@ -341,7 +335,7 @@ def _rebuilt_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     backfill = Backfill(spark, data_dir, fact.dimensions)
     backfill.clean_and_version(backfill.feeds)
     with backfill.warehouse.transaction() as txn:
-        rebuild_fact(txn, fact, LiveMart.open(spark, data_dir), Lookup.CURRENT)
+        rebuild_fact(txn, fact, replayed_mart(spark, data_dir), Lookup.CURRENT)
     return _by_version(backfill.warehouse.read(fact.table), fact).drop("last_run")
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, TRANSACTIONS
-from tillhouse.plans.backfill import Backfill
+from tillhouse.plans.backfill import Backfill, replayed_mart
 from tillhouse.plans.cleaning import clean_new_rows
-from tillhouse.plans.mart import LiveMart
 from tillhouse.quality import (
     constraints,
     governance,
@@ -16,62 +15,62 @@ from tillhouse.quality import (
     relations,
     timelines,
 )
-from tillhouse.sources.history import read_feeds
+from tillhouse.sources.history import read_history
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every raw column of the twelve tables."""
-    return profiling.column_profile(read_feeds(spark, data_dir, ENTITIES))
+    return profiling.column_profile(read_history(spark, data_dir, ENTITIES))
 
 
 def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction feeds checked against the source's declared keys and widths."""
-    return profiling.source_schema_violations(read_feeds(spark, data_dir, TRANSACTIONS))
+    return profiling.source_schema_violations(read_history(spark, data_dir, TRANSACTIONS))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean master rows that break a declared constraint."""
-    return constraints.declared_violations(LiveMart.open(spark, data_dir))
+    return constraints.declared_violations(replayed_mart(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that point to no clean row, across all eleven relations."""
-    return relations.orphans(LiveMart.open(spark, data_dir))
+    return relations.orphans(replayed_mart(spark, data_dir))
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and items that a one-to-one join with their children would multiply."""
-    return relations.fan_out(LiveMart.open(spark, data_dir))
+    return relations.fan_out(replayed_mart(spark, data_dir))
 
 
 def fact_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, dropped lines and unresolved keys of the line-level fact, per kind of lookup."""
-    return reconciliation.compare_lookups(LiveMart.open(spark, data_dir))
+    return reconciliation.compare_lookups(replayed_mart(spark, data_dir))
 
 
 def unresolved_sales_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold lines that resolve to no version, by dimension and cause."""
-    return reconciliation.unresolved_sales(LiveMart.open(spark, data_dir))
+    return reconciliation.unresolved_sales(replayed_mart(spark, data_dir))
 
 
 def dimension_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and churn of each dimension, and whether its timelines are sound."""
-    return timelines.check_dimensions(LiveMart.open(spark, data_dir))
+    return timelines.check_dimensions(replayed_mart(spark, data_dir))
 
 
 def calendar_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the calendar is whole, and which sales it misses."""
-    return reconciliation.calendar_coverage(LiveMart.open(spark, data_dir))
+    return reconciliation.calendar_coverage(replayed_mart(spark, data_dir))
 
 
 def order_payment_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between revenue and payments, explained order by order."""
-    return reconciliation.payment_tie_out(LiveMart.open(spark, data_dir))
+    return reconciliation.payment_tie_out(replayed_mart(spark, data_dir))
 
 
 def shipment_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and quarantined shipment statuses with their shares."""
-    return reconciliation.shipment_statuses(LiveMart.open(spark, data_dir))
+    return reconciliation.shipment_statuses(replayed_mart(spark, data_dir))
 
 
 def pii_tag_masking(spark: SparkSession, data_dir: str) -> DataFrame:

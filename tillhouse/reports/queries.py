@@ -7,145 +7,145 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.mart import LiveMart
+from tillhouse.plans.backfill import replayed_mart
 from tillhouse.reports import customers, employees, pricing, products, restatement, revenue, stores
 
 
 def kpi_executive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row summary of revenue, baskets, returns, delivery and payments."""
-    return revenue.executive_summary(LiveMart.open(spark, data_dir))
+    return revenue.executive_summary(replayed_mart(spark, data_dir))
 
 
 def kpi_annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and growth per year."""
-    return revenue.annual_revenue(LiveMart.open(spark, data_dir))
+    return revenue.annual_revenue(replayed_mart(spark, data_dir))
 
 
 def kpi_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and growth per month."""
-    return revenue.monthly_revenue(LiveMart.open(spark, data_dir))
+    return revenue.monthly_revenue(replayed_mart(spark, data_dir))
 
 
 def kpi_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, rolling week and growth per trading day."""
-    return revenue.daily_revenue(LiveMart.open(spark, data_dir))
+    return revenue.daily_revenue(replayed_mart(spark, data_dir))
 
 
 def fiscal_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by fiscal year, quarter and city, with subtotals."""
-    return revenue.fiscal_rollup(LiveMart.open(spark, data_dir))
+    return revenue.fiscal_rollup(replayed_mart(spark, data_dir))
 
 
 def revenue_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 customers, products and stores."""
-    return revenue.leaderboards(LiveMart.open(spark, data_dir))
+    return revenue.leaderboards(replayed_mart(spark, data_dir))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's figures at its close and today."""
-    return restatement.monthly_restatement(LiveMart.open(spark, data_dir))
+    return restatement.monthly_restatement(replayed_mart(spark, data_dir))
 
 
 def kpi_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, return risk and rank of every product."""
-    return products.product_performance(LiveMart.open(spark, data_dir))
+    return products.product_performance(replayed_mart(spark, data_dir))
 
 
 def kpi_category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, return risk and rank of every category label."""
-    return products.category_analysis(LiveMart.open(spark, data_dir))
+    return products.category_analysis(replayed_mart(spark, data_dir))
 
 
 def kpi_return_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned lines and refunds per product."""
-    return products.return_analysis(LiveMart.open(spark, data_dir))
+    return products.return_analysis(replayed_mart(spark, data_dir))
 
 
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by revenue, with running share and ABC class."""
-    return products.pareto(LiveMart.open(spark, data_dir))
+    return products.pareto(replayed_mart(spark, data_dir))
 
 
 def category_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue under the category names of the time and of today."""
-    return products.category_revenue_as_sold(LiveMart.open(spark, data_dir))
+    return products.category_revenue_as_sold(replayed_mart(spark, data_dir))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, returns and rank per supplier and country."""
-    return products.supplier_scorecard(LiveMart.open(spark, data_dir))
+    return products.supplier_scorecard(replayed_mart(spark, data_dir))
 
 
 def kpi_promotional_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promotion against the full-price baseline."""
-    return pricing.promotional_lift(LiveMart.open(spark, data_dir))
+    return pricing.promotional_lift(replayed_mart(spark, data_dir))
 
 
 def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid prices against catalog prices, by tier."""
-    return pricing.price_realization(LiveMart.open(spark, data_dir))
+    return pricing.price_realization(replayed_mart(spark, data_dir))
 
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra units per point of discount, by category."""
-    return pricing.discount_response(LiveMart.open(spark, data_dir))
+    return pricing.discount_response(replayed_mart(spark, data_dir))
 
 
 def kpi_labor_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per head and payroll of every store, as finance and marketing see it."""
     roles = ["FINANCE_ROLE", "MARKETING_ROLE"]
-    return stores.labor_efficiency(LiveMart.open(spark, data_dir), roles)
+    return stores.labor_efficiency(replayed_mart(spark, data_dir), roles)
 
 
 def kpi_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and health of every store, as HR and finance see it."""
     roles = ["HR_ROLE", "FINANCE_ROLE"]
-    return stores.store_performance(LiveMart.open(spark, data_dir), roles)
+    return stores.store_performance(replayed_mart(spark, data_dir), roles)
 
 
 def kpi_shipment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance of every store, as logistics and HR see it."""
     roles = ["LOGISTICS_ROLE", "HR_ROLE"]
-    return stores.shipment_performance(LiveMart.open(spark, data_dir), roles)
+    return stores.shipment_performance(replayed_mart(spark, data_dir), roles)
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's 15 best products per year."""
-    return stores.top_products(LiveMart.open(spark, data_dir))
+    return stores.top_products(replayed_mart(spark, data_dir))
 
 
 def store_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue, with dips and spikes flagged."""
-    return stores.revenue_anomalies(LiveMart.open(spark, data_dir))
+    return stores.revenue_anomalies(replayed_mart(spark, data_dir))
 
 
 def kpi_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, tier and rank of every customer, as marketing and HR see it."""
     roles = ["MARKETING_ROLE", "HR_ROLE"]
-    return customers.lifetime_value(LiveMart.open(spark, data_dir), roles)
+    return customers.lifetime_value(replayed_mart(spark, data_dir), roles)
 
 
 def secure_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by age segment, as compliance and marketing see them."""
     roles = ["COMPLIANCE_ROLE", "MARKETING_ROLE"]
-    return customers.age_segments(LiveMart.open(spark, data_dir), roles)
+    return customers.age_segments(replayed_mart(spark, data_dir), roles)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers and payments by sign-up month and tenure."""
-    return customers.cohort_retention(LiveMart.open(spark, data_dir))
+    return customers.cohort_retention(replayed_mart(spark, data_dir))
 
 
 def secure_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee directory, as HR and managers see it."""
-    return employees.directory(LiveMart.open(spark, data_dir), ["HR_ROLE", "MANAGER_ROLE"])
+    return employees.directory(replayed_mart(spark, data_dir), ["HR_ROLE", "MANAGER_ROLE"])
 
 
 def employee_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee change, with its kind and the columns that it touched."""
-    return employees.change_audit(LiveMart.open(spark, data_dir))
+    return employees.change_audit(replayed_mart(spark, data_dir))
 
 
 def month_end_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and payroll per store and month end."""
-    return employees.month_end_payroll(LiveMart.open(spark, data_dir))
+    return employees.month_end_payroll(replayed_mart(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Business dates that jobs take from the Spark configuration instead of the clock."""
+"""The dates as of which the ``queries`` modules replay a folder of history.
+
+Nothing else uses them: marts, refreshes and streams go by the clock unless they are given a date.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
-class Settings:
-    """The dates that make a run repeatable.
+class ReplaySettings:
+    """The dates that make a replay repeatable.
 
     Attributes:
         today: The business date. It bounds valid order and sign-up dates, ends the calendar and
@@ -24,7 +27,7 @@ class Settings:
     training_cutoff: date
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Settings:
+    def from_session(cls, spark: SparkSession) -> ReplaySettings:
         """Read the ``spark.tillhouse.*`` entries; all of them hold ISO 8601 text."""
         conf = spark.conf
         cutoffs = conf.get("spark.tillhouse.runCutoffs", "2024-01-01,2024-08-01").split(",")

@@ -1,71 +1,156 @@
-"""Read bronze feeds incrementally: each reader gets each load once."""
+"""Read bronze feeds incrementally: each reader gets each row once, however late it arrives.
+
+A reader's position is which deliveries or files it has taken, never a load time. Finding out that
+nothing is new opens no data file.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity
-from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.joins import stack
-from tillhouse.sources.history import FILE_TIME
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.sources.files import LISTING_SCHEMA, as_literal_glob, list_files
+from tillhouse.sources.summaries import small_table
+from tillhouse.sources.warehouse import Snapshot, Transaction
+
+
+class Feed(ABC):
+    """The raw rows of one entity. ``position`` names where a reader keeps its progress."""
+
+    @abstractmethod
+    def unread(self, tables: Snapshot, position: str) -> DataFrame | None:
+        """The rows after the position, or None if nothing has come since."""
+
+    @abstractmethod
+    def take(self, txn: Transaction, position: str) -> DataFrame | None:
+        """As :meth:`unread`, and move the position past those rows."""
+
+
+Feeds = Mapping[Entity, Feed]
+
+
+@dataclass(frozen=True)
+class Deliveries(Feed):
+    """A sequence of deliveries that only grows.
+
+    Attributes:
+        count: How many there are.
+        rows_after: Gives the rows of all but so many first ones.
+    """
+
+    count: int
+    rows_after: Callable[[int], DataFrame]
+
+    @classmethod
+    def of(cls, *deliveries: DataFrame) -> Deliveries:
+        """The feed of these deliveries."""
+        return cls(len(deliveries), lambda taken: stack(deliveries[taken:]))
+
+    def unread(self, tables: Snapshot, position: str) -> DataFrame | None:
+        taken = tables.marks.get(position, 0)
+        return self.rows_after(taken) if taken < self.count else None
+
+    def take(self, txn: Transaction, position: str) -> DataFrame | None:
+        if (rows := self.unread(txn, position)) is not None:
+            txn.marks[position] = self.count
+        return rows
+
+
+@dataclass(frozen=True)
+class ParquetFiles(Feed):
+    """A Parquet table to which another loader adds files. The position is a table of their names."""
+
+    entity: Entity
+    location: str
+
+    def unread(self, tables: Snapshot, position: str) -> DataFrame | None:
+        return self._scan(tables, self._new_files(tables, position))
+
+    def take(self, txn: Transaction, position: str) -> DataFrame | None:
+        if files := self._new_files(txn, position):
+            txn.append(position, small_table(txn.spark, map(Row.asDict, files), LISTING_SCHEMA))
+        return self._scan(txn, files)
+
+    def _new_files(self, tables: Snapshot, position: str) -> list[Row]:
+        files = list_files(tables.spark, self.location)
+        if position not in tables.tables:
+            return files.collect()
+        taken = tables.read(position)
+        known = taken.select("path", F.lit(True).alias("was_read"))
+        files = files.join(taken, taken.columns, "left_anti").join(known, "path", "left").collect()
+        for file in files:
+            if file.was_read:
+                raise ValueError(f"{file.path} was changed after it had been read.")
+        return files
+
+    def _scan(self, tables: Snapshot, files: list[Row]) -> DataFrame | None:
+        reader = tables.spark.read.schema(self.entity.raw_schema)
+        return reader.parquet(*(as_literal_glob(file.path) for file in files)) if files else None
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """The rows of a feed that its reader has not seen before, and how many are INSERTs."""
+    """The rows of a feed that its reader has not seen before.
+
+    Attributes:
+        rows: Those rows.
+        inserts: How many are INSERTs.
+        in_order: Whether all were loaded later than every row that the reader has seen.
+    """
 
     rows: DataFrame
     inserts: int
+    in_order: bool
 
 
-def take_arrivals(
-    txn: Transaction, feeds: Mapping[Entity, DataFrame], reader: str
-) -> dict[Entity, Arrival]:
-    """Find each feed's rows after ``reader``'s position, and move the position past them.
+def take_arrivals(txn: Transaction, feeds: Feeds, reader: str) -> dict[Entity, Arrival]:
+    """Take what each feed has for ``reader``. Feeds without new rows are left out."""
+    taken = map_concurrently(txn.spark, lambda e: feeds[e].take(txn, _position(reader, e)), feeds)
+    unread = {entity: rows for entity, rows in zip(feeds, taken, strict=True) if rows is not None}
+    if not unread:
+        return {}
+    loads = stack(_loader_columns(*item) for item in unread.items()).groupBy("source_table")
+    extents = loads.agg(
+        F.min("loaded_at"), F.max("loaded_at"), F.expr("count_if(row_action = 'INSERT')")
+    )
 
-    The position is a load time, so a load must become visible whole, and not before earlier ones.
-    One job looks at the loader columns of all feeds. If a feed carries its file times, the rows
-    that are returned come from the files with new loads alone. Idle feeds are left out.
-    """
-    loaded_at = F.col("loaded_at")
-    marks = {entity: f"{reader}/read/{entity.raw_table}" for entity in feeds}
-    unread = dict(feeds)
-    for entity, mark in marks.items():
-        if mark in txn.marks:
-            unread[entity] = feeds[entity].where(loaded_at > wall_clock(txn.marks[mark]))
-
-    extents = _extents(unread)
-    arrivals = {}
-    for entity, rows in unread.items():
-        if extent := extents.get(entity.name):
-            txn.marks[marks[entity]] = extent.newest
-            in_extent = loaded_at <= wall_clock(extent.newest)
-            if extent.first_file is not None:
-                in_extent &= F.col(FILE_TIME).between(extent.first_file, extent.last_file)
-            arrivals[entity] = Arrival(rows.where(in_extent), extent.inserts)
+    entities, arrivals = {entity.raw_table: entity for entity in unread}, {}
+    for table, oldest, newest, inserts in extents.collect():
+        entity, mark = entities[table], f"{reader}/newest_load/{table}"
+        seen = datetime.fromisoformat(txn.marks.get(mark, str(datetime.min)))
+        txn.marks[mark] = str(max(seen, newest))
+        arrivals[entity] = Arrival(unread[entity], inserts, in_order=oldest > seen)
     return arrivals
 
 
-def _extents(feeds: Mapping[Entity, DataFrame]) -> dict[str, Row]:
-    """Each non-empty feed's newest load, number of INSERTs and span of file times."""
-    loads = stack(
-        rows.selectExpr(
-            f"'{entity.name}' AS feed",
-            "loaded_at",
-            "row_action",
-            f"bigint({FILE_TIME if FILE_TIME in rows.columns else 'NULL'}) AS file_time",
-        )
-        for entity, rows in feeds.items()
-    )
-    extents = loads.groupBy("feed").agg(
-        F.expr("string(max(loaded_at)) AS newest"),
-        F.expr("count_if(row_action = 'INSERT') AS inserts"),
-        F.expr("min(file_time) AS first_file"),
-        F.expr("max(file_time) AS last_file"),
+def backlog(tables: Snapshot, feeds: Feeds, reader: str) -> DataFrame:
+    """Per ``source_table``, how many rows wait for ``reader`` and since when. Takes none of them."""
+    names = [{"source_table": entity.raw_table} for entity in feeds]
+    pending = [small_table(tables.spark, names, "source_table string, loaded_at timestamp_ntz")]
+    for entity, feed in feeds.items():
+        if (rows := feed.unread(tables, _position(reader, entity))) is not None:
+            pending.append(_loader_columns(entity, rows))
+    has_data = F.count("loaded_at") > 0
+    per_feed = stack(pending).groupBy("source_table")
+    return per_feed.agg(
+        has_data.alias("has_data"),
+        F.count("loaded_at").alias("pending_rows"),
+        F.min("loaded_at").alias("oldest_pending"),
+        F.max(has_data).over(Window.partitionBy()).alias("refresh_due"),
     )
-    return {row.feed: row for row in extents.collect()}
+
+
+def _position(reader: str, entity: Entity) -> str:
+    return f"{reader}_position_in_{entity.raw_table}"
+
+
+def _loader_columns(entity: Entity, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"'{entity.raw_table}' AS source_table", "loaded_at", "row_action")

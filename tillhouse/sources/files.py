@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+LISTING_SCHEMA = "path string, length bigint, modified bigint"
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files that Spark would read at a location, as ``LISTING_SCHEMA``. None is opened."""
+    files = spark.read.format("binaryFile").load(as_literal_glob(location))
+    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+
+def as_literal_glob(path: str) -> str:
+    """Spark's readers take patterns; this one matches just the given path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -17,6 +31,10 @@ class Folder:
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder has this entry; without a name, whether it exists itself."""
+        return self._file_system.exists(self._path(name))
+
     def last_match(self, pattern: str) -> str | None:
         """The relative path that sorts last among those matching a glob, if there is any."""
         matches = self._file_system.globStatus(self._path(pattern))

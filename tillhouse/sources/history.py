@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import wall_clock
-
-FILE_TIME = "file_written_at"
+from tillhouse.sources.arrivals import Deliveries, Feed, ParquetFiles
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """All rows of ``<data_dir>/raw_<entity>.parquet``, under the declared schema."""
-    location = f"{data_dir.rstrip('/')}/{entity.raw_table}.parquet"
-    return spark.read.schema(entity.raw_schema).parquet(location)
+    return spark.read.schema(entity.raw_schema).parquet(_location(data_dir, entity))
 
 
-def read_feeds(
+def read_history(
     spark: SparkSession, data_dir: str, entities: Iterable[Entity]
 ) -> dict[Entity, DataFrame]:
-    """The raw rows of several entities, in the form that the cleaning stage takes."""
-    return {entity: with_file_time(read_raw(spark, data_dir, entity)) for entity in entities}
+    """The raw rows of several entities."""
+    return {entity: read_raw(spark, data_dir, entity) for entity in entities}
+
+
+def folder_feeds(data_dir: str, entities: Iterable[Entity]) -> dict[Entity, Feed]:
+    """The tables as feeds for the cleaning stage, which then follows the files that are added."""
+    return {entity: ParquetFiles(entity, _location(data_dir, entity)) for entity in entities}
 
 
-def with_file_time(scan: DataFrame) -> DataFrame:
-    """Add when each row's file was written, which lets a stage skip the files that it has read.
+def replayed_feeds(
+    history: Mapping[Entity, DataFrame], cutoffs: Sequence[datetime | None]
+) -> dict[Entity, Feed]:
+    """History as it once arrived: a delivery up to each of the ascending cutoffs. None is now."""
 
-    A filter on ``loaded_at`` cannot do that: Spark does not check timestamps without zone against
-    Parquet statistics.
-    """
-    return scan.selectExpr("*", f"unix_micros(_metadata.file_modification_time) AS {FILE_TIME}")
+    def replay(raw: DataFrame) -> Feed:
+        starts = [None, *cutoffs]
+        return Deliveries(len(cutoffs), lambda n: loaded_between(raw, starts[n], cutoffs[-1]))
+
+    return {entity: replay(raw) for entity, raw in history.items()}
 
 
 def loaded_between(raw: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -43,8 +49,5 @@ def loaded_between(raw: DataFrame, start: datetime | None, end: datetime | None)
     return raw if end is None else raw.where(F.col("loaded_at") < wall_clock(end))
 
 
-def as_they_stood(
-    feeds: dict[Entity, DataFrame], moment: datetime | None
-) -> dict[Entity, DataFrame]:
-    """The feeds as they were just before ``moment``; None is now."""
-    return {entity: loaded_between(raw, None, moment) for entity, raw in feeds.items()}
+def _location(data_dir: str, entity: Entity) -> str:
+    return f"{data_dir.rstrip('/')}/{entity.raw_table}.parquet"

@@ -4,6 +4,9 @@ Spark writes every batch of rows into a new folder. A stage ends by publishing o
 manifest, which lists the folders of each table and how far each input has been read. Readers go
 by the newest manifest, so they never see the writes of a stage that failed, and such a stage
 reads the same input again when it is restarted. Nothing is ever overwritten or deleted.
+
+An upsert appends its rows and a list of those that they replace, which reading takes out with an
+anti join. ``compact`` folds all of that into one table that is partitioned by ranges of its key.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from functools import cached_property
-from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,17 +26,28 @@ from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_ranges import near
 from tillhouse.scratch import new_folder
 from tillhouse.sources.files import Folder
 
 
 @dataclass(frozen=True)
 class Table:
-    """A manifest entry: the schema with its column tags, the data paths and the row count."""
+    """A manifest entry.
+
+    Attributes:
+        schema: The columns, with their tags.
+        paths: The folders of rows, oldest first.
+        row_count: The number of rows that stand.
+        retired: The folders that list the rows which no longer do.
+        key: The column by which they are listed.
+    """
 
     schema: dict[str, Any]
-    paths: list[str]
-    row_count: int
+    paths: list[str] = field(default_factory=list)
+    row_count: int = 0
+    retired: list[str] = field(default_factory=list)
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,8 +85,7 @@ class Warehouse:
     Args:
         spark: The session that reads and writes.
         root: A folder that every executor can reach.
-        rows_per_file: The most rows that a file holds, and so the most that one changed key
-            causes to be rewritten. A table no larger than this is rewritten without a search.
+        rows_per_file: The most rows that a file holds.
     """
 
     def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> None:
@@ -80,6 +93,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.rows_per_file = rows_per_file
         self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._known_version = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -88,10 +102,10 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a published version, by default the newest."""
-        name = self._manifests.last_match("*.json") if version is None else _file_name(version)
-        if name is None:
+        version = self._newest_version() if version is None else version
+        if not version:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self._manifests.read_text(name))
+        manifest = json.loads(self._manifests.read_text(_file_name(version)))
         tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
         return Snapshot(self, manifest["version"], tables, manifest["marks"])
 
@@ -100,10 +114,13 @@ class Warehouse:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self, start_empty: bool = False) -> Iterator[Transaction]:
+    def transaction(
+        self, now: datetime | None = None, start_empty: bool = False
+    ) -> Iterator[Transaction]:
         """Publish the changes made in the block when it ends, and none of them if it raises.
 
-        With ``start_empty`` the block sees no tables, and what it builds replaces everything.
+        ``now`` is the time that it stamps on rows, by default the present time in UTC. With
+        ``start_empty`` the block sees no tables, and what it builds replaces everything.
 
         Raises:
             FileExistsError: If another writer has published since the block began.
@@ -111,7 +128,8 @@ class Warehouse:
         base = self.snapshot()
         tables, marks = ({}, {}) if start_empty else (dict(base.tables), dict(base.marks))
         version = base.version + 1
-        yield Transaction(self, version, tables, marks)
+        now = now or datetime.now(UTC).replace(tzinfo=None)
+        yield Transaction(self, version, tables, marks, now)
         if (tables, marks) != (base.tables, base.marks):
             entries = {name: asdict(table) for name, table in tables.items()}
             manifest = {"version": version, "tables": entries, "marks": marks}
@@ -134,7 +152,11 @@ class Warehouse:
     def write_forked(
         self, table: str, rows: DataFrame, flag: str, columns: Mapping[bool, Sequence[str]]
     ) -> dict[bool, Part]:
-        """Write rows in one pass as two parts, split by ``flag``, each with its ``columns``."""
+        """Write rows in one pass as two parts, split by ``flag``, each with its ``columns``.
+
+        Their files are in the order of the first column, which should be the key.
+        """
+        rows = rows.sortWithinPartitions(flag, rows.columns[0])
         both = self.write(table, rows, flag, flagged=F.count_if(flag))
         counts = {True: both.metrics["flagged"], False: both.row_count - both.metrics["flagged"]}
         return {
@@ -148,10 +170,20 @@ class Warehouse:
             for value, row_count in counts.items()
         }
 
-    def scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def scan(self, schema: StructType | str, paths: list[str]) -> DataFrame:
         """Read data paths that are relative to the root."""
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
+    def _newest_version(self) -> int:
+        """List the manifests once; from then on, look only for those that follow."""
+        version = self._known_version
+        if not version and (name := self._manifests.last_match("*.json")):
+            version = int(name.removesuffix(".json"))
+        while self._manifests.exists(_file_name(version + 1)):
+            version += 1
+        self._known_version = version
+        return version
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -172,53 +204,76 @@ class Snapshot:
         return self.warehouse.spark
 
     def read(self, table: str) -> DataFrame:
-        """A plain Parquet scan of a table."""
+        """The rows of a table that stand."""
         if table not in self.tables:
             raise LookupError(f"The warehouse at {self.warehouse.root} has no table {table}.")
-        return self._scan(table, self.tables[table].paths)
+        if self.tables[table].retired:
+            return self._with_files(table).drop("_file")
+        return self.read_after(table, 0)
 
-    def read_range(self, table: str, ids: DataFrame) -> DataFrame:
-        """At least those rows of a table whose value is in ``ids``, a frame of one of its columns.
+    def read_matching(self, table: str, ids: DataFrame) -> DataFrame:
+        """The rows of a table whose value is in ``ids``, a frame of one of its integer columns."""
+        return _matching(self.read(table), ids)
 
-        Ids are mostly given out in time order and corrections concern recent ones, so on a large
-        table their range lets Parquet statistics skip most of history.
-        """
-        rows, (column,) = self.read(table), ids.columns
-        if self.row_count(table) <= self.warehouse.rows_per_file:
-            return rows
-        return rows.where(F.col(column).between(*ids.agg(F.min(column), F.max(column)).first()))
+    def read_after(self, log_table: str, appends: int) -> DataFrame:
+        """A scan of all that was written to a table after so many appends."""
+        entry = self.tables[log_table]
+        return self.warehouse.scan(StructType.fromJson(entry.schema), entry.paths[appends:])
 
-    def read_matching(self, table: str, ids: DataFrame) -> DataFrame:
-        """Exactly those rows of a table whose value is in ``ids``."""
-        return lookup(self.read_range(table, ids), ids, ids.columns[0], "left_semi")
+    def appends(self, log_table: str) -> int:
+        """How often rows have been appended to a table; 0 if it does not exist."""
+        return len(self.tables[log_table].paths) if log_table in self.tables else 0
 
     def row_count(self, table: str) -> int:
         """The size of a table, as counted when it was written; 0 if it does not exist."""
         return self.tables[table].row_count if table in self.tables else 0
 
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
-        return self.warehouse.scan(StructType.fromJson(self.tables[table].schema), paths)
+    def _with_files(self, table: str) -> DataFrame:
+        """The rows that stand, each with its ``_file``, which tells the rows of one key apart."""
+        entry = self.tables[table]
+        rows = self.read_after(table, 0).withColumn("_file", F.col("_metadata.file_name"))
+        if not entry.retired:
+            return rows
+        retired = self.warehouse.scan("_key bigint, _from string", entry.retired)
+        return rows.join(retired, F.expr(f"`{entry.key}` = _key AND _file = _from"), "left_anti")
 
 
+@dataclass(frozen=True)
 class Transaction(Snapshot):
-    """The next state in the making. It reads its own writes; threads may write different tables."""
+    """The next state in the making. It reads its own writes; threads may write different tables.
+
+    Attributes:
+        now: The time of the run, which stages store as the last write of a row.
+    """
+
+    now: datetime
+
+    def create(self, table: str, schema: StructType) -> None:
+        """Make an empty table, unless it exists."""
+        self.tables.setdefault(table, Table(schema.jsonValue()))
 
     def append(self, table: str, rows: DataFrame | Part) -> Part:
         """Add rows to a table, creating it if need be."""
         part = self._written(table, rows)
-        paths = self.tables[table].paths if table in self.tables else []
-        self._set(table, paths, self.row_count(table), part)
+        self.create(table, part.schema)
+        entry = self.tables[table]
+        self.tables[table] = replace(
+            entry,
+            schema=part.schema.jsonValue(),
+            paths=[*entry.paths, part.path] if part.row_count else entry.paths,
+            row_count=entry.row_count + part.row_count,
+        )
         return part
 
     def replace(self, table: str, rows: DataFrame | Part) -> Part:
         """Make these rows the whole content of a table."""
         part = self._written(table, rows)
-        self._set(table, [], 0, part)
-        return part
+        self.tables[table] = Table(part.schema.jsonValue())
+        return self.append(table, part)
 
     def truncate(self, table: str) -> None:
         """Leave a table with its schema and no rows."""
-        self.tables[table] = Table(self.tables[table].schema, [], 0)
+        self.tables[table] = Table(self.tables[table].schema)
 
     def upsert(
         self, table: str, rows: DataFrame | Part, key: str, retire: DataFrame | None = None
@@ -228,10 +283,12 @@ class Transaction(Snapshot):
         Args:
             table: The table, which is created if need be.
             rows: At most one row per key.
-            key: The column that identifies a row.
+            key: The integer column that identifies a row.
             retire: The keys whose stored rows go: at least those of ``rows``. Passing them lets
                 the old rows be removed while the new ones are written.
         """
+        if isinstance(rows, DataFrame):
+            rows = rows.sortWithinPartitions(key)
         if retire is None:
             part = self._written(table, rows)
             can_match = part.row_count and self.row_count(table)
@@ -246,22 +303,24 @@ class Transaction(Snapshot):
         return Upserted(part.row_count, replaced)
 
     def delete(self, table: str, keys: DataFrame) -> int:
-        """Take the rows named by one column of keys out of a table, and return their number.
-
-        Only the files that hold such a key are rewritten.
-        """
-        stored_rows = self.row_count(table)
-        if not stored_rows:
+        """Retire the rows named by one column of keys, and return their number."""
+        if not self.row_count(table):
             return 0
-        touched, kept, kept_rows = self.tables[table].paths, [], 0
-        if stored_rows > self.warehouse.rows_per_file:
-            touched, kept = self._split_files(table, keys)
-            kept_rows = stored_rows - self._scan(table, touched).count()
-        if touched:
-            is_match = F.col(keys.columns[0]) == F.col("_key")
-            survivors = self._scan(table, touched).join(keys.toDF("_key"), is_match, "left_anti")
-            self._set(table, kept, kept_rows, self.warehouse.write(table, survivors))
-        return stored_rows - self.row_count(table)
+        entry, (key,) = self.tables[table], keys.columns
+        if entry.key not in (None, key):
+            raise ValueError(f"Rows of {table} are identified by {entry.key}, not by {key}.")
+        found = _matching(self._with_files(table), keys).sortWithinPartitions(key)
+        gone = self.warehouse.write(
+            f"retired_{table}", found.selectExpr(f"bigint(`{key}`) AS _key", "_file AS _from")
+        )
+        if gone.row_count:
+            row_count, retired = entry.row_count - gone.row_count, [*entry.retired, gone.path]
+            self.tables[table] = replace(entry, row_count=row_count, retired=retired, key=key)
+        return gone.row_count
+
+    def compact(self, table: str, key: str) -> None:
+        """Rewrite a table, which must be no log, in ranges of ``key`` and without retired rows."""
+        self.replace(table, self.read(table).sort(key))
 
     def take_new(self, log_table: str, reader: str) -> DataFrame | None:
         """The rows appended to a log since ``reader`` last took from it.
@@ -269,32 +328,18 @@ class Transaction(Snapshot):
         Returns None if there are none, except to a new reader, who has yet to create its output.
         """
         mark = f"{reader}/read/{log_table}"
-        paths = self.tables[log_table].paths
         taken = self.marks.get(mark)
-        if taken == len(paths):
+        if taken == self.appends(log_table):
             return None
-        self.marks[mark] = len(paths)
-        return self._scan(log_table, paths[taken:])
+        self.marks[mark] = self.appends(log_table)
+        return self.read_after(log_table, taken or 0)
 
     def _written(self, table: str, rows: DataFrame | Part) -> Part:
         return rows if isinstance(rows, Part) else self.warehouse.write(table, rows)
 
-    def _set(self, table: str, kept_paths: list[str], kept_rows: int, part: Part) -> None:
-        paths = [*kept_paths, part.path] if part.row_count else kept_paths
-        self.tables[table] = Table(part.schema.jsonValue(), paths, kept_rows + part.row_count)
-
-    def _split_files(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold any of the keys, and paths for all the rest. Reads only the key."""
-        located = self.read_range(table, keys).select(*keys.columns, "_metadata.file_name")
-        hits = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        # One row per file at most, and Spark names each file after the job that wrote it.
-        hit_names = {row.file_name for row in hits.collect()}
-        files = {uri[uri.rindex("tables/") :] for uri in self.read(table).inputFiles()}
-        touched = {file for file in files if basename(file) in hit_names}
-        # Only a folder that loses a file has to be listed file by file from now on.
-        broken_up = {dirname(file) for file in touched}
-        listed = {file for file in files if dirname(file) in broken_up}
-        return sorted(touched), sorted({*self.tables[table].paths, *listed} - broken_up - touched)
+
+def _matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return lookup(rows.where(near(ids)), ids, ids.columns[0], "left_semi")
 
 
 def _file_name(version: int) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.functions.amounts import percent
-from tillhouse.operators.cleaning import judge
 from tillhouse.operators.joins import stack
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runtime import Streams
@@ -19,7 +18,7 @@ OUTCOMES_TABLE = "weekly_feed_outcomes"
 def start_rejection_monitor(streams: Streams) -> StreamingQuery:
     """Keep the count and share of each outcome per transaction feed and week, from Monday."""
     outcomes = stack(
-        judge(entity, streams.read(entity), streams.today).select(
+        streams.read_judged(entity).select(
             F.lit(entity.raw_table).alias("source_table"),
             F.trunc(F.to_date("dw_loaded_at"), "week").alias("week_start"),
             F.coalesce("rejection_reason", F.lit("VALID")).alias("outcome"),

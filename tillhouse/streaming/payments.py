@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.entities import ORDERS, PAYMENTS
 from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.joins import stack
+from tillhouse.operators.key_ranges import near
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runtime import Streams
 
@@ -23,6 +24,8 @@ REPORT_TABLE = "unpaid_orders"
 FEEDS = (ORDERS, PAYMENTS)
 
 _SIGHTINGS_TABLE = "order_sightings"
+# The orders that have not been paid in time so far, and have not been judged yet.
+_OPEN_TABLE = "open_orders"
 _FIRST_ROW_COLUMNS = {ORDERS: "first_seen_at", PAYMENTS: "first_paid_at"}
 _JUDGED_MARK = f"{REPORT_TABLE}/judged_before"
 _BEFORE_ANY_LOAD = "1900-01-01 00:00:00"
@@ -44,7 +47,8 @@ def close_day(txn: Transaction, today: date) -> None:
 
     Without this, a payment feed that falls silent would hold back the report forever.
     """
-    _report(txn, seen_before=_midnight(today) - PAYMENT_TERM)
+    if txn.row_count(_OPEN_TABLE):
+        _report(txn, txn.read(_OPEN_TABLE), seen_before=_midnight(today) - PAYMENT_TERM)
 
 
 def _watch(txn: Transaction, events: DataFrame, today: date) -> None:
@@ -52,7 +56,8 @@ def _watch(txn: Transaction, events: DataFrame, today: date) -> None:
     columns = _FIRST_ROW_COLUMNS.values()
     sightings = events.groupBy("order_id").agg(*(F.min(name).alias(name) for name in columns))
     if _SIGHTINGS_TABLE in txn.tables:
-        stored = txn.read(_SIGHTINGS_TABLE).select("order_id", F.struct(*columns).alias("stored"))
+        stored = txn.read(_SIGHTINGS_TABLE).where(near(events.select("order_id")))
+        stored = stored.select("order_id", F.struct(*columns).alias("stored")).hint("merge")
         sightings = sightings.join(stored, "order_id", "left").select(
             "order_id", *(F.least(name, f"stored.{name}").alias(name) for name in columns)
         )
@@ -62,7 +67,7 @@ def _watch(txn: Transaction, events: DataFrame, today: date) -> None:
 
     orders_reached, payments_reached = (_advance(txn, name, part.metrics[name]) for name in columns)
     deadline = min(payments_reached, _midnight(today))
-    _report(txn, seen_before=min(orders_reached, deadline - PAYMENT_TERM))
+    _report(txn, _open_orders(txn, part.rows), min(orders_reached, deadline - PAYMENT_TERM))
 
 
 def _advance(txn: Transaction, column: str, newest: str | None) -> datetime:
@@ -72,20 +77,28 @@ def _advance(txn: Transaction, column: str, newest: str | None) -> datetime:
     return datetime.fromisoformat(txn.marks[mark])
 
 
-def _report(txn: Transaction, seen_before: datetime) -> None:
-    """Judge the orders first seen since the last call. The spans never overlap."""
-    judged_before = datetime.fromisoformat(txn.marks.get(_JUDGED_MARK, _BEFORE_ANY_LOAD))
-    if seen_before <= judged_before and REPORT_TABLE in txn.tables:
-        return
+def _open_orders(txn: Transaction, sightings: DataFrame) -> DataFrame:
+    """The stored open orders, brought up to date with the sightings that have just changed."""
     seen = F.col("first_seen_at")
-    overdue = (
-        txn.read(_SIGHTINGS_TABLE)
-        .where((seen >= wall_clock(judged_before)) & (seen < wall_clock(seen_before)))
+    unpaid = (
+        sightings.where(seen >= wall_clock(txn.marks.get(_JUDGED_MARK, _BEFORE_ANY_LOAD)))
         .withColumn("due_at", seen + F.lit(PAYMENT_TERM))
         .where("first_paid_at IS NULL OR first_paid_at > due_at")
+        .select("order_id", "first_seen_at", "due_at")
     )
-    txn.append(REPORT_TABLE, overdue.select("order_id", "first_seen_at", "due_at"))
-    txn.marks[_JUDGED_MARK] = str(max(judged_before, seen_before))
+    if not txn.row_count(_OPEN_TABLE):
+        return unpaid
+    return unpaid.union(txn.read(_OPEN_TABLE).join(sightings.hint("merge"), "order_id", "left_anti"))
+
+
+def _report(txn: Transaction, open_orders: DataFrame, seen_before: datetime) -> None:
+    """Move the open orders that were first seen before a time to the report."""
+    judged = open_orders.withColumn("is_overdue", F.col("first_seen_at") < wall_clock(seen_before))
+    columns = dict.fromkeys([True, False], open_orders.columns)
+    parts = txn.warehouse.write_forked(_OPEN_TABLE, judged, "is_overdue", columns)
+    txn.append(REPORT_TABLE, parts[True])
+    txn.replace(_OPEN_TABLE, parts[False])
+    txn.marks[_JUDGED_MARK] = max(txn.marks.get(_JUDGED_MARK, _BEFORE_ANY_LOAD), str(seen_before))
 
 
 def _midnight(day: date) -> datetime:

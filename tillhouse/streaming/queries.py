@@ -24,15 +24,16 @@ from tillhouse.streaming.runtime import Streams, deliver
 
 def stream_silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order lines, upserted delivery by delivery."""
-    start = partial(tables.start_cleaning, entity=ORDER_ITEMS)
-    streams = _replay(spark, data_dir, [ORDER_ITEMS], start)
+    feeds = [ORDER_ITEMS]
+    streams = _replay(spark, data_dir, feeds, lambda s: tables.start_cleaning(s, *feeds))
     return streams.warehouse.read(ORDER_ITEMS.clean_table).drop("row_id")
 
 
 def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, merged delivery by delivery."""
     start = partial(tables.start_versioning, entity=CUSTOMERS)
-    return _replay(spark, data_dir, [CUSTOMERS], start).warehouse.read(CUSTOMERS.dimension_table)
+    streams = _replay(spark, data_dir, [CUSTOMERS], start)
+    return streams.warehouse.read(CUSTOMERS.dimension_table).drop("dw_loaded_at")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def _replay(
             spark,
             *(
                 partial(deliver, loaded_between(raw, since, until), streams.inbox, entity)
-                for entity, raw in backfill.feeds.items()
+                for entity, raw in backfill.history.items()
             ),
         )
         start(streams).awaitTermination()

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.concurrency import map_concurrently
+from tillhouse.concurrency import map_concurrently, run_concurrently
 from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS, Entity
 from tillhouse.functions.amounts import amount_or_zero, or_zero
 from tillhouse.operators.joins import stack
+from tillhouse.operators.key_ranges import near
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.sales import sold_lines
 from tillhouse.scratch import materialize
@@ -24,27 +26,22 @@ FEEDS = (ORDERS, ORDER_ITEMS, RETURNS)
 
 def start_revenue_tiles(streams: Streams) -> StreamingQuery:
     """Keep one row of order and revenue totals per day that has a clean order."""
-
-    def apply(txn: Transaction, batch: DataFrame) -> None:
-        delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in FEEDS}
-        update_tiles(txn, delivery, streams.today)
-
-    rows = stack(streams.read(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    return streams.start(TILES_TABLE, rows, apply)
+    return streams.start_feeds(TILES_TABLE, FEEDS, partial(update_tiles, today=streams.today))
 
 
 def update_tiles(txn: Transaction, delivery: dict[Entity, DataFrame], today: date | None) -> None:
     """Take back what the orders that a delivery affects had contributed, and add them anew."""
     before = txn.warehouse.snapshot()
-    map_concurrently(txn.spark, lambda feed: absorb(txn, feed, delivery[feed], today), FEEDS)
+    map_concurrently(txn.spark, lambda e: absorb(txn, e, delivery[e], today, in_order=False), FEEDS)
     affected = _affected_orders(txn)
     if TILES_TABLE in txn.tables:
         affected = materialize(affected)
-        entries = [
-            txn.read(TILES_TABLE),
-            _contributions(txn, affected, sign=1),
-            _contributions(before, affected, sign=-1),
-        ]
+        added, taken_back = run_concurrently(
+            txn.spark,
+            lambda: _contributions(txn, affected, sign=1),
+            lambda: _contributions(before, affected, sign=-1),
+        )
+        entries = [txn.read(TILES_TABLE), added, taken_back]
     else:
         entries = [_contributions(txn, None, sign=1)]
     tiles = stack(entries).groupBy("reporting_date").agg(
@@ -80,7 +77,7 @@ def _contributions(tables: Snapshot, order_ids: DataFrame | None, sign: int) ->
     if order_ids is not None:
         orders = tables.read_matching(ORDERS.clean_table, order_ids)
         items = tables.read_matching(ORDER_ITEMS.clean_table, order_ids)
-        returns = tables.read_range(RETURNS.clean_table, items.select("order_item_id"))
+        returns = returns.where(near(items.select("order_item_id")))
     day = F.col("order_date").alias("reporting_date")
     lines = sold_lines(items, orders, returns).select(
         day,

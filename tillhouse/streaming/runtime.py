@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import Entity
 from tillhouse.operators.cleaning import judge, valid_rows
+from tillhouse.operators.joins import stack
+from tillhouse.plans.approvals import as_approved
 from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
@@ -47,9 +51,13 @@ class Streams:
         reader = self.warehouse.spark.readStream.schema(entity.raw_schema)
         return reader.parquet(f"{self.inbox}/{entity.raw_table}/delivery-*")
 
+    def read_judged(self, entity: Entity) -> DataFrame:
+        """The stream of an entity's INSERT rows, judged by the rules that hold as it starts."""
+        return judge(as_approved(self.warehouse.snapshot(), entity), self.read(entity), self.today)
+
     def read_valid(self, entity: Entity) -> DataFrame:
         """The stream of an entity's valid rows, typed."""
-        return valid_rows(entity, judge(entity, self.read(entity), self.today))
+        return valid_rows(entity, self.read_judged(entity))
 
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Transaction, DataFrame], None]
@@ -57,13 +65,18 @@ class Streams:
         """Start or resume a job that passes each batch of a stream to ``apply``.
 
         Spark may repeat the last batch after a stop. The batch number is published together with
-        the tables that the batch changed, so a repeat is recognized and skipped.
+        the tables that the batch changed, so a repeat is recognized and skipped. The checkpoint's
+        id is published too: a new checkpoint numbers other rows alike, and so stops the job.
         """
-        mark = f"{name}/last_batch"
+        mark, id_mark = f"{name}/last_batch", f"{name}/checkpoint_id"
+        checkpoint = Folder(self.warehouse.spark, f"{self.warehouse.root}/streams/{name}")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
+            checkpoint_id = json.loads(checkpoint.read_text("metadata"))["id"]
             with self.warehouse.transaction() as txn:
                 published = txn.marks.get(mark, -1)
+                if txn.marks.setdefault(id_mark, checkpoint_id) != checkpoint_id:
+                    raise RuntimeError(f"The tables of {name} were made with another checkpoint.")
                 if batch_id < published:
                     raise RuntimeError(f"The checkpoint of {name} is older than its tables.")
                 if batch_id > published:
@@ -71,4 +84,18 @@ class Streams:
                     txn.marks[mark] = batch_id
 
         writer = stream.writeStream.foreachBatch(publish).trigger(**self.trigger)
-        return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{name}")
+        return writer.start(checkpointLocation=checkpoint.location)
+
+    def start_feeds(
+        self,
+        name: str,
+        entities: Sequence[Entity],
+        apply: Callable[[Transaction, dict[Entity, DataFrame]], None],
+    ) -> StreamingQuery:
+        """As :meth:`start`, for one job over several feeds, each with its raw rows of the batch."""
+
+        def split(txn: Transaction, batch: DataFrame) -> None:
+            apply(txn, {entity: batch.where(F.col("feed") == entity.name) for entity in entities})
+
+        rows = stack(self.read(e).withColumn("feed", F.lit(e.name)) for e in entities)
+        return self.start(name, rows, split)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.entities import SHIPMENTS
 from tillhouse.entities.transactions import RESOLVED_STATUSES
 from tillhouse.operators.cleaning import load_winners
+from tillhouse.operators.key_ranges import near
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runtime import Streams
 
@@ -24,7 +25,8 @@ def track(txn: Transaction, valid: DataFrame) -> None:
     """Extend the stored journeys of the shipments that report in these valid rows."""
     journeys = _summarize(load_winners(SHIPMENTS, valid))
     if JOURNEYS_TABLE in txn.tables:
-        journeys = _continue(txn.read(JOURNEYS_TABLE), journeys)
+        stored = txn.read(JOURNEYS_TABLE).where(near(valid.select("shipment_id")))
+        journeys = _continue(stored, journeys)
     # A shipment that was first heard of on arrival has no measurable journey.
     days = F.when(F.col("first_status") == "SHIPPED", F.datediff("resolved_at", "first_seen_at"))
     txn.upsert(JOURNEYS_TABLE, journeys.withColumn("days_in_transit", days), "shipment_id")
@@ -49,7 +51,7 @@ def _continue(stored: DataFrame, journeys: DataFrame) -> DataFrame:
     earlier = stored.select("shipment_id", F.struct("*").alias("earlier"))
     changed_between = (F.col("earlier.status") != F.col("first_status")).cast("bigint")
     earlier_changes = F.coalesce(F.col("earlier.status_changes") + changed_between, F.lit(0))
-    return journeys.join(earlier, "shipment_id", "left").select(
+    return journeys.join(earlier.hint("merge"), "shipment_id", "left").select(
         "shipment_id",
         "order_id",
         "status",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.entities import Entity, MasterEntity
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.dimensions import refresh_dimensions
@@ -12,20 +13,27 @@ from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runtime import Streams
 
 
-def start_cleaning(streams: Streams, entity: Entity) -> StreamingQuery:
-    """Fork each delivery into upserts and dead letters. Deliveries may come in any order."""
+def start_cleaning(streams: Streams, *entities: Entity) -> StreamingQuery:
+    """Fork each delivery into upserts and dead letters. Transactions may come in any order.
 
-    def apply(txn: Transaction, raw: DataFrame) -> None:
-        absorb(txn, entity, raw, streams.today, in_order=False)
+    A warehouse takes one writer at a time, so all feeds that it gets belong in this one job. Resume
+    it with the same entities.
+    """
+
+    def apply(txn: Transaction, delivery: dict[Entity, DataFrame]) -> None:
+        def clean(entity: Entity) -> None:
+            absorb(txn, entity, delivery[entity], streams.today, in_order=False)
 
-    return streams.start(entity.clean_table, streams.read(entity), apply)
+        map_concurrently(txn.spark, clean, entities)
+
+    return streams.start_feeds("cleaning", sorted(entities, key=repr), apply)
 
 
 def start_versioning(streams: Streams, entity: MasterEntity) -> StreamingQuery:
-    """Merge each delivery into the dimension. Deliveries must be whole loads, in time order."""
+    """Merge each delivery into the dimension. A row that comes too late stops the job."""
 
     def apply(txn: Transaction, raw: DataFrame) -> None:
-        absorb(txn, entity, raw, streams.today)
+        absorb(txn, entity, raw, streams.today, in_order=False)
         refresh_dimensions(txn, [entity])
 
     return streams.start(entity.dimension_table, streams.read(entity), apply)
