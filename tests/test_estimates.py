@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import records, run_sql, tuples
+from tests.support import TODAY, records, run_sql, tuples
 from tillhouse import sqlspec
 from tillhouse.analytics import queries
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS

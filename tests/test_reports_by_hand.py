@@ -48,7 +48,9 @@ EXPECTED = {
         "Kitchen|5|1470.00|86.22|294.00|0|0.00|Healthy|1",
     ],
     "v_return_analysis": ["1|2|1|280.00|45.00|16.07|50.00|Critical Return Risk"],
-    "v_promotional_lift": ["1|10|Low (1-10%)|5|2|450.00|405.00|90.00|216.67|-126.67|50.00|100.00|1"],
+    "v_promotional_lift": [
+        "1|10|Low (1-10%)|5|2|450.00|405.00|90.00|216.67|-126.67|50.00|100.00|1"
+    ],
     "v_customer_lifetime_value": [
         "1|Zevix Dre|5550100002|Thilekot|56|2|505.00|7|252.50|14.29|Bronze|2",
         "2|Mo Quill|5550100003|Ormund|21|1|1200.00|4|1200.00|0.00|Silver|1",
@@ -87,6 +89,7 @@ def mart(spark):
 
 @pytest.mark.parametrize("view", [*OPEN_VIEWS, *MASKED_VIEWS])
 def test_report_has_the_figures_worked_out_by_hand(mart, view):
-    report = OPEN_VIEWS[view](mart) if view in OPEN_VIEWS else MASKED_VIEWS[view](mart, ["SYSADMIN"])
+    is_open = view in OPEN_VIEWS
+    report = OPEN_VIEWS[view](mart) if is_open else MASKED_VIEWS[view](mart, ["SYSADMIN"])
     rows = tuples(report.drop("caller_role", "customer_sk", "employee_sk"))
     assert ["|".join(map(str, row)) for row in rows] == EXPECTED[view]

@@ -174,13 +174,16 @@ def test_a_late_file_is_pending_and_then_cleaned_exactly_once(spark, warehouse,
         pending = cleaning_backlog(warehouse.snapshot(), feeds).first()
         with warehouse.transaction() as txn:
             (counts,) = clean_new_rows(txn, feeds, TODAY)
-        assert (pending.pending_rows, pending.refresh_due) == (counts.rows_read, counts.had_new_rows)
+        assert pending.pending_rows == counts.rows_read
+        assert pending.refresh_due == counts.had_new_rows
         return counts.rows_read
 
     assert land_and_clean(("2024-02-01", "1", "1", "20")) == 1
-    late = [("2024-02-01", "2", "2", "5"), ("2024-01-01", "1", "1", "10"), ("2024-01-01", "", "", "")]
+    late = [("2024-02-01", "2", "2", "5"), ("2024-01-01", "1", "1", "10")]
+    late.append(("2024-01-01", "", "", ""))
     assert (land_and_clean(*late), land_and_clean()) == (3, 0)
-    assert tuples(warehouse.read("clean_payments"), "payment_id", "payment_amount") == [(1, 20), (2, 5)]
+    clean = warehouse.read("clean_payments")
+    assert tuples(clean, "payment_id", "payment_amount") == [(1, 20), (2, 5)]
     assert warehouse.read("rejected_payments").count() == 1
 
 
@@ -224,7 +227,8 @@ def test_tagging_a_stored_column_masks_it_in_the_analyst_copy(spark, warehouse):
         others = (name for name in clean.columns if name != "city")
         txn.replace("clean_customers", clean.select(*others, tagged(clean.city, "city", "PII:NEW")))
         publish_analyst_copies(txn, [CUSTOMERS])
-    catalog = {row[1]: row[2:] for row in tuples(privacy_catalog(warehouse.snapshot(), [CUSTOMERS]))}
+    columns = privacy_catalog(warehouse.snapshot(), [CUSTOMERS])
+    catalog = {row[1]: row[2:] for row in tuples(columns)}
     assert (catalog["city"], catalog["signup_date"]) == (("PII:NEW", 1, 0), (None, 1, 1))
 
 

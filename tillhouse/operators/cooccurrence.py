@@ -71,7 +71,8 @@ def partner_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
     members = members.where("size > 1")
     classes, large = _classes(members, small)
     held, paired = _hold_back(large, 1)
-    probes = lookup(_pair_up(paired, large).distinct(), held.select("item", "basket"), "item", "left")
+    class_pairs = _pair_up(paired, large).distinct()
+    probes = lookup(class_pairs, held.select("item", "basket"), "item", "left")
     elsewhere = _mark_members(probes, large, "partner").where("has_partner IS NULL")
     elsewhere = materialize(elsewhere.select("item", "partner"))
 
@@ -153,7 +154,8 @@ def _classes(members: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
 def _small_pairs(members: DataFrame, small: int) -> DataFrame:
     """Each item of a small basket with each item of that basket, itself included."""
     baskets = members.where(F.col("size") <= small).groupBy("basket")
-    items = baskets.agg(F.collect_list("item").alias("items")).withColumn("item", F.explode("items"))
+    items = baskets.agg(F.collect_list("item").alias("items"))
+    items = items.withColumn("item", F.explode("items"))
     return items.select("item", F.explode("items").alias("partner"))
 
 

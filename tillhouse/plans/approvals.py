@@ -1,4 +1,4 @@
-"""Shipment statuses that operations has approved. They are kept with the warehouse, so they last."""
+"""Shipment statuses that operations has approved, kept with the warehouse so that they last."""
 
 from __future__ import annotations
 

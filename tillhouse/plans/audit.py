@@ -12,7 +12,7 @@ from tillhouse.sources.warehouse import Snapshot
 
 
 def last_writes(tables: Snapshot) -> DataFrame:
-    """The ``dw_loaded_at`` of every gold row. A key's versions are numbered from 1 by their start."""
+    """The ``dw_loaded_at`` of every gold row. A key's versions are numbered by their start."""
 
     def writes(table: str, entity: Entity, version_no: Column) -> DataFrame:
         return tables.read(table).select(

@@ -66,7 +66,7 @@ class Deliveries(Feed):
 
 @dataclass(frozen=True)
 class ParquetFiles(Feed):
-    """A Parquet table to which another loader adds files. The position is a table of their names."""
+    """A Parquet table to which another loader adds files. A position is a table of those read."""
 
     entity: Entity
     location: str
@@ -132,7 +132,7 @@ def take_arrivals(txn: Transaction, feeds: Feeds, reader: str) -> dict[Entity, A
 
 
 def backlog(tables: Snapshot, feeds: Feeds, reader: str) -> DataFrame:
-    """Per ``source_table``, how many rows wait for ``reader`` and since when. Takes none of them."""
+    """Per ``source_table``, how many rows wait for ``reader`` and since when. It takes none."""
     names = [{"source_table": entity.raw_table} for entity in feeds]
     pending = [small_table(tables.spark, names, "source_table string, loaded_at timestamp_ntz")]
     for entity, feed in feeds.items():

@@ -88,7 +88,8 @@ def _open_orders(txn: Transaction, sightings: DataFrame) -> DataFrame:
     )
     if not txn.row_count(_OPEN_TABLE):
         return unpaid
-    return unpaid.union(txn.read(_OPEN_TABLE).join(sightings.hint("merge"), "order_id", "left_anti"))
+    unchanged = txn.read(_OPEN_TABLE).join(sightings.hint("merge"), "order_id", "left_anti")
+    return unpaid.union(unchanged)
 
 
 def _report(txn: Transaction, open_orders: DataFrame, seen_before: datetime) -> None:
