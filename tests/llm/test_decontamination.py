@@ -13,7 +13,8 @@ from tillhouse.llm.decontamination import with_benchmark_overlap
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+    lowered = (text or "").encode().lower().decode()
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def overlap_by_comparison(items, size: int = 10):

@@ -83,7 +83,8 @@ def test_any_histogram_is_placed_whole(seed):
 
 
 def test_columns_named_like_working_ones_pass_through(spark):
-    rows = frame(spark, "length int, row int, lane int, first int, offset int", [(3, 1, 2, 3, 9)] * 2)
+    schema = "length int, row int, lane int, first int, offset int"
+    rows = frame(spark, schema, [(3, 1, 2, 3, 9)] * 2)
     assert sorted(place_pieces(rows, 6).collect()) == [(3, 1, 2, 3, 0, 0), (3, 1, 2, 3, 0, 3)]
 
 

@@ -10,6 +10,7 @@ from tests.support import frame, tuples
 from tillhouse.llm import queries
 from tillhouse.llm.boosting import Boosting
 from tillhouse.llm.quality import fit_quality_model, quality_score
+from tillhouse.llm.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_held_out_labels_are_predicted(scores, given, given_texts):
 
 
 def test_scores_ignore_held_out_labels_and_other_columns(spark, tmp_path, corpus_dir, scores):
-    docs, labels = (spark.read.parquet(f"{corpus_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
@@ -45,8 +46,8 @@ def test_flat_traversal_agrees_with_walking_each_tree_and_learns_an_interaction(
 
     for row, probability in zip(rows[3000:3020], predicted, strict=False):
         log_odds = forest.prior
-        for tree, (features, cuts) in enumerate(zip(forest.features, forest.thresholds, strict=True)):
-            node = 0
+        for tree, features in enumerate(forest.features):
+            node, cuts = 0, forest.thresholds[tree]
             while node < len(features):
                 node = 2 * node + (2 if row[features[node]] > cuts[node] else 1)
             log_odds += forest.leaves[tree, node - len(features)]

@@ -62,8 +62,8 @@ def test_texts_of_few_words_repeat_in_every_way(spark, size, vocabulary):
 def test_a_passage_in_a_third_of_all_texts_crowds_no_group(spark):
     passage, phrase = prose(2, 60), prose(3, 12)
     shared = [passage, phrase, ""]
-    rows = [(n, f"{prose(n, n % 25)} {shared[n % 3]} {prose(9000 + n, 15)}") for n in range(10, 910)]
-    assert_exact(spark, rows, 20, group_words=6000)
+    texts = (f"{prose(n, n % 25)} {shared[n % 3]} {prose(9000 + n, 15)}" for n in range(10, 910))
+    assert_exact(spark, list(enumerate(texts)), 20, group_words=6000)
 
 
 def test_empty_table(spark):

@@ -32,9 +32,8 @@ def new(replaced):
     return {row.doc_id: [r.text for r in row.replacements] for row in replaced}
 
 
-def shape(text: str) -> str:
-    kinds = ("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
-    return "".join(kinds)
+def shape(text: str) -> list:
+    return [(c.isdigit(), c.isupper()) if c.isalnum() else c for c in text]
 
 
 def passes_luhn(number: str) -> bool:

@@ -1,6 +1,7 @@
 """Ids and counts are the libraries' own, and the cache spares every text a second encoding."""
 
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(spark, name):
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts]).slice(1))
-        encoded = [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:], strict=False)]
+        encoded = [ids[first:end].tolist() for first, end in pairwise(offsets)]
         assert encoded == [whole(text) for text in texts]
 
     check()

@@ -11,7 +11,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.url_filter import bloom_blocks, canonical_url, judge_urls, possible_members
 
 RULES = [tuple(rule.values()) for rule in queries.URL_RULES]
-HOSTS = "com example.com WWW.Example.com a.www.example.com myexample.com x.net net.org É.net".split()
+HOSTS = "com example.com WWW.Example.com a.www.example.com myexample.com x.net net.org É.net"
 PATHS = ["", "/", "/en", "/en/a", "/EN/", "/es/?q=/en/", "?/en/", "#/fr/", "/fr/#x", ":80/en/"]
 
 
@@ -42,7 +42,7 @@ def test_query_agrees_with_trying_every_rule(spark, corpus_dir, given):
 
 
 def test_odd_urls_and_rules(spark):
-    urls = [f"http://{host}{path}" for host, path in product(HOSTS, PATHS)]
+    urls = [f"http://{host}{path}" for host, path in product(HOSTS.split(), PATHS)]
     urls += [None, "", "example.com/en/", "://", "a://b://example.com/en/", "x://a\n.net/es/\n"]
     urls += [f"http://{'a.' * 50_000}net/fr/{'b' * 100_000}"]
     rows = [*enumerate(urls), (3, urls[3]), (3, urls[13]), (None, urls[13])]
@@ -79,7 +79,7 @@ def test_exactly_the_listed_pages_are_blocked_even_if_the_filter_is_full(spark,
 def test_the_filter_passes_every_member_and_few_others(spark):
     keys = spark.range(100_000).selectExpr("id", "string(id) AS key")
     passed = possible_members(keys, bloom_blocks(keys.where("id < 3200"), 100), 100)
-    members, others = passed.agg(F.expr("count_if(id < 3200)"), F.expr("count_if(id >= 3200)")).first()
+    members, others = passed.agg(F.count_if(keys.id < 3200), F.count_if(keys.id >= 3200)).first()
     assert members == 3200 and 0 < others < 300
 
 

@@ -7,7 +7,6 @@ bytes have been compared with that text. Everything is DataFrame code; no task r
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.tables import hash_side, text_or_empty
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, as_literal_glob
 from tillhouse.sources.summaries import small_table
 
 _STATE_ON_DISK = {
@@ -111,7 +110,7 @@ class DuplicateStream:
         return reader.parquet(f"{self.folder}/decisions")
 
     def groups(self) -> DataFrame:
-        """Each judged row with the ``keep_id`` and ``group_size`` of its text, and if it is ``kept``.
+        """Each judged row with its text's ``keep_id`` and ``group_size``, and if it is ``kept``.
 
         Exactly one row of each text is kept: that with the largest id. A null id is the smallest,
         and of rows with equal ids the last in the source stays.
@@ -204,8 +203,8 @@ class DuplicateStream:
 
 def _as_pattern(path: str) -> str:
     """A glob that matches just this path. Streams accept a single file only in that form."""
-    parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    parent, slash, name = as_literal_glob(path.rstrip("/")).rpartition("/")
+    return parent + slash + "{" + name.replace(",", r"\,") + "}"
 
 
 @contextmanager

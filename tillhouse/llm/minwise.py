@@ -47,7 +47,7 @@ class ChosenPaths:
             raise ValueError("percent must be from 30 to 100, and recall between 0 and 1.")
 
     def n_trees(self) -> int:
-        """The fewest trees that lose at most half of the pairs which ``recall`` allows to be lost."""
+        """The fewest trees that lose at most half as many pairs as ``recall`` allows."""
         odds = _binomial(self.percent / 100)
         split = 1 - (np.arange(N_TOKENS + 1) / N_TOKENS) ** self.depth
         return next(n for n in count(1) if odds @ split**n <= (1 - self.recall) / 2)
@@ -121,7 +121,7 @@ class ChosenPaths:
 
 
 def one_bit_sketches(tokens: np.ndarray) -> np.ndarray:
-    """One bit of each token, packed into 64-bit words. Unequal tokens differ in it half the time."""
+    """One bit of each token, packed into 64-bit words. Half of all unequal tokens differ in it."""
     return np.packbits((tokens & 1).astype(bool), axis=1).view(np.int64)
 
 

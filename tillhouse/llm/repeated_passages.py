@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +57,7 @@ def remove_repeated_passages(
     ignored.
 
     Args:
-        docs: The corpus.
+        docs: The corpus. It is read several times, so it should be the scan of a table.
         window_words: The shortest repeat that is removed, from 1 to 255 words.
         id_col: The documents' integer id.
         text_col: Their text.
@@ -149,10 +148,11 @@ class _PrefixGroups:
             bounds = np.append(np.flatnonzero(run_starts(groups)), len(groups))
             lines = pa.LargeListArray.from_arrays(bounds, passages)
             blocks = pc.binary_join(lines, pa.scalar("\n", passages.type))
+            runs = np.split(suffixes, bounds[1:-1])
             yield pa.record_batch(
                 {
                     "group": groups[bounds[:-1]].astype(np.int32),
-                    "suffixes": [compress(_byte_planes(suffixes[a:b])) for a, b in pairwise(bounds)],
+                    "suffixes": [compress(_byte_planes(run)) for run in runs],
                     "passages": [compress(block.as_buffer()) for block in blocks],
                 }
             )

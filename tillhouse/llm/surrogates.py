@@ -119,7 +119,7 @@ def _keyed(key: str, message: str) -> str:
 
 
 def _given_name_exchange(key: str) -> dict[str, str]:
-    """Map each given name to the next of its script and gender, in an order that the key decides."""
+    """Map each given name to the next of its script and gender, in an order set by the key."""
     exchange = {}
     for names in personal_data.GIVEN_NAMES.values():
         ring = sorted(names, key=lambda name: _keyed(key, name))
