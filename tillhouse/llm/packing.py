@@ -1,4 +1,4 @@
-"""Pack tokenized documents into training sequences of a fixed length, cutting as few as possible."""
+"""Pack tokenized documents into training sequences of one length, cutting as few as possible."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import offsets_of, ranges, text_slices
 from tillhouse.llm.packing_plan import Run, plan_packing
 from tillhouse.llm.tables import hash_side, ids_and_texts, shuffle_partitions
-from tillhouse.llm.tokenization import TokenizerFile
+from tillhouse.llm.tokenization import SLICE_BYTES, TokenizerFile
 from tillhouse.scratch import materialize
 from tillhouse.sources.summaries import small_table
 
@@ -39,7 +39,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             totals = np.diff(offsets) + 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.tables import hash_side, ids_and_texts
-from tillhouse.llm.tokenization import TokenizerFile
+from tillhouse.llm.tokenization import SLICE_BYTES, TokenizerFile
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import Folder
@@ -89,7 +89,7 @@ def _stored_counts(spark: SparkSession, cache_dir: str, tokenizer: TokenizerFile
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             _, offsets = encoder.encode(batch["text"])
             yield batch.select(["content_digest"]).append_column("n_tokens", np.diff(offsets))
 

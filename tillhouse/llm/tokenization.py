@@ -7,32 +7,35 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from importlib import metadata
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tillhouse.llm.batches import byte_view, offsets_of, ranges
+from tillhouse.llm.batches import byte_view, offsets_of
 
 MAX_FILE_BYTES = 64 << 20
+# How much text to encode at a time. Each call also takes time for the words that are remembered.
+SLICE_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 14 << 20
+_WORDS_PER_PHRASE = 256
 # In UTF-8, the last byte but one of every white space outside ASCII, and of SentencePiece's U+2581.
 _IN_WIDE_SPACE = np.isin(np.arange(256), list(b"\xc2\x80\x81\x96\x9a"))
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _SPANS_A_WORD_END = re.compile("[^ \n▁][ \n▁]|[A-Za-z][.,]")
 
-Encode = Callable[[Sequence[str]], list[list[int]]]
+Encode = Callable[[bytes], list[int]]
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,12 @@ class TokenizerFile:
     Attributes:
         library: ``tokenizers`` for a ``.json`` file, ``sentencepiece`` for a ``.model`` file.
         version: A digest of all that decides the ids: the file and the library's release.
-        content: The file's bytes.
+        shared: Holds the file's ``content``, and in each worker process its ``encoder``.
     """
 
     library: str
     version: str
-    content: Broadcast
+    shared: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> TokenizerFile:
@@ -58,12 +61,15 @@ class TokenizerFile:
             raise ValueError(f"{path} is no .json or .model file of up to {MAX_FILE_BYTES} bytes.")
         content = path.read_bytes()
         version = hashlib.sha256(f"{library} {metadata.version(library)} ".encode() + content)
-        return cls(library, version.hexdigest(), spark.sparkContext.broadcast(content))
+        return cls(library, version.hexdigest(), spark.sparkContext.broadcast({"content": content}))
 
     def encoder(self) -> Encoder:
-        """An encoder for one task."""
-        load = _load_json if self.library == "tokenizers" else _load_sentencepiece
-        return Encoder(*load(self.content.value))
+        """This process's encoder, which carries the words that it knows from task to task."""
+        state = self.shared.value
+        if "encoder" not in state:
+            load = _load_json if self.library == "tokenizers" else _load_sentencepiece
+            state["encoder"] = Encoder(*load(state["content"]))
+        return state["encoder"]
 
 
 class Encoder:
@@ -75,80 +81,105 @@ class Encoder:
 
     Args:
         encode: The library's encoder.
-        splits_at_words: Whether every token stays within a word.
+        token_bytes: How many bytes each id stands for; None unless all stay within words.
         marks_start: Whether the tokenizer puts a space before a text's first word.
     """
 
-    def __init__(self, encode: Encode, splits_at_words: bool, marks_start: bool) -> None:
+    def __init__(self, encode: Encode, token_bytes: np.ndarray | None, marks_start: bool) -> None:
         self._encode = encode
-        self._splits_at_words = splits_at_words
-        self._earlier_word = "a" if marks_start else ""
-        self._remembered: dict[bytes, bytes] = {}
+        self._token_bytes = token_bytes
+        self._marks_start = marks_start
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids, self._known_offsets = _flattened([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
-        data, bounds = byte_view(texts)
-        cuts = _word_ends(data, bounds) if self._splits_at_words else bounds[:0]
+        texts = texts.cast(pa.binary())
+        if self._token_bytes is None:
+            return _flattened(self._encode(text.as_py()) for text in texts)
+        if self._marks_start:
+            spaced = pc.binary_join_element_wise(b"", texts, b" ")
+            texts = pc.if_else(pc.equal(texts, b""), texts, spaced)
 
-        # A text's first part stands apart, since some tokenizers put a space before it.
-        openings = np.searchsorted(cuts, bounds) + np.arange(len(bounds))
-        starts = np.insert(cuts, np.searchsorted(cuts, bounds), bounds)
+        data, bounds = byte_view(texts)
+        is_start = _word_ends(data)
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-        is_later = np.ones(len(parts), bool)
-        is_later[openings[:-1]] = False
-
-        later = parts.filter(is_later).dictionary_encode()
-        packed = self._later_words(later.dictionary.to_numpy(zero_copy_only=False))
-        codes = np.empty(len(parts), np.int64)
-        codes[is_later] = later.indices.to_numpy()
-        codes[~is_later] = len(packed) + np.arange(len(texts))
-        packed += self._packed(parts.filter(~is_later).to_pylist(), context="")
-
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        positions = ranges(offsets_of(lengths)[codes], lengths[codes])
-        return ids[positions], offsets_of(lengths[codes])[openings]
-
-    def _later_words(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._packed(words[unknown], context=self._earlier_word)
-        for place, ids in zip(unknown, encoded, strict=True):
-            packed[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                self._remembered[words[place]] = ids
-        return packed
-
-    def _packed(self, parts: Sequence[bytes], context: str) -> list[bytes]:
-        """The ids that each part has when it follows ``context``, as 32-bit integers."""
-        texts = [context, *(context + part.decode(errors="replace") for part in parts)]
-        encoded = chain.from_iterable(
-            self._encode(texts[first : first + 1024]) for first in range(0, len(texts), 1024)
+        words = self._numbers(pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers))
+        known = pa.ListArray.from_arrays(self._known_offsets.astype(np.int32), self._known_ids)
+        encoded = known.take(words)
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+        return encoded.values.to_numpy(), offsets.astype(np.int64)
+
+    def _numbers(self, words: pa.Array) -> pa.Array:
+        """Each word's place among the known ones, to which the new ones are added."""
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            # The words that came first are the common ones.
+            self._known_words = self._known_words[: len(self._known_words) // 2]
+            self._known_offsets = self._known_offsets[: len(self._known_words) + 1]
+            self._known_ids = self._known_ids[: self._known_offsets[-1]]
+
+        n_known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids, offsets = self._encode_words(coded.dictionary[n_known:])
+        self._known_words, self._known_ids, self._known_offsets = (
+            coded.dictionary,
+            np.append(self._known_ids, ids),
+            np.append(self._known_offsets, len(self._known_ids) + offsets[1:]),
         )
-        skip = len(next(encoded))
-        return [array("I", ids[skip:]).tobytes() for ids in encoded]
-
-
-def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where inside a text a space or line break follows a word, or a stop or comma a letter."""
-    ends = np.append((data == 0x20) | (data == 0x0A) | (data == 0x2E) | (data == 0x2C), False)
-    ends[bounds] = False
-    ends = np.flatnonzero(ends)
+        pa.default_memory_pool().release_unused()
+        return coded.indices[n_known:]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one phrase, and part the ids by the bytes that they cover."""
+        data, bounds = byte_view(words)
+        is_cut = ~_word_ends(data)[bounds]
+        is_cut[::_WORDS_PER_PHRASE] = True
+        ids, _ = self._encode_parts(data, bounds[is_cut])
+        covered = offsets_of(self._token_bytes[ids])
+        if covered[-1] == len(data):
+            return ids, np.searchsorted(covered, bounds)
+        # Some token stands for more than its spelling, as SentencePiece's space does for U+2581.
+        return self._encode_parts(data, bounds)
+
+    def _encode_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that each part has when it is not at the start of a text."""
+        context = b"a" if self._marks_start else b""
+        skip = len(self._encode(context))
+        parts = (context + data[start:end].tobytes() for start, end in pairwise(bounds))
+        return _flattened(self._encode(part)[skip:] for part in parts)
+
+
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), [0]
+    for more in lists:
+        ids.extend(more)
+        offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """At each offset, if a space or line break follows a word, or a stop or comma a letter."""
+    is_end = np.append((data == 0x20) | (data == 0x0A) | (data == 0x2E) | (data == 0x2C), False)
+    is_end[0] = False
+    ends = np.flatnonzero(is_end)
     before = data[ends - 1]
     follows_word = (before > 0x20) & ~((before > 0x7F) & _IN_WIDE_SPACE[data[ends - 2]])
-    return ends[np.where(data[ends] <= 0x20, follows_word, _IS_LETTER[before])]
+    is_end[ends] = np.where(data[ends] <= 0x20, follows_word, _IS_LETTER[before])
+    return is_end
 
 
-def _load_json(content: bytes) -> tuple[Encode, bool, bool]:
+def _load_json(content: bytes) -> tuple[Encode, np.ndarray | None, bool]:
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: Sequence[str]) -> list[list[int]]:
-        return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(text: bytes) -> list[int]:
+        batch = [text.decode(errors="replace")]
+        return tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
 
     spec = json.loads(content)
     splitter = spec["pre_tokenizer"] or {}
@@ -159,7 +190,9 @@ def _load_json(content: bytes) -> tuple[Encode, bool, bool]:
         and not splitter.get("add_prefix_space")
         and not any(map(_looks_past_word_ends, spec["added_tokens"]))
     )
-    return encode, splits_at_words, False
+    spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    token_bytes = np.array([len(spelling or "") for spelling in spellings])
+    return encode, token_bytes if splits_at_words else None, False
 
 
 def _looks_past_word_ends(added_token: dict) -> bool:
@@ -167,12 +200,22 @@ def _looks_past_word_ends(added_token: dict) -> bool:
     return any(flags) or bool(_SPANS_A_WORD_END.search(added_token["content"]))
 
 
-def _load_sentencepiece(content: bytes) -> tuple[Encode, bool, bool]:
+def _load_sentencepiece(content: bytes) -> tuple[Encode, np.ndarray | None, bool]:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def encode(texts: Sequence[str]) -> list[list[int]]:
-        return model.encode(texts, num_threads=1)
+    def encode(text: bytes) -> list[int]:
+        return model.encode(text.decode(errors="replace"))
+
+    def n_bytes(token: int, piece: str) -> int:
+        if model.is_byte(token) or model.is_unknown(token):
+            return int(model.is_byte(token))
+        return len(piece.replace("▁", " ").encode())
 
     pieces = model.id_to_piece(list(range(model.get_piece_size())))
-    keeps_text = model.normalize("a  ﬁ\t ").endswith("a▁▁ﬁ\t▁")
-    return encode, keeps_text and not any(map(_SPANS_A_WORD_END.search, pieces)), True
+    splits_at_words = (
+        model.normalize(" a  ﬁ\t ") == "▁▁a▁▁ﬁ\t▁"
+        and "<0x00>" in pieces
+        and not any(map(_SPANS_A_WORD_END.search, pieces))
+    )
+    token_bytes = np.array([n_bytes(*entry) for entry in enumerate(pieces)])
+    return encode, token_bytes if splits_at_words else None, True
