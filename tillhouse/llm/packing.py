@@ -65,7 +65,7 @@ def token_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int, *, small_share: float = 0.25, n_groups: int = 512
+    pieces: DataFrame, capacity: int, *, small_share: float = 1 / 3, n_groups: int = 512
 ) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` there to each row, by its ``length``.
 

@@ -15,10 +15,12 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-7
+# The search ends once the mix is certain to be within this share of the best one.
+_OPTIMALITY_GAP = 1e-3
 
 
 class Run(NamedTuple):
-    """So many sequences, each of which holds ``copies`` pieces of each ``length`` in ``content``."""
+    """So many sequences, each holding ``copies`` pieces of each ``length`` in ``content``."""
 
     sequences: int
     content: tuple[tuple[int, int], ...]
@@ -80,9 +82,14 @@ def _best_configurations(
     # Slightly unequal demands rule out ties, on which the exchange could cycle.
     uses = inverse @ (demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
     while True:
-        offers = _valuable_configurations(sizes, inverse.sum(axis=0), capacity)
+        prices = inverse.sum(axis=0)
+        offers = _valuable_configurations(sizes, prices, capacity)
+        which, held_size = np.nonzero(offers)
         swaps = 0
-        while (worth := offers @ inverse.sum(axis=0)).max() > 1 + _TOLERANCE:
+        while swaps < len(sizes):
+            worth = np.bincount(which, offers[which, held_size] * prices[held_size])
+            if worth.max() <= 1 + _OPTIMALITY_GAP:
+                break
             offer = offers[worth.argmax()]
             held = np.flatnonzero(offer)
             direction = inverse[:, held] @ offer[held]
@@ -92,6 +99,7 @@ def _best_configurations(
             touched = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
             inverse[touched] -= np.outer(direction[touched], row)
             uses -= amount * direction
+            prices -= (worth.max() - 1) * row
             basis[leaving], inverse[leaving], uses[leaving] = offer, row, amount
             swaps += 1
         if not swaps:
