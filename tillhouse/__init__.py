@@ -1,3 +1,3 @@
 """Tillhouse: a retail warehouse on Spark, from raw text feeds to masked business reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

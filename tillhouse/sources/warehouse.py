@@ -11,11 +11,12 @@ anti join. ``compact`` folds all of that into one table that is partitioned by r
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
@@ -30,6 +31,8 @@ from tillhouse.operators.key_ranges import near
 from tillhouse.scratch import new_folder
 from tillhouse.sources.files import Folder
 
+_MAX_BROADCAST_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,6 +43,7 @@ class Table:
         paths: The folders of rows, oldest first.
         row_count: The number of rows that stand.
         retired: The folders that list the rows which no longer do.
+        retired_count: The number of those.
         key: The column by which they are listed.
     """
 
@@ -47,6 +51,7 @@ class Table:
     paths: list[str] = field(default_factory=list)
     row_count: int = 0
     retired: list[str] = field(default_factory=list)
+    retired_count: int = 0
     key: str | None = None
 
 
@@ -235,7 +240,10 @@ class Snapshot:
         if not entry.retired:
             return rows
         retired = self.warehouse.scan("_key bigint, _from string", entry.retired)
-        return rows.join(retired, F.expr(f"`{entry.key}` = _key AND _file = _from"), "left_anti")
+        strategy = "broadcast" if entry.retired_count <= _MAX_BROADCAST_ROWS else "merge"
+        # Written as an equality, the long file name would be hashed or sorted for every row.
+        is_retired = F.expr(f"`{entry.key}` = _key AND startswith(_file, _from)")
+        return rows.join(retired.hint(strategy), is_retired, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -257,7 +265,7 @@ class Transaction(Snapshot):
         part = self._written(table, rows)
         self.create(table, part.schema)
         entry = self.tables[table]
-        self.tables[table] = replace(
+        self.tables[table] = dataclasses.replace(
             entry,
             schema=part.schema.jsonValue(),
             paths=[*entry.paths, part.path] if part.row_count else entry.paths,
@@ -314,8 +322,13 @@ class Transaction(Snapshot):
             f"retired_{table}", found.selectExpr(f"bigint(`{key}`) AS _key", "_file AS _from")
         )
         if gone.row_count:
-            row_count, retired = entry.row_count - gone.row_count, [*entry.retired, gone.path]
-            self.tables[table] = replace(entry, row_count=row_count, retired=retired, key=key)
+            self.tables[table] = dataclasses.replace(
+                entry,
+                row_count=entry.row_count - gone.row_count,
+                retired=[*entry.retired, gone.path],
+                retired_count=entry.retired_count + gone.row_count,
+                key=key,
+            )
         return gone.row_count
 
     def compact(self, table: str, key: str) -> None:
