@@ -23,7 +23,6 @@ from tillhouse.llm.tables import hash_side, text_or_empty
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import Folder, as_literal_glob
-from tillhouse.sources.summaries import small_table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -104,10 +103,9 @@ class DuplicateStream:
         ``first_id`` is the first document with the row's ``digest``, and ``is_copy`` whether the
         row is a later one with the same bytes. One with other bytes keeps its ``colliding_text``.
         """
-        if Folder(self.spark, self.folder).last_match("decisions/batch-*") is None:
-            return small_table(self.spark, [], _DECISIONS)
+        log = Folder(self.spark, f"{self.folder}/decisions")
         reader = self.spark.read.schema(_DECISIONS).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder}/decisions")
+        return reader.parquet(log.location) if log.exists() else reader.parquet()
 
     def groups(self) -> DataFrame:
         """Each judged row with its text's ``keep_id`` and ``group_size``, and if it is ``kept``.
