@@ -14,20 +14,27 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import zstandard
 
 SpanMap = Callable[[int, int], tuple[int, int]]
 
-# One percent-encoded character: a UTF-8 sequence or a single byte.
-_PERCENT = re.compile(r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})")
+# One URL-encoded character: a UTF-8 sequence, a single byte, or a form's blank beside = or :.
+_PERCENT = re.compile(
+    r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})"
+    r"|\+(?:(?=%3[ADad])|(?<=%3[ADad].))"
+)
 _ESCAPE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|[\"'/])")
 _ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|colon|equals);")
 # Full-width forms of ASCII, then characters of no width.
 _DISGUISED = re.compile("[\uff01-\uff5e\u3000\u200b-\u200d\u2060\ufeff]")
-# Sixteen characters hold the shortest secret. Lines of 60 or more continue on the next, as in MIME.
-_BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+", re.ASCII)
+# So many characters hold the shortest secret.
+_SHORTEST_BASE64 = 16
+# Lines of 60 characters or more continue on the next, as in MIME.
+_BASE64 = re.compile(
+    rf"[\w+/-]{{{_SHORTEST_BASE64},}}+(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]++)*+", re.ASCII
+)
 _LINE_BREAK = re.compile(r"\r?\n")
 _READABLE = re.compile(rb"[\x20-\x7e]{12}|\xef[\xbc\xbd].\xef|\xe2\x80[\x8b-\x8d]", re.DOTALL)
 
@@ -77,7 +84,7 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer | TooLa
     ``allowance`` tells how many characters the next one may have.
     """
     for encoding, pattern, decode in (
-        ("url", _PERCENT, lambda escape: unquote(escape, errors="surrogateescape")),
+        ("url", _PERCENT, lambda escape: unquote_plus(escape, errors="surrogateescape")),
         ("unicode", _ESCAPE, lambda escape: chr(int(escape[2:], 16)) if escape[2:] else escape[1]),
         ("unicode", _ENTITY, html.unescape),
         ("unicode", _DISGUISED, _plain_form),
@@ -87,9 +94,11 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer | TooLa
             fits = len(text) <= allowance()
             yield layer.inner(encoding, text, span_map) if fits else TooLarge(0, len(layer.text))
     for run in _BASE64.finditer(layer.text):
-        if decoded := _decode_base64(run):
-            fits = len(decoded[0]) <= allowance()
-            yield layer.inner("base64", *decoded) if fits else TooLarge(*run.span())
+        # The data may start anywhere in the run, for instance after the path of a URL.
+        for skipped in range(min(4, len(run[0]) - _SHORTEST_BASE64 + 1)):
+            if decoded := _decode_base64(run[0][skipped:], run.start() + skipped):
+                fits = len(decoded[0]) <= allowance()
+                yield layer.inner("base64", *decoded) if fits else TooLarge(*run.span())
     if layer.encodings:
         yield from _decompress(layer, allowance())
 
@@ -134,14 +143,14 @@ def _substitute(
     return pattern.sub(replace, text), lambda start, end: (source(start)[0], source(end - 1)[1])
 
 
-def _decode_base64(run: re.Match) -> tuple[str, SpanMap] | None:
+def _decode_base64(run: str, offset: int) -> tuple[str, SpanMap] | None:
     """Decode either alphabet, padded or not. A run that gives mere noise is a long word."""
-    digits = run[0].replace("\n", "").replace("\r", "")
+    digits = run.replace("\n", "").replace("\r", "")
     data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
     if not (data.startswith(_MAGIC) or _READABLE.search(data)):
         return None
-    text, offset = _as_text(data), run.start()
-    _, across_lines = _substitute(run[0], _LINE_BREAK, lambda _: "")
+    text = _as_text(data)
+    _, across_lines = _substitute(run, _LINE_BREAK, lambda _: "")
 
     def span_map(start: int, end: int) -> tuple[int, int]:
         if len(text) != len(data):
