@@ -29,7 +29,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
 
-_MAX_SETS_PER_BLOCK = 500
+_MAX_SETS_PER_BLOCK = 256
 
 
 def near_duplicate_groups(
@@ -124,26 +124,35 @@ def _sketches(texts: DataFrame, search: ChosenPaths) -> DataFrame:
 
 
 def _grow_trees(sets: DataFrame, search: ChosenPaths) -> tuple[DataFrame, DataFrame]:
-    """Descend all trees together. Returns the members of small nodes and of the last large ones."""
-    branches = [f"branch_{level}" for level in range(search.depth)]
-    trees = F.explode(F.sequence(F.lit(0), F.lit(search.n_trees() - 1))).alias("node")
+    """Descend all trees together. Returns the members of small nodes and of the last large ones.
+
+    Most sets are alone or in a small node after the first level. The few others descend the
+    remaining levels in one step; below a small node, that only finds subsets of it again.
+    """
+    trees = F.explode(F.sequence(F.lit(0), F.lit(search.n_trees() - 1))).alias("tree")
     members = sets.select("set_id", "paths", trees).selectExpr(
         "set_id",
-        "node",
-        *(f"paths[node * {search.depth} + {i}] AS {name}" for i, name in enumerate(branches)),
+        "bigint(tree) AS node",
+        *(f"paths[tree * {search.depth} + {i}] AS branch_{i}" for i in range(search.depth)),
     )
     small = []
-    for branch in branches:
-        members = members.withColumn("node", F.xxhash64("node", branch)).drop(branch)
+    for levels in filter(None, (range(1), range(1, search.depth))):
+        branches = [f"branch_{level}" for level in levels]
+        nodes = F.array(*(F.xxhash64("node", *branches[: n + 1]) for n in range(len(branches))))
+        members = members.select(
+            *(name for name in members.columns if name not in ("node", *branches)),
+            F.posexplode(nodes).alias("step", "node"),
+        )
         sizes = members.groupBy("node").count().where("count > 1")
         sized = materialize(lookup(members, sizes, "node"))
-        small.append(sized.where(F.col("count") <= search.small_node).select("set_id", "node"))
-        members = sized.where(F.col("count") > search.small_node).drop("count")
+        is_small = F.col("count") <= search.small_node
+        small.append(sized.where(is_small).select("set_id", "node"))
+        members = sized.where(~is_small & (F.col("step") == len(levels) - 1)).drop("count", "step")
     return stack(small), members
 
 
 def _dense_regions(members: DataFrame) -> DataFrame:
-    """Each set in a large last node, its ``region`` and the ``count`` of trees that put it there."""
+    """Each set in large last nodes, with its ``region`` and the ``count`` of those nodes."""
     heads = members.groupBy("node").agg(F.min("set_id").alias("head"))
     regions = connected_components(lookup(members, heads, "node", "left").select("set_id", "head"))
     counts = members.groupBy("set_id").count()
@@ -202,6 +211,7 @@ def _region_links(regions: DataFrame, full_sets: DataFrame, search: ChosenPaths)
     members = _possible_partners(regions.join(full_sets, "set_id"), search)
     hubs = members.groupBy("region").agg(
         F.min(F.struct(F.expr("size - shared"), -F.col("count"), "set_id")).set_id.alias("hub"),
+        F.min("size").alias("least"),
         _block_count(search).alias("blocks"),
     )
     seats = lookup(members, hubs, "region", "left").withColumn(
@@ -215,13 +225,17 @@ def _region_links(regions: DataFrame, full_sets: DataFrame, search: ChosenPaths)
     tiles = seats.selectExpr("set_id", "struct(region, block) AS tile", "true AS is_probe")
     within_blocks = materialize(_confirmed(lookup(tiles, full_sets, "set_id", "left"), search))
 
+    # In its block, a set is linked to the smallest that it is connected with, and so is the hub.
     divided = seats.where("blocks > 1")
-    if divided.isEmpty():
+    apart = materialize(
+        divided.where(_in_reach(search) & F.expr("set_id != hub"))
+        .join(within_blocks, F.expr("set_id = a"), "left")
+        .withColumn("root", F.coalesce("b", "set_id"))
+        .where("root != hub")
+        .join(within_blocks.toDF("hub", "root"), ["hub", "root"], "left_anti")
+    )
+    if apart.isEmpty():
         return [within_blocks]
-    components = connected_components(within_blocks)
-    apart = divided.join(components.toDF("set_id", "own"), "set_id", "left")
-    apart = lookup(apart, components.toDF("hub", "hubs"), "hub", "left")
-    apart = materialize(apart.where("coalesce(own, set_id) != coalesce(hubs, hub)"))
     tiles = _tiles_across_blocks(apart, divided, search)
     return [within_blocks, _confirmed(lookup(tiles, full_sets, "set_id", "left"), search)]
 
@@ -249,8 +263,7 @@ def _tiles_across_blocks(apart: DataFrame, seats: DataFrame, search: ChosenPaths
         "set_id", "region", "size", "shared", "pmod(xxhash64(set_id), batches) AS batch"
     )
     blocks = seats.groupBy("region", "block").agg(F.min("size").alias("least"))
-    in_reach = F.expr(f"100 * shared >= {search.percent} * (size + greatest(least - shared, 0))")
-    probes = lookup(probes, blocks, "region", when=in_reach)
+    probes = lookup(probes, blocks, "region", when=_in_reach(search))
     hosts = seats.join(probes.select("region", "block", "batch").distinct(), ["region", "block"])
     return stack(
         side.selectExpr("set_id", "struct(region, block, batch) AS tile", f"{is_probe} AS is_probe")
@@ -258,6 +271,11 @@ def _tiles_across_blocks(apart: DataFrame, seats: DataFrame, search: ChosenPaths
     )
 
 
+def _in_reach(search: ChosenPaths) -> Column:
+    """Whether a set's ``shared`` shingles can link it to one of at least ``least`` shingles."""
+    return F.expr(f"100 * shared >= {search.percent} * (size + greatest(least - shared, 0))")
+
+
 def _block_count(search: ChosenPaths) -> Column:
     """How many blocks a group of sets needs, so that neither shingles nor sets are too many."""
     load = F.greatest(F.sum("size") / search.block_shingles, F.count("*") / _MAX_SETS_PER_BLOCK)
