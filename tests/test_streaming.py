@@ -71,6 +71,8 @@ def test_one_job_cleans_all_five_feeds_into_one_warehouse(spark, streams, awkwar
     for entity in TRANSACTIONS:
         clean = streams.warehouse.read(entity.clean_table).drop("row_id")
         assert_matches_sql(clean, "tillhouse.plans", f"silver_{entity.name}", awkward_dir)
+    with pytest.raises(StreamingQueryException, match="is kept by the job"):
+        tables.start_cleaning(streams, PAYMENTS).awaitTermination()
 
 
 def test_a_checkpoint_lost_after_the_first_batch_stops_the_job(spark, streams):
@@ -84,7 +86,7 @@ def test_a_checkpoint_lost_after_the_first_batch_stops_the_job(spark, streams):
 
 def test_an_outdated_checkpoint_stops_the_job_instead_of_skipping_batches(spark, streams):
     with streams.warehouse.transaction() as txn:
-        txn.marks["cleaning/last_batch"] = 5
+        txn.marks["clean_payments/last_batch"] = 5
     deliver(raw_rows(spark, PAYMENTS, ("2024-01-01", "1", "1", "5")), streams.inbox, PAYMENTS)
     with pytest.raises(StreamingQueryException, match="older than its tables"):
         tables.start_cleaning(streams, PAYMENTS).awaitTermination()

@@ -16,17 +16,22 @@ from tillhouse.streaming.runtime import Streams
 def start_cleaning(streams: Streams, *entities: Entity) -> StreamingQuery:
     """Fork each delivery into upserts and dead letters. Transactions may come in any order.
 
-    A warehouse takes one writer at a time, so all feeds that it gets belong in this one job. Resume
-    it with the same entities.
+    A warehouse takes one writer at a time, so feeds that run together belong in this one job. A job
+    over another choice of feeds would read all deliveries again, and is refused.
     """
+    entities = sorted(entities, key=repr)
+    name = "-".join(entity.clean_table for entity in entities)
 
     def apply(txn: Transaction, delivery: dict[Entity, DataFrame]) -> None:
         def clean(entity: Entity) -> None:
+            owner = txn.marks.setdefault(f"{entity.clean_table}/stream", name)
+            if owner != name:
+                raise RuntimeError(f"{entity.clean_table} is kept by the job {owner}.")
             absorb(txn, entity, delivery[entity], streams.today, in_order=False)
 
         map_concurrently(txn.spark, clean, entities)
 
-    return streams.start_feeds("cleaning", sorted(entities, key=repr), apply)
+    return streams.start_feeds(name, entities, apply)
 
 
 def start_versioning(streams: Streams, entity: MasterEntity) -> StreamingQuery:
