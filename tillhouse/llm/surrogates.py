@@ -88,7 +88,7 @@ def replace_personal_data(
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to each distinct ``kind`` and ``value``, unique within its kind.
 
-    Each round proposes a surrogate for every entity that has none. A proposal fails if it is a
+    Each attempt proposes a surrogate for every entity that has none. A proposal fails if it is a
     real value, was given out before, or is also proposed for a smaller value.
     """
     entities = materialize(entities)
