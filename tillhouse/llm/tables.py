@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
