@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.llm.automaton import Automaton
+from tillhouse.llm.batches import Words, byte_view, ranges, text_slices
 from tillhouse.llm.tables import text_or_empty
 from tillhouse.scratch import materialize
 
@@ -37,7 +40,7 @@ def with_benchmark_overlap(
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add to every row the places where its text repeats a window of a benchmark item.
 
@@ -59,7 +62,7 @@ def with_benchmark_overlap(
         item_id_col: The items' id.
         item_text_cols: An item's texts, such as question and answer. No window spans two.
         window_words: The length of a window.
-        automaton_bytes: How much item text is broadcast for one automaton, which takes about 400
+        automaton_bytes: How much item text is broadcast for one automaton, which takes about 25
             times as much memory. A larger benchmark is divided, and the corpus read once per part.
     """
     texts = F.explode(F.array(*map(text_or_empty, item_text_cols)))
@@ -73,75 +76,88 @@ def with_benchmark_overlap(
         if part:
             docs, found = materialize(docs), F.col(output_col)
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), parts) == part).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in chosen])
+        shared = docs.sparkSession.sparkContext.broadcast({"items": list(map(tuple, chosen))})
         scan = _scanner(shared, window_words)
         docs = docs.withColumn(output_col, scan(text_or_empty(text_col).cast("binary"), found))
     return docs
 
 
-def _scanner(items: Broadcast, window_words: int):
+def _scanner(shared: Broadcast, window_words: int):
     """A function of a text and of what earlier parts of the benchmark found in it."""
     arrow_type = to_arrow_type(DataType.fromDDL(OVERLAP_TYPE))
 
     @F.arrow_udf(OVERLAP_TYPE)
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _automaton(items.value, window_words)
-        for texts, earlier in batches:
-            rows = zip(texts, earlier.to_pylist(), strict=True)
-            overlaps = [_overlap(automaton, text.as_py(), found) for text, found in rows]
-            yield pa.array(overlaps, arrow_type)
+    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        # A worker process builds the automaton once and keeps it from task to task.
+        state = shared.value
+        if "windows" not in state:
+            state["windows"] = _ItemWindows(state["items"], window_words)
+        slices = text_slices([pa.record_batch({"text": texts, "earlier": earlier})])
+        overlaps = [overlap for batch in slices for overlap in state["windows"].overlaps(batch)]
+        return pa.array(overlaps, arrow_type)
 
     return scan
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_FOLDED).split()
-
-
-def _spelled(words: list[bytes]) -> str:
-    """One character per byte, with a space on both sides of each word, so only whole ones match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: Iterable[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _words(text.encode())
-        length = min(window_words, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            owners[_spelled(words[first : first + length]), length].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (window, length), item_ids in owners.items():
-        automaton.add_word(window, (length, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _overlap(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    words = _words(text)
-    spelled = _spelled(words)
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
-
-    # A match ends on a space, and the spaces before that one number the words read so far.
-    position = words_read = 0
-    for last, (length, owners) in automaton.iter(spelled) if len(automaton) else ():
-        words_read += spelled.count(" ", position, last)
-        position = last
-        hits.append((words_read - length, words_read))
-        item_ids.update(owners)
-
-    stretches = _merged(hits)
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if hits else []
-    return {
-        "n_words": len(words),
-        "n_hit": sum(end - first for first, end in stretches),
-        "item_ids": sorted(item_ids),
-        "spans": [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches],
-    }
-
-
-def _merged(intervals: list[tuple[int, int]]) -> list[list[int]]:
+class _ItemWindows:
+    """The automaton of some items' windows, and each window's state, length and item by state."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int) -> None:
+        words = _words(pa.array([text for _, text in items], pa.large_string()))
+        n_words = np.diff(words.offsets)
+        n_windows = np.maximum(n_words - window_words + 1, n_words > 0)
+        owners = np.repeat(np.arange(len(items)), n_windows)
+        lengths = np.minimum(n_words, window_words)[owners]
+        starts = ranges(words.offsets[:-1], n_windows)
+
+        self._item_ids = np.array([item_id for item_id, _ in items], object)
+        self._vocabulary = words.values.unique()
+        self._automaton, states = Automaton.of(self._symbols(words), starts, lengths)
+        _, once = np.unique(states * len(items) + owners, return_index=True)
+        self._states, self._lengths, self._owners = states[once], lengths[once], owners[once]
+
+    def overlaps(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Each ``text``'s overlap with these items, joined with its ``earlier`` one."""
+        words = _words(batch["text"])
+        # A symbol of no window ends each text, so that no match reaches into the next.
+        symbols = np.insert(self._symbols(words), words.offsets[1:], 0)
+        origins = words.offsets + np.arange(len(words.offsets))
+        lasts, states = self._automaton.matches(symbols)
+        firsts = lasts + 1 - self._lengths[np.searchsorted(self._states, states)]
+        found = np.stack([firsts, lasts + 1], axis=1)
+
+        n_words, earlier = np.diff(words.offsets).tolist(), batch["earlier"].to_pylist()
+        for row, (first, end) in enumerate(pairwise(np.searchsorted(lasts, origins).tolist())):
+            before = earlier[row] or {"spans": [], "item_ids": []}
+            hits = [[span["first_word"], span["end_word"]] for span in before["spans"]]
+            item_ids = set(before["item_ids"])
+            if end > first:
+                hits += (found[first:end] - origins[row]).tolist()
+                item_ids |= self._items_at(np.unique(states[first:end]))
+            spans = _located(_merged(hits), batch["text"][row].as_py()) if hits else []
+            yield n_words[row], sum(span[1] - span[0] for span in spans), sorted(item_ids), spans
+
+    def _symbols(self, words: Words) -> np.ndarray:
+        return pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy() + 1
+
+    def _items_at(self, states: np.ndarray) -> set[str]:
+        firsts, ends = (np.searchsorted(self._states, states, side) for side in ("left", "right"))
+        return set(self._item_ids[self._owners[ranges(firsts, ends - firsts)]]) - {None}
+
+
+def _words(texts: pa.Array) -> Words:
+    data, offsets = byte_view(texts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_FOLDED))]
+    return Words.of(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+
+
+def _located(stretches: list[list[int]], text: bytes) -> list[tuple[int, int, int, int]]:
+    """Add to each stretch of words its code points in the original text."""
+    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
+    return [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
+
+
+def _merged(intervals: list[list[int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for first, end in sorted(intervals):
         if merged and first <= merged[-1][1]:
