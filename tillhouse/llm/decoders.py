@@ -10,9 +10,11 @@ import re
 import unicodedata
 import zlib
 from array import array
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote_plus
 
@@ -25,7 +27,10 @@ _PERCENT = re.compile(
     r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})"
     r"|\+(?:(?=%3[ADad])|(?<=%3[ADad].))"
 )
-_ESCAPE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|[\"'/])")
+_ESCAPE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|[\"'/nr])")
+_WIDE_PERCENT = re.compile("%u[0-9A-Fa-f]{4}")
+# The zero byte between two ASCII characters in UTF-16.
+_WIDE_PADDING = re.compile(r"\x00(?<=[ -~].)(?=[ -~])")
 _ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|colon|equals);")
 # Full-width forms of ASCII, then characters of no width.
 _DISGUISED = re.compile("[\uff01-\uff5e\u3000\u200b-\u200d\u2060\ufeff]")
@@ -36,17 +41,22 @@ _BASE64 = re.compile(
     rf"[\w+/-]{{{_SHORTEST_BASE64},}}+(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]++)*+", re.ASCII
 )
 _LINE_BREAK = re.compile(r"\r?\n")
-_READABLE = re.compile(rb"[\x20-\x7e]{12}|\xef[\xbc\xbd].\xef|\xe2\x80[\x8b-\x8d]", re.DOTALL)
+_READABLE = re.compile(
+    rb"[ -~](?:[ -~]{11}|(?:\x00[ -~]){11})|\xef[\xbc\xbd].\xef|\xe2\x80[\x8b-\x8d]", re.DOTALL
+)
 
 # Each compressed format by its first bytes.
 _DECOMPRESSORS = {
-    "gzip": ((b"\x1f\x8b",), lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
+    "gzip": ((b"\x1f\x8b\x08",), lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
     "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
     "zstd": ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
-_MAGIC = tuple(magic for magics, _ in _DECOMPRESSORS.values() for magic in magics)
+_FORMATS = {magic: name for name, (magics, _) in _DECOMPRESSORS.items() for magic in magics}
+_MAGIC = re.compile(b"|".join(map(re.escape, _FORMATS)))
+_BYTES_PER_STEP = 64
+_CHARACTERS_PER_MARK = 1024
 
 
 @dataclass(frozen=True)
@@ -85,7 +95,9 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer | TooLa
     """
     for encoding, pattern, decode in (
         ("url", _PERCENT, lambda escape: unquote_plus(escape, errors="surrogateescape")),
-        ("unicode", _ESCAPE, lambda escape: chr(int(escape[2:], 16)) if escape[2:] else escape[1]),
+        ("unicode", _ESCAPE, _unescaped),
+        ("unicode", _WIDE_PERCENT, _unescaped),
+        ("unicode", _WIDE_PADDING, lambda _: ""),
         ("unicode", _ENTITY, html.unescape),
         ("unicode", _DISGUISED, _plain_form),
     ):
@@ -100,7 +112,33 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer | TooLa
                 fits = len(decoded[0]) <= allowance()
                 yield layer.inner("base64", *decoded) if fits else TooLarge(*run.span())
     if layer.encodings:
-        yield from _decompress(layer, allowance())
+        yield from _decompress(layer, allowance)
+
+
+class _ByteOffsets:
+    """Converts between positions in a text and in its bytes, without reading all that precedes."""
+
+    def __init__(self, text: str) -> None:
+        self._text = text
+
+    def to_byte(self, position: int) -> int:
+        mark, rest = divmod(position, _CHARACTERS_PER_MARK)
+        return self._marks[mark] + len(_as_bytes(self._text[position - rest : position]))
+
+    def to_character(self, offset: int) -> int:
+        return bisect_left(range(len(self._text)), offset, key=self.to_byte)
+
+    @cached_property
+    def _marks(self) -> list[int]:
+        firsts = range(0, len(self._text), _CHARACTERS_PER_MARK)
+        parts = (self._text[first : first + _CHARACTERS_PER_MARK] for first in firsts)
+        return list(accumulate((len(_as_bytes(part)) for part in parts), initial=0))
+
+
+def _unescaped(escape: str) -> str:
+    if escape[2:]:
+        return chr(int(escape[2:], 16))
+    return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
 
 
 def _plain_form(character: str) -> str:
@@ -147,39 +185,53 @@ def _decode_base64(run: str, offset: int) -> tuple[str, SpanMap] | None:
     """Decode either alphabet, padded or not. A run that gives mere noise is a long word."""
     digits = run.replace("\n", "").replace("\r", "")
     data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-    if not (data.startswith(_MAGIC) or _READABLE.search(data)):
+    if not (_MAGIC.search(data) or _READABLE.search(data)):
         return None
     text = _as_text(data)
     _, across_lines = _substitute(run, _LINE_BREAK, lambda _: "")
+    offsets = _ByteOffsets(text)
 
     def span_map(start: int, end: int) -> tuple[int, int]:
-        if len(text) != len(data):
-            start, end = len(_as_bytes(text[:start])), len(_as_bytes(text[:end]))
+        start, end = offsets.to_byte(start), offsets.to_byte(end)
         start, end = across_lines(start * 4 // 3, -(-end * 4 // 3))
         return offset + start, offset + end
 
     return text, span_map
 
 
-def _decompress(layer: Layer, allowance: int) -> Iterator[Layer | TooLarge]:
-    head, length = _as_bytes(layer.text[:8]), len(layer.text)
-    for encoding, (magics, new_decompressor) in _DECOMPRESSORS.items():
-        if head.startswith(magics):
-            content = _inflate(new_decompressor(), _as_bytes(layer.text), allowance)
-            if len(content) > allowance:
-                yield TooLarge(0, length)
-            elif content:
-                yield layer.inner(encoding, _as_text(content), lambda *_: (0, length))
+def _decompress(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer | TooLarge]:
+    """Every compressed stream in a layer, wherever it starts.
 
-
-def _inflate(decompressor, data: bytes, allowance: int) -> bytearray:
-    """Feed data in small steps, so a bomb stops early and damaged data yields its good part."""
-    content = bytearray()
-    for first in range(0, len(data), 64):
+    A stream's first bytes also occur by chance. So one that proves to be damaged counts only at the
+    start of the layer or right after another stream.
+    """
+    data, offsets = _as_bytes(layer.text), _ByteOffsets(layer.text)
+    position = last_end = 0
+    while magic := _MAGIC.search(data, position):
+        encoding, start = _FORMATS[magic[0]], magic.start()
+        decompressor = _DECOMPRESSORS[encoding][1]()
+        content, length, is_damaged = _inflate(decompressor, memoryview(data)[start:], allowance())
+        position = start + max(length - is_damaged * _BYTES_PER_STEP, 1)
+        if content and (start == last_end or not is_damaged):
+            last_end = start + length
+            span = offsets.to_character(start), offsets.to_character(last_end)
+            if len(content) > allowance():
+                yield TooLarge(span[0], len(layer.text))
+                return
+            yield layer.inner(encoding, _as_text(content), lambda *_, span=span: span)
+
+
+def _inflate(decompressor, data: memoryview, allowance: int) -> tuple[bytearray, int, bool]:
+    """A stream's content, how many bytes were read for it, and whether they proved damaged.
+
+    Data is fed in small steps, so a bomb stops early and damaged data yields its good part.
+    """
+    content, length = bytearray(), 0
+    while length < len(data) and len(content) <= allowance and not decompressor.eof:
+        step = data[length : length + _BYTES_PER_STEP]
+        length += len(step)
         try:
-            content += decompressor.decompress(data[first : first + 64])
+            content += decompressor.decompress(step)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            break
-        if decompressor.eof or len(content) > allowance:
-            break
-    return content
+            return content, length, True
+    return content, length - len(decompressor.unused_data), False
