@@ -62,7 +62,7 @@ def with_benchmark_overlap(
         item_id_col: The items' id.
         item_text_cols: An item's texts, such as question and answer. No window spans two.
         window_words: The length of a window.
-        automaton_bytes: How much item text is broadcast for one automaton, which takes about 25
+        automaton_bytes: How much item text is broadcast for one automaton, which takes about 40
             times as much memory. A larger benchmark is divided, and the corpus read once per part.
     """
     texts = F.explode(F.array(*map(text_or_empty, item_text_cols)))
