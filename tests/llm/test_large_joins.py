@@ -1,9 +1,49 @@
-"""A query returns the same once its small sides have become too large to broadcast."""
+"""Joins with the corpus shuffle only the texts that may match, and lose no row for it."""
+
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, settings
+from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import assert_same_rows, frame, records, settings
 from tillhouse.llm import queries, tables
+from tillhouse.llm.bloom import BloomFilter
+
+
+def test_the_filter_passes_every_member_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id", "string(id) AS key")
+    bloom = BloomFilter.of(rows.where("id < 3200").select("key"), 3200)
+    passed = bloom.possible_members(rows)
+    members, others = passed.selectExpr("count_if(id < 3200)", "count_if(id >= 3200)").first()
+    assert members == 3200 and 0 < others < 300
+    assert bloom.strangers(rows).count() == 100_000 - members - others
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("n_notes", [0, 3000])
+def test_a_sparse_join_equals_a_plain_one(spark, how, n_notes):
+    rows = spark.range(30_000).selectExpr("nullif(id div 2, 7) AS key", "string(id) AS text")
+    table = spark.range(n_notes).selectExpr("nullif(id div 3, 9) AS key", "id AS note")
+    expected = Counter(rows.join(table, "key", how).collect())
+    assert Counter(tables.sparse_join(rows, table, ["key"], how).collect()) == expected
+
+
+def test_rows_meet_the_filter_before_their_only_shuffle(spark, executed_plan):
+    rows = spark.range(1000).selectExpr("id AS key", "string(id) AS text")
+    plan = executed_plan(tables.sparse_join(rows, spark.range(10).toDF("key"), ["key"]))
+    above_filter = plan[: plan.index("LeftSemi")]
+    assert above_filter.count("Exchange") == 1
+    assert "Exchange" not in plan[len(above_filter) : plan.index("Range (0, 1000")]
+
+
+def test_keys_are_dropped_whatever_the_columns_are_named(spark):
+    docs = documents(spark, ODD_ROWS[:-1]).withColumns({"block": F.lit(1), "a.b": F.lit(2)})
+    dropped = frame(spark, "key long, size int", [(None, None), (2, 0), (2, 0), (1, 0)])
+    kept = tables.without_keys(docs, dropped, key=F.col("doc_id"), size=F.length("text"))
+    assert kept.columns == docs.columns
+    left = Counter(tuple(row[:2]) for row in kept.collect())
+    assert left == Counter(ODD_ROWS[:-1]) - Counter([(None, None), (2, "")])
 
 
 @pytest.mark.parametrize(

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import BloomFilter
+from tillhouse.operators.joins import stack
+from tillhouse.scratch import materialize
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -39,6 +45,31 @@ def hash_side(rows: DataFrame, counted: int) -> DataFrame:
     return rows.hint("broadcast" if counted <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join bulky ``rows`` with a narrow ``table`` that only some of them match.
+
+    A Bloom filter of bounded size picks the rows that may match, and only those are shuffled to
+    the exact join. ``how`` is ``inner``, ``left`` or ``left_anti``. The last two read ``rows`` a
+    second time for the others, which stay where they are. ``table`` is read three times, so it
+    should be the scan of a written table.
+    """
+    keys = BloomFilter.of(table.select(*on), table.count())
+    joined = keys.possible_members(rows).join(table.hint("shuffle_hash"), on, how)
+    return joined if how == "inner" else stack([joined, keys.strangers(rows)])
+
+
+def without_keys(rows: DataFrame, dropped: DataFrame, **parts: Column) -> DataFrame:
+    """The rows, with all their columns, for which no ``dropped`` row has the same key.
+
+    ``parts`` tells how each of the key's columns in ``dropped`` is computed from a row. Null
+    equals null, and the rows' columns may have any names.
+    """
+    key = f"key_{uuid.uuid4().hex}"
+    own = F.struct(*(part.alias(name) for name, part in parts.items()))
+    keys = materialize(dropped.select(F.struct(*parts).alias(key)))
+    return sparse_join(rows.select("*", own.alias(key)), keys, [key], "left_anti").drop(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
