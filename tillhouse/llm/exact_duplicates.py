@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.tables import hash_side, text_or_empty
+from tillhouse.llm.tables import sparse_join, text_or_empty, without_keys
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import Folder, as_literal_glob
@@ -130,11 +130,10 @@ class DuplicateStream:
 
     def kept_rows(self) -> DataFrame:
         """The source, with all its columns, without the rows that ``groups`` does not keep."""
-        dropped = materialize(self.groups().where("NOT kept").select("file", "row"))
+        dropped = self.groups().where("NOT kept")
         rows = self.spark.read.schema(self.schema).parquet(_as_pattern(self.source))
         place = rows.metadataColumn("_metadata")
-        same_row = (place.file_path == dropped["file"]) & (place.row_index == dropped["row"])
-        return rows.join(hash_side(dropped, dropped.count()), same_row, "left_anti")
+        return without_keys(rows, dropped, file=place.file_path, row=place.row_index)
 
     def _located(self, scan: DataFrame) -> DataFrame:
         place = scan.metadataColumn("_metadata")
@@ -181,8 +180,9 @@ class DuplicateStream:
             f"xxhash64(file, row div {_ROWS_PER_COMPARISON}) AS lane",
             "stack(2, true, file, row, false, first.file, first.row) AS (is_hit, file, row)",
         )
+        requests = materialize(requests.distinct())
         texts = self._texts_in(requests.select("file").distinct())
-        fetched = texts.join(hash_side(requests.distinct(), 2 * hits.count()), ["file", "row"])
+        fetched = sparse_join(texts, requests, ["file", "row"])
         lane = Window.partitionBy("digest", "lane").orderBy("is_hit")
         first_text = F.nth_value("text", 1).over(lane.rowsBetween(Window.unboundedPreceding, 0))
         return (
