@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.minwise import N_TOKENS, ChosenPaths, one_bit_sketches
-from tillhouse.llm.tables import hash_side, ids_and_texts
+from tillhouse.llm.tables import ids_and_texts, sparse_join, text_or_empty, without_keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
@@ -68,11 +68,9 @@ def without_near_duplicates(
     both id and text stay or go together.
     """
     members = _members(ids_and_texts(docs, id_col, text_col), search or ChosenPaths())
-    dropped = materialize(members.where("tag != first.tag").select("doc_id", "tag"))
-    doc_id = docs[id_col].cast("long")
-    tag = F.xxhash64(doc_id, F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    is_dropped = doc_id.eqNullSafe(dropped["doc_id"]) & (tag == dropped["tag"])
-    return docs.join(hash_side(dropped, dropped.count()), is_dropped, "left_anti")
+    doc_id = F.col(id_col).cast("long")
+    tag = F.xxhash64(doc_id, text_or_empty(text_col))
+    return without_keys(docs, members.where("tag != first.tag"), doc_id=doc_id, tag=tag)
 
 
 def _members(texts: DataFrame, search: ChosenPaths) -> DataFrame:
@@ -191,7 +189,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, search: ChosenPaths) -> Data
 
     place = ["doc_id", "tag"]
     wanted = materialize(wanted.select(*place, "set_id").fillna(0))
-    fetched = texts.fillna(0).join(hash_side(wanted, wanted.count()), place).dropDuplicates(place)
+    fetched = sparse_join(texts.fillna(0), wanted, place).dropDuplicates(place)
     return materialize(fetched.mapInArrow(shingle, "set_id long, shingles array<long>"))
 
 
