@@ -1,6 +1,7 @@
-"""Surrogates keep format, gender, script, distinctness and coreference. All people are made up."""
+"""Surrogates keep format, gender, script, distinctness and coreference. All data is made up."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -17,7 +18,10 @@ TEXTS = {
     13: "Anna Weber met Mr. Paul Weber-Quast. Later, Weber wrote to Anna.",
     14: "Ольга Петрова и Иван Петров, Νίκος Παπαδόπουλος.",
     15: "Dr. Weber has 203.0.113.97",
-    16: "Version 1.2.3.4.5 of the Public License, 2024-09-01, costs 3.14159265358979 in May.",
+    16: "Version 1.2.3.4.5 of the Public License, 2024-09-01, costs 3.14159265358979 in May."
+    " At 12:30:45, call add::face() or 2024::x on AB12 CDEF GHIJ KLMN OPQR.",
+    17: "Pay DE00 1234 5678 0000 1111 22 (DE00123456780000111122) or GB00 TEST 0000 0011 2233 44.",
+    18: "From 2001:db8::7a:1, [2001:0DB8:0:0:0:0:007A:0001]:80, fe80::1 and 2001:db8:5::/48.",
 }
 
 
@@ -58,6 +62,28 @@ def test_spellings_of_one_entity_share_a_surrogate_across_documents(new):
     assert new[15] == [weber, new[12][3]]
 
 
+def test_ibans_keep_their_country_and_layout_and_pass_their_check(replaced, new):
+    assert [shape(row.text) for row in replaced if row.doc_id == 17] == [shape(TEXTS[17])]
+    spaced, compact, british = (iban.replace(" ", "") for iban in new[17])
+    assert spaced == compact and compact not in TEXTS[17]
+    assert (compact[:2], british[:2]) == ("DE", "GB")
+    for iban in (compact, british):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_an_ipv6_address_is_one_entity_however_it_is_abbreviated(replaced, new):
+    assert [shape(row.text) for row in replaced if row.doc_id == 18] == [shape(TEXTS[18])]
+    short, full, local, network = map(IPv6Address, new[18])
+    assert short == full != IPv6Address("2001:db8::7a:1")
+    assert local.is_link_local and str(local) != "fe80::1" and str(network) != "2001:db8:5::"
+
+
+def test_ipv6_addresses_are_written_out_when_their_short_form_is_used_up(spark):
+    real = [f"fe80::{n}" for n in range(10)]
+    row = replace_personal_data(documents(spark, [(1, " ".join(real))]), "made-up key").first()
+    assert len(set(map(IPv6Address, row.text.split() + real))) == 2 * len(real)
+
+
 def test_names_keep_gender_and_script(new):
     olga, petrova, ivan, petrov, nikos, papadopoulos = new[14]
     for surrogate, original, pool in [

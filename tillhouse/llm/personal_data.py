@@ -40,13 +40,39 @@ GENDERED_ENDING = (
     "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|eva|ska|ski|ος|ου|ης|ας|η|α)$"
 )
 
+# The length of an IBAN, and the European countries that have it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+}
+
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # Identifiers by kind. Where two patterns fit, the first one counts.
 IDENTIFIERS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    # Global, private and link-local addresses only, since code is full of the likes of "add::face".
+    "ipv6": (
+        rf"(?i:[23]\p{{XDigit}}{{3}}|f[cd]\p{{XDigit}}{{2}}|fe80)(?=::?{_HEXTET})"
+        rf"(?:(?::{_HEXTET}){{7}}|(?!(?:::?{_HEXTET}){{7}})"
+        rf"(?::{_HEXTET}){{0,6}}+::(?:{_HEXTET}(?::{_HEXTET}){{0,5}}+)?+)(?!:{_HEXTET}|\.\d)"
+    ),
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
@@ -88,9 +114,18 @@ def mention_kind(mention: Column) -> Column:
 
 
 def mention_value(kind: Column, mention: Column) -> Column:
-    """What all spellings of one entity have in common: lower-case letters, or bare digits."""
+    """What all spellings of one entity have in common: no capitals, separators or omitted zeros."""
     return (
         F.when(kind.isin("email", "name"), F.lower(mention))
         .when(kind == "ip", mention)
+        .when(kind == "ipv6", _written_out(mention))
+        .when(kind == "iban", F.lower(F.translate(mention, " ", "")))
         .otherwise(F.regexp_replace(mention, r"^\+1|[^+\d]", ""))
     )
+
+
+def _written_out(address: Column) -> Column:
+    """An IPv6 address with all eight groups of four digits."""
+    gap = F.repeat(F.lit(":"), 10 - F.size(F.split(address, ":")))
+    groups = F.split(F.replace(F.lower(address), F.lit("::"), gap), ":")
+    return F.array_join(F.transform(groups, lambda group: F.lpad(group, 4, "0")), ":")

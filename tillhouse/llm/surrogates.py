@@ -25,9 +25,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Give each row's ``doc_id``, its new ``text``, ``n_replaced`` and the ``replacements`` made.
 
-    E-mail addresses, IPv4 addresses, card, social security and phone numbers, and the names of
+    E-mail and IP addresses, IBANs, card, social security and phone numbers, and the names of
     people are replaced. A surrogate has the kind, layout, case and script of the original. Given
-    names and surname endings keep their gender, and card numbers pass the Luhn check.
+    names and surname endings keep their gender, and card numbers and IBANs pass their checks.
 
     Across the corpus, all spellings of an entity get one surrogate, and different entities get
     different ones. No surrogate is another entity's real value, except that known given names are
@@ -132,6 +132,7 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, value = F.col("kind"), F.col("value")
     head = (
         F.when(kind == "card", F.left(value, F.lit(1)))
+        .when(kind == "iban", F.left(value, F.lit(2)))
         .when(kind == "phone", F.regexp_extract(value, r"^\+\d\d", 0))
         .otherwise("")
     )
@@ -150,7 +151,9 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     )
     surrogate = (
         F.when(kind == "ip", _redrawn_address(value, F.col("seed"), keep_widths=not extra))
+        .when(kind == "ipv6", _redrawn_hextets(value, F.col("seed"), keep_zeros=not extra))
         .when(kind == "card", _with_check_digit(F.col("drawn")))
+        .when(kind == "iban", _with_iban_check(F.col("drawn")))
         .otherwise(F.col("drawn"))
     )
     # Written out, so that no filter on the surrogate repeats the expression that draws it.
@@ -187,6 +190,30 @@ def _redrawn_address(address: Column, seed: Column, keep_widths: bool) -> Column
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
 
 
+def _redrawn_hextets(address: Column, seed: Column, keep_zeros: bool) -> Column:
+    """Redraw all but the first group. With its zeros kept, it abbreviates like the original."""
+    alphabets = ("123456789", "abcdef") if keep_zeros else ("0123456789abcdef",)
+
+    def redraw(digit: Column, place: Column) -> Column:
+        own = (F.when((place > 3) & F.lit(digits).contains(digit), digits) for digits in alphabets)
+        alphabet = F.coalesce(*own, digit)
+        return F.substr(alphabet, _draw(seed, place, F.length(alphabet)) + 1, F.lit(1))
+
+    return F.array_join(F.transform(F.split(address, ""), redraw), "")
+
+
+def _with_iban_check(iban: Column) -> Column:
+    """The IBAN with the third and fourth character that make it 1 modulo 97."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    check = 98 - F.aggregate(characters, F.lit(0), appended)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _with_check_digit(number: Column) -> Column:
     """The number with the last digit that the Luhn check asks for."""
 
@@ -202,6 +229,7 @@ def _with_check_digit(number: Column) -> Column:
 def _spelled_like_mention() -> Column:
     """Write a surrogate with the case, or the separators and country code, of its mention."""
     mention, surrogate, value = F.col("mention"), F.col("surrogate"), F.col("value")
+    surplus = F.substr(surrogate, F.length(value) + 1)
 
     def cased(new: Column, place: Column) -> Column:
         old = F.substr(mention, place + 1, F.lit(1))
@@ -213,10 +241,25 @@ def _spelled_like_mention() -> Column:
         new = F.substr(surrogate, position, F.lit(1))
         return F.when(old.rlike(r"\d") & (position > 0), new).otherwise(old)
 
+    def in_place_of(symbols: str) -> Column:
+        """The mention, with each of these symbols exchanged for the surrogate's next one."""
+        supply = F.regexp_replace(surrogate, f"[^{symbols}]", "")
+
+        def exchanged(old: Column, place: Column) -> Column:
+            position = F.regexp_count(F.left(mention, place + 1), F.lit(f"(?i)[{symbols}]"))
+            new = F.substr(supply, position, F.lit(1))
+            return F.when(old.rlike(f"(?i)[{symbols}]"), cased(new, place)).otherwise(old)
+
+        return F.array_join(F.transform(F.split(mention, ""), exchanged), "")
+
     as_word = F.array_join(F.transform(F.split(surrogate, ""), cased), "")
     as_number = F.array_join(F.transform(F.split(mention, ""), filled), "")
+    new_zeros, old_zeros = (F.regexp_replace(text, "[^0]", "x") for text in (surrogate, value))
+    kind = F.col("kind")
     return (
-        F.when(F.col("kind").isin("email", "name"), as_word)
-        .when(F.col("kind") == "ip", surrogate)
-        .otherwise(F.concat(as_number, F.substr(surrogate, F.length(value) + 1)))
+        F.when(kind.isin("email", "name"), as_word)
+        .when((kind == "ipv6") & (new_zeros == old_zeros), in_place_of("1-9a-f"))
+        .when(kind.isin("ip", "ipv6"), surrogate)
+        .when(kind == "iban", F.concat(in_place_of("0-9a-z"), surplus))
+        .otherwise(F.concat(as_number, surplus))
     )
