@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import personal_data
-from tillhouse.llm.tables import hash_side, ids_and_texts
+from tillhouse.llm.tables import ids_and_texts, sparse_join
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
 
@@ -70,9 +70,7 @@ def replace_personal_data(
         .select("row_key", F.col("edits.replacement").alias("replacements"))
     )
 
-    marked = texts.select("*", row_key).join(
-        hash_side(materialize(edits), mentions.count()), "row_key", "left"
-    )
+    marked = sparse_join(texts.select("*", row_key), materialize(edits), ["row_key"], "left")
     pieces = F.zip_with(
         F.split("text", pattern), "replacements.text", lambda gap, new: F.concat_ws("", gap, new)
     )
