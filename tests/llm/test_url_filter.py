@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillhouse.llm import queries
-from tillhouse.llm.url_filter import bloom_blocks, canonical_url, judge_urls, possible_members
+from tillhouse.llm.url_filter import canonical_url, judge_urls
 
 RULES = [tuple(rule.values()) for rule in queries.URL_RULES]
 HOSTS = "com example.com WWW.Example.com a.www.example.com myexample.com x.net net.org É.net"
@@ -57,12 +57,15 @@ def test_spellings_of_a_page_have_one_canonical_form(spark):
         "http://bad.example/a/b?x=1&y=2",
         "HTTPS://user@WWW.Bad.Example.:443//a/./b/?y=2&utm_source=feed&x=1#top",
         "http://bad.example:80/a/b/index.html?ref=z&x=1&&y=2",
+        "http://bad.example/../%61/c/d/../%2e%2E/b?%78=%31&y=2",
     ]
     other = ["http://bad.example/A/b?x=1&y=2", "http://bad.example:8080/a/b", "nothing", None]
+    other += ["http://bad.example/a%2fb/..c/%zz%/%2561"]
     forms = pages(spark, enumerate(same + other)).select("page_id", canonical_url(F.col("url")))
     assert [form for _, form in sorted(forms.collect())] == [
-        *["bad.example/a/b?x=1&y=2"] * 3,
+        *["bad.example/a/b?x=1&y=2"] * 4,
         *["bad.example/A/b?x=1&y=2", "bad.example:8080/a/b", None, None],
+        "bad.example/a%2Fb/..c/%zz%/%2561",
     ]
 
 
@@ -76,13 +79,6 @@ def test_exactly_the_listed_pages_are_blocked_even_if_the_filter_is_full(spark,
     assert tuples(judged.where("verdict = 'block'"), "page_id") == blocked
 
 
-def test_the_filter_passes_every_member_and_few_others(spark):
-    keys = spark.range(100_000).selectExpr("id", "string(id) AS key")
-    passed = possible_members(keys, bloom_blocks(keys.where("id < 3200"), 100), 100)
-    members, others = passed.agg(F.count_if(keys.id < 3200), F.count_if(keys.id >= 3200)).first()
-    assert members == 3200 and 0 < others < 300
-
-
 def test_block_wins_a_tie_and_empty_tables_are_fine(spark):
     page = pages(spark, [(1, "http://a.org/")])
     tied = rules(spark, [("a.org", None, "allow"), ("a.org", "", "block")])

@@ -6,12 +6,12 @@ the join; the exact hash join then removes the few that it let through by mistak
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import BITS_PER_KEY, MAX_BLOCKS, BloomFilter
 from tillhouse.llm.tables import hash_side, text_or_empty
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import materialize
@@ -22,7 +22,8 @@ MAX_PATH_LENGTH = 2048
 
 # Query parameters that say where a visitor came from, not what is shown.
 _TRACKING_PARAMETER = r"^(utm_\w+|ref|fbclid|gclid|msclkid)(=|$)"
-_WORDS_PER_BLOCK = 8
+# The escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def url_host(url: Column) -> Column:
@@ -38,13 +39,14 @@ def url_path(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of one page; null if there is no host.
 
-    It has no scheme, user, default port, ``www.``, index file, empty or ``.`` path segment,
-    tracking parameter or fragment, and the remaining parameters are sorted.
+    It has no scheme, user, default port, ``www.``, index file, empty, ``.`` or ``..`` path
+    segment, needless escape, tracking parameter or fragment. The remaining parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:(80|443))?$", "")
-    path = F.regexp_replace(url_path(url), r"/\.?(?=/|$)|/index\.(html?|php)$", "")
+    path = F.regexp_replace(_plain_escapes(url_path(url)), r"/\.?(?=/|$)", "")
+    path = F.regexp_replace(_without_steps_up(path), r"/index\.(html?|php)$", "")
     parameters = F.filter(
-        F.split(F.regexp_extract(url, r"://[^?#]*(?:\?([^#]*))?", 1), "&"),
+        F.split(_plain_escapes(F.regexp_extract(url, r"://[^?#]*(?:\?([^#]*))?", 1)), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER),
     )
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
@@ -58,8 +60,8 @@ def judge_urls(
     *,
     id_col: str = "page_id",
     url_col: str = "url",
-    bits_per_entry: int = 16,
-    max_blocks: int = 1 << 20,
+    bits_per_entry: int = BITS_PER_KEY,
+    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
     """Give each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``is_listed``.
 
@@ -90,11 +92,10 @@ def judge_urls(
         entries = stack([entries, listed.where("key IS NOT NULL").distinct()])
     entries = materialize(entries)
     n_entries = entries.count()
-    n_blocks = min(math.ceil((n_entries + 1) * bits_per_entry / 64 / _WORDS_PER_BLOCK), max_blocks)
+    keys = BloomFilter.of(entries.select("key"), n_entries, bits_per_entry, max_blocks)
 
     urls = pages.select(F.col(id_col).alias("page_id"), text_or_empty(url_col).alias("url"))
-    probes = _probes(urls.select("url").distinct(), _rule_shapes(entries))
-    possible = possible_members(probes, bloom_blocks(entries, n_blocks), n_blocks)
+    possible = keys.possible_members(_probes(urls.select("url"), _rule_shapes(entries)))
     matches = (
         lookup(possible, hash_side(entries.select("key", "rule"), n_entries), "key")
         .groupBy("url")
@@ -110,32 +111,31 @@ def judge_urls(
     )
 
 
-def bloom_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """A filter of the entries' ``key``: a row of eight 64-bit words for each block in use.
-
-    A key sets one bit in each word of one block, so testing it touches a single cache line.
-    """
-    words = (F.bit_or(bit).alias(f"word_{i}") for i, bit in enumerate(_bits()))
-    return entries.groupBy(_block(n_blocks).alias("block")).agg(*words)
+def _plain_escapes(text: Column) -> Column:
+    """Decode the percent escapes that are needless, and write the others in upper case."""
 
+    def plain(part: Column) -> Column:
+        code, rest = F.substring(part, 2, 2), F.substr(part, F.lit(4))
+        return (
+            F.when(part.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(code).cast("string"), rest))
+            .when(part.rlike(r"^%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(code), rest))
+            .otherwise(part)
+        )
 
-def possible_members(probes: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """The probes whose ``key`` may be in the filter, among them all that are."""
-    joined = probes.withColumn("block", _block(n_blocks)).join(F.broadcast(blocks), "block")
-    for i, bit in enumerate(_bits()):
-        joined = joined.where(F.col(f"word_{i}").bitwiseAND(bit) != 0)
-    return joined.select(*probes.columns)
+    parts = F.transform(F.split(text, "(?=%)"), plain)
+    return F.when(text.contains("%"), F.array_join(parts, "")).otherwise(text)
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(n_blocks))
+def _without_steps_up(path: Column) -> Column:
+    """Let each ``..`` segment cancel the one before it."""
 
+    def step(walked: Column, segment: Column) -> Column:
+        last = F.length(F.substring_index(walked, "/", -1)) + 1
+        parent = F.left(walked, F.length(walked) - last)
+        return F.when(segment == "/..", parent).otherwise(F.concat(walked, segment))
 
-def _bits() -> list[Column]:
-    return [
-        F.expr(f"shiftleft(1L, int(shiftright(xxhash64(key, 1), {6 * word}) & 63))")
-        for word in range(_WORDS_PER_BLOCK)
-    ]
+    resolved = F.aggregate(F.split(path, "(?=/)"), F.lit(""), step)
+    return F.when(path.contains("/.."), resolved).otherwise(path)
 
 
 def _ascii_lower(text: Column) -> Column:
