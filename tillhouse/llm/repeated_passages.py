@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Words, offsets_of, phrase_hashes, ranges, run_starts, text_slices
 from tillhouse.llm.suffix_trees import SUFFIX, Windows
-from tillhouse.llm.tables import ids_and_texts, shuffle_partitions
+from tillhouse.llm.tables import ids_and_texts, shuffle_partitions, sparse_join
 from tillhouse.scratch import materialize
 
 _ANCHOR_WORDS = 4
@@ -79,7 +79,7 @@ def remove_repeated_passages(
             "spans"
         )
     )
-    marked = texts.join(materialize(spans).hint("shuffle_hash"), ["doc_id", "variant"], "left")
+    marked = sparse_join(texts, materialize(spans), ["doc_id", "variant"], "left")
     return marked.mapInArrow(
         _cut_out,
         "doc_id long, n_words long, n_removed long,"
