@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_slices
-from tillhouse.llm.tables import hash_side, ids_and_texts
+from tillhouse.llm.tables import ids_and_texts, sparse_join
 from tillhouse.llm.tokenization import SLICE_BYTES, TokenizerFile
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
@@ -53,10 +53,8 @@ def count_tokens(
     distinct = keyed.groupBy("content_digest").agg(F.min(_row_tag()).alias("row_tag"))
     stored = _stored_counts(spark, cache_dir, tokenizer)
     misses = materialize(distinct.join(stored, "content_digest", "left_anti"))
-    if n_misses := misses.count():
-        wanted = texts.withColumn("row_tag", _row_tag()).join(
-            hash_side(misses, n_misses), misses.columns
-        )
+    if not misses.isEmpty():
+        wanted = sparse_join(texts.withColumn("row_tag", _row_tag()), misses, misses.columns)
         counts = _encoded(wanted.drop("doc_id").dropDuplicates(misses.columns), tokenizer)
         counts.write.mode("append").partitionBy("tokenizer_version").parquet(cache_dir)
 
