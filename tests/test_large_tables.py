@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -65,3 +66,9 @@ def test_only_what_changed_in_an_extract_is_shuffled(
     assert load(2, *changes) == changes
     assert load(3, *changes) == []
     assert 0 < shuffled() < 10_000
+
+
+def test_ascending_keys_are_stored_in_less_than_a_byte_each(spark, warehouse):
+    part = warehouse.write("t", spark.range(0, 300_000, 3, 1))
+    assert part.rows.groupBy().sum().first()[0] == sum(range(0, 300_000, 3))
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 100_000
