@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import frame, settings, tuples
-from tillhouse.entities import CATEGORIES
+from tests.support import TODAY, frame, settings, tuples
+from tillhouse.entities import CATEGORIES, PAYMENTS
 from tillhouse.operators import sieve
+from tillhouse.plans.cleaning import clean_new_rows
+from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.bronze import load_bronze
 from tillhouse.sources.extract import extract_and_land
 
@@ -72,3 +74,30 @@ def test_ascending_keys_are_stored_in_less_than_a_byte_each(spark, warehouse):
     part = warehouse.write("t", spark.range(0, 300_000, 3, 1))
     assert part.rows.groupBy().sum().first()[0] == sum(range(0, 300_000, 3))
     assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 100_000
+
+
+def bronze(spark, entity, ids, day: str = "2024-01-01", **values: str):
+    """Valid raw rows in which every column holds the id, unless ``values`` has SQL for it."""
+    values = {"order_date": "'01-01-2024'", "signup_date": "'01-01-2020'"} | values
+    return spark.range(ids.start, ids.stop, ids.step, 2).selectExpr(
+        *(f"string({values.get(name, 'id')}) AS {name}" for name in entity.columns),
+        "'INSERT' AS row_action",
+        f"TIMESTAMP_NTZ '{day}' AS loaded_at",
+        "id AS row_id",
+    )
+
+
+def test_rows_that_are_alone_with_their_key_are_cleaned_where_they_are_read(
+    spark, warehouse, as_if_large, uncoalesced
+):
+    rows = bronze(spark, PAYMENTS, range(1, 2001))
+    corrected = bronze(spark, PAYMENTS, range(7, 8), "2024-01-02", payment_id="'07'", order_id="1")
+    rejected = bronze(spark, PAYMENTS, range(9, 10), "2024-01-02", payment_amount="0")
+    with warehouse.transaction() as txn:
+        feed = Deliveries.of(rows, corrected, rejected, rejected)
+        (counts,) = clean_new_rows(txn, {PAYMENTS: feed}, TODAY)
+
+    assert (counts.clean_rows, counts.rows_rejected, counts.rows_superseded) == (2000, 2, 1)
+    clean = warehouse.read(PAYMENTS.clean_table)
+    assert tuples(clean.where("payment_id != order_id"), "payment_id", "order_id") == [(7, 1)]
+    assert tuples(clean.groupBy("_metadata.file_name").count(), "count")[-2:] == [(998,), (1000,)]
