@@ -101,3 +101,14 @@ def test_rows_that_are_alone_with_their_key_are_cleaned_where_they_are_read(
     clean = warehouse.read(PAYMENTS.clean_table)
     assert tuples(clean.where("payment_id != order_id"), "payment_id", "order_id") == [(7, 1)]
     assert tuples(clean.groupBy("_metadata.file_name").count(), "count")[-2:] == [(998,), (1000,)]
+
+
+def test_scattered_changes_do_not_shuffle_the_table(spark, warehouse, as_if_large, shuffled):
+    scattered = spark.range(0, 50_000, 100)
+    with warehouse.transaction() as txn:
+        txn.append("t", spark.range(50_000).selectExpr("id", "0 AS v"))
+        for value in (1, 2):
+            assert txn.upsert("t", scattered.selectExpr("id", f"{value} AS v"), "id").inserted == 0
+        assert tuples(txn.read_matching("t", scattered), "v") == [(2,)] * 500
+    assert tuples(warehouse.read("t").groupBy("v").count()) == [(0, 49_500), (2, 500)]
+    assert 0 < shuffled() < 25_000
