@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import TODAY, frame, settings, tuples
+from tests.support import TODAY, assert_matches_sql, frame, settings, tuples
 from tillhouse.entities import CATEGORIES, PAYMENTS
 from tillhouse.operators import sieve
+from tillhouse.plans import facts, queries
 from tillhouse.plans.cleaning import clean_new_rows
 from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.bronze import load_bronze
@@ -112,3 +113,10 @@ def test_scattered_changes_do_not_shuffle_the_table(spark, warehouse, as_if_larg
         assert tuples(txn.read_matching("t", scattered), "v") == [(2,)] * 500
     assert tuples(warehouse.read("t").groupBy("v").count()) == [(0, 49_500), (2, 500)]
     assert 0 < shuffled() < 25_000
+
+
+@pytest.mark.parametrize("name", ["fact_order_items_catch_up"])
+def test_facts_come_out_the_same(spark, awkward_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(facts, "_MAX_BROADCAST_VERSIONS", 0)
+    rows = getattr(queries, name)(spark, awkward_dir)
+    assert_matches_sql(rows, "tillhouse.plans", name, awkward_dir)
