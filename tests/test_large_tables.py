@@ -1,5 +1,6 @@
 """What is done differently for large tables gives the same rows, and moves fewer bytes."""
 
+import re
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,8 @@ from tillhouse.entities import CATEGORIES, PAYMENTS
 from tillhouse.operators import sieve
 from tillhouse.plans import facts, queries
 from tillhouse.plans.cleaning import clean_new_rows
+from tillhouse.plans.mart import LiveMart
+from tillhouse.reports.revenue import fiscal_rollup
 from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.bronze import load_bronze
 from tillhouse.sources.extract import extract_and_land
@@ -120,3 +123,9 @@ def test_facts_come_out_the_same(spark, awkward_dir, as_if_large, monkeypatch, n
     monkeypatch.setattr(facts, "_MAX_BROADCAST_VERSIONS", 0)
     rows = getattr(queries, name)(spark, awkward_dir)
     assert_matches_sql(rows, "tillhouse.plans", name, awkward_dir)
+
+
+def test_the_fiscal_rollup_keeps_no_totals_per_order_or_customer(spark, awkward_dir, executed_plan):
+    rollup = fiscal_rollup(LiveMart.open(spark, awkward_dir, TODAY))
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*(customer_id|order_id)", executed_plan(rollup))
+    assert_matches_sql(rollup, "tillhouse.reports", "fiscal_revenue_rollup", awkward_dir)
