@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import TODAY, assert_matches_sql, frame, settings, tuples
-from tillhouse.entities import CATEGORIES, PAYMENTS
+from tillhouse.entities import CATEGORIES, CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS
 from tillhouse.operators import sieve
 from tillhouse.plans import facts, queries
 from tillhouse.plans.cleaning import clean_new_rows
+from tillhouse.plans.dimensions import refresh_dimensions
 from tillhouse.plans.mart import LiveMart
 from tillhouse.reports.revenue import fiscal_rollup
 from tillhouse.sources.arrivals import Deliveries
@@ -129,3 +130,27 @@ def test_the_fiscal_rollup_keeps_no_totals_per_order_or_customer(spark, awkward_
     rollup = fiscal_rollup(LiveMart.open(spark, awkward_dir, TODAY))
     assert not re.search(r"Aggregate\(keys?=\[[^]]*(customer_id|order_id)", executed_plan(rollup))
     assert_matches_sql(rollup, "tillhouse.reports", "fiscal_revenue_rollup", awkward_dir)
+
+
+def test_lines_are_shuffled_neither_for_refunds_nor_for_customers(
+    spark, warehouse, monkeypatch, shuffled
+):
+    fact = facts.ORDER_ITEM_FACT
+    history = {
+        ORDER_ITEMS: bronze(spark, ORDER_ITEMS, range(1, 20_001), order_id="id % 100"),
+        ORDERS: bronze(spark, ORDERS, range(100)),
+        CUSTOMERS: bronze(spark, CUSTOMERS, range(100), dob="'01-01-1990'"),
+        RETURNS: bronze(spark, RETURNS, range(1, 101)),
+    }
+    feeds = dict.fromkeys(fact.entities, Deliveries.of())
+    feeds |= {entity: Deliveries.of(rows) for entity, rows in history.items()}
+    with warehouse.transaction() as txn:
+        clean_new_rows(txn, feeds, TODAY)
+        refresh_dimensions(txn, fact.dimensions)
+        monkeypatch.setattr(sieve, "LARGE_ROWS", 0)
+        monkeypatch.setattr(facts, "_MAX_BROADCAST_VERSIONS", 0)
+        shuffled()
+        facts.refresh_facts(txn, TODAY, [fact])
+    assert 20_000 < shuffled() < 22_000
+    totals = "count(1)", "count(customer_sk)", "count_if(is_returned)"
+    assert warehouse.read(fact.table).selectExpr(*totals).first() == (20_000, 20_000, 100)
