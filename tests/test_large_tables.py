@@ -154,3 +154,13 @@ def test_lines_are_shuffled_neither_for_refunds_nor_for_customers(
     assert 20_000 < shuffled() < 22_000
     totals = "count(1)", "count(customer_sk)", "count_if(is_returned)"
     assert warehouse.read(fact.table).selectExpr(*totals).first() == (20_000, 20_000, 100)
+
+
+def test_stages_read_small_splits_and_leave_the_session_as_it_was(spark, warehouse):
+    key = "spark.sql.files.maxPartitionBytes"
+    with pytest.raises(ZeroDivisionError), warehouse.transaction():
+        assert spark.conf.get(key) == "32m"
+        raise ZeroDivisionError
+    assert spark.conf.get(key, None) is None
+    with settings(spark, {key: "1g"}), warehouse.transaction():
+        assert spark.conf.get(key) == "1g"
