@@ -18,6 +18,7 @@ from tillhouse.reports.revenue import fiscal_rollup
 from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.bronze import load_bronze
 from tillhouse.sources.extract import extract_and_land
+from tillhouse.streaming import revenue
 
 
 @pytest.fixture
@@ -164,3 +165,16 @@ def test_stages_read_small_splits_and_leave_the_session_as_it_was(spark, warehou
     assert spark.conf.get(key, None) is None
     with settings(spark, {key: "1g"}), warehouse.transaction():
         assert spark.conf.get(key) == "1g"
+
+
+def test_a_scattered_delivery_updates_the_tiles_without_shuffling_history(
+    spark, warehouse, as_if_large, shuffled
+):
+    for ids, day, qty in ((range(1, 30_001), 1, "1"), (range(1, 30_001, 200), 2, "3")):
+        shuffled()
+        delivery = {e: bronze(spark, e, ids, f"2024-01-0{day}", qty=qty) for e in revenue.FEEDS}
+        with warehouse.transaction() as txn:
+            revenue.update_tiles(txn, delivery, TODAY)
+    assert 0 < shuffled() < 20_000
+    tiles = warehouse.read(revenue.TILES_TABLE)
+    assert tuples(tiles, "total_orders", "total_units_sold", "net_revenue") == [(30_000, 30_300, 0)]

@@ -13,7 +13,7 @@ from tillhouse.concurrency import map_concurrently, run_concurrently
 from tillhouse.entities import ORDER_ITEMS, ORDERS, RETURNS, Entity
 from tillhouse.functions.amounts import amount_or_zero, or_zero
 from tillhouse.operators.joins import stack
-from tillhouse.operators.key_ranges import near
+from tillhouse.operators.sieve import is_large
 from tillhouse.plans.cleaning import absorb
 from tillhouse.plans.sales import sold_lines
 from tillhouse.scratch import materialize
@@ -33,9 +33,8 @@ def update_tiles(txn: Transaction, delivery: dict[Entity, DataFrame], today: dat
     """Take back what the orders that a delivery affects had contributed, and add them anew."""
     before = txn.warehouse.snapshot()
     map_concurrently(txn.spark, lambda e: absorb(txn, e, delivery[e], today, in_order=False), FEEDS)
-    affected = _affected_orders(txn)
     if TILES_TABLE in txn.tables:
-        affected = materialize(affected)
+        affected = materialize(_affected_orders(txn))
         added, taken_back = run_concurrently(
             txn.spark,
             lambda: _contributions(txn, affected, sign=1),
@@ -43,6 +42,8 @@ def update_tiles(txn: Transaction, delivery: dict[Entity, DataFrame], today: dat
         )
         entries = [txn.read(TILES_TABLE), added, taken_back]
     else:
+        for feed in FEEDS:
+            txn.take_new(feed.change_table, TILES_TABLE)
         entries = [_contributions(txn, None, sign=1)]
     tiles = stack(entries).groupBy("reporting_date").agg(
         F.sum("total_orders").alias("total_orders"),
@@ -68,6 +69,8 @@ def _affected_orders(txn: Transaction) -> DataFrame:
         keys = (log.limit(0) if new_rows is None else new_rows).select(entity.key)
         affected = keys if affected is None else keys.union(affected).distinct()
         if parent is not None:
+            if is_large(txn.row_count(entity.change_table)):
+                affected = materialize(affected)
             affected = txn.read_matching(entity.change_table, affected).select(parent.key)
     return affected
 
@@ -76,10 +79,11 @@ def _contributions(tables: Snapshot, order_ids: DataFrame | None, sign: int) ->
     orders, items, returns = (tables.read(feed.clean_table) for feed in FEEDS)
     if order_ids is not None:
         orders = tables.read_matching(ORDERS.clean_table, order_ids)
-        items = tables.read_matching(ORDER_ITEMS.clean_table, order_ids)
-        returns = returns.where(near(items.select("order_item_id")))
+        items = tables.read_near(ORDER_ITEMS.clean_table, order_ids)
+        returns = tables.read_near(RETURNS.clean_table, items.select("order_item_id"))
     day = F.col("order_date").alias("reporting_date")
-    lines = sold_lines(items, orders, returns).select(
+    sifted = order_ids is None and is_large(tables.row_count(ORDER_ITEMS.clean_table))
+    lines = sold_lines(items, orders, returns, sifted=sifted).select(
         day,
         (F.col("total_transaction") * sign).alias("gross_revenue"),
         (F.col("refund_amount") * sign).alias("total_refunds"),
