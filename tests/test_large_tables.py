@@ -120,7 +120,7 @@ def test_scattered_changes_do_not_shuffle_the_table(spark, warehouse, as_if_larg
     assert 0 < shuffled() < 25_000
 
 
-@pytest.mark.parametrize("name", ["fact_order_items_catch_up"])
+@pytest.mark.parametrize("name", ["fact_order_items_catch_up", "fact_orders_catch_up"])
 def test_facts_come_out_the_same(spark, awkward_dir, as_if_large, monkeypatch, name):
     monkeypatch.setattr(facts, "_MAX_BROADCAST_VERSIONS", 0)
     rows = getattr(queries, name)(spark, awkward_dir)
@@ -178,3 +178,22 @@ def test_a_scattered_delivery_updates_the_tiles_without_shuffling_history(
     assert 0 < shuffled() < 20_000
     tiles = warehouse.read(revenue.TILES_TABLE)
     assert tuples(tiles, "total_orders", "total_units_sold", "net_revenue") == [(30_000, 30_300, 0)]
+
+
+def test_scattered_payments_reach_their_orders_without_shuffling_history(
+    spark, warehouse, as_if_large, shuffled
+):
+    fact, ids = facts.ORDER_FACT, range(1, 30_001)
+    paid = bronze(spark, PAYMENTS, ids, payment_amount="1")
+    corrected = bronze(spark, PAYMENTS, ids[::200], "2024-01-02", payment_amount="3")
+    feeds = dict.fromkeys(fact.entities, Deliveries.of())
+    feeds[ORDERS] = Deliveries.of(bronze(spark, ORDERS, ids))
+    for payments in ([paid], [paid, corrected]):
+        shuffled()
+        with warehouse.transaction() as txn:
+            clean_new_rows(txn, feeds | {PAYMENTS: Deliveries.of(*payments)}, TODAY)
+            refresh_dimensions(txn, fact.dimensions)
+            facts.refresh_facts(txn, TODAY, [fact], catch_up=True)
+    assert 0 < shuffled() < 15_000
+    amounts = warehouse.read(fact.table).groupBy("payment_amount").count()
+    assert tuples(amounts) == [(1, 29_850), (3, 150)]
