@@ -197,3 +197,18 @@ def test_scattered_payments_reach_their_orders_without_shuffling_history(
     assert 0 < shuffled() < 15_000
     amounts = warehouse.read(fact.table).groupBy("payment_amount").count()
     assert tuples(amounts) == [(1, 29_850), (3, 150)]
+
+
+def test_changes_of_several_cleaning_runs_still_give_one_fact_row(spark, warehouse):
+    fact, deliveries = facts.ORDER_FACT, []
+    with warehouse.transaction() as txn:
+        for days in ([1], [2, 3]):
+            for day in days:
+                order = bronze(spark, ORDERS, range(1), f"2024-01-0{day}", store_id=str(day))
+                deliveries.append(order)
+                feeds = dict.fromkeys(fact.entities, Deliveries.of())
+                clean_new_rows(txn, feeds | {ORDERS: Deliveries.of(*deliveries)}, TODAY)
+            assert txn.unread_appends(ORDERS.change_table, fact.table) == len(days)
+            refresh_dimensions(txn, fact.dimensions)
+            facts.refresh_facts(txn, TODAY, [fact])
+            assert tuples(txn.read(fact.table), "order_id", "store_id") == [(0, days[-1])]
