@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import TODAY, assert_matches_sql, frame, settings, tuples
 from tillhouse.entities import CATEGORIES, CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS
+from tillhouse.models import recommendations
 from tillhouse.operators import sieve
 from tillhouse.plans import facts, queries
 from tillhouse.plans.cleaning import clean_new_rows
@@ -212,3 +213,16 @@ def test_changes_of_several_cleaning_runs_still_give_one_fact_row(spark, warehou
             refresh_dimensions(txn, fact.dimensions)
             facts.refresh_facts(txn, TODAY, [fact])
             assert tuples(txn.read(fact.table), "order_id", "store_id") == [(0, days[-1])]
+
+
+def test_offers_are_the_same_with_or_without_shuffling_the_candidates(
+    spark, awkward_dir, monkeypatch, shuffled
+):
+    def offers(few_products: int) -> tuple[list, int]:
+        monkeypatch.setattr(recommendations, "_FEW_PRODUCTS", few_products)
+        mart = LiveMart.open(spark, awkward_dir, TODAY)
+        return sorted(recommendations.recommend(mart).collect()), shuffled()
+
+    (spread, rows_spread), (mixed, _), (in_place, rows_in_place) = map(offers, (-1, 3, 200))
+    assert spread and spread == mixed == in_place
+    assert rows_in_place < rows_spread

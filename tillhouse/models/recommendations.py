@@ -8,6 +8,9 @@ on the chain's taste.
 Within a category every customer ranks products alike. So the best unbought products are among the
 first few, plus as many as were bought, of each category that the customer buys from and of the
 whole catalog. Scoring only those gives exactly the list that scoring the whole catalog would.
+
+Most customers have bought few products. Their candidates are listed, scored and ranked in the task
+that holds the customer, and never shuffled. Those of the others are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ POINTS_PER_SALE = 1000
 
 _WHOLE_CATALOG = "all"
 _PLACES_PER_STRETCH = 1000
+_FEW_PRODUCTS = 200
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend(mart: Mart, offers: int = 10) -> DataFrame:
@@ -44,9 +49,16 @@ def recommend(mart: Mart, offers: int = 10) -> DataFrame:
         lambda: materialize(_shelves(catalog, purchases)),
         lambda: materialize(_tastes(mart.clean(CUSTOMERS).select("customer_id"), purchases)),
     )
-    candidates = lookup(_places_to_try(tastes, offers), shelves, "slot")
-    unbought = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
+    has_few = F.col("all_bought") <= _FEW_PRODUCTS
+    candidates = lookup(_places_to_try(tastes.where(~has_few), offers), shelves, "slot")
+    unbought = [
+        _unbought_by_customer(tastes.where(has_few), shelves, purchases, offers),
+        candidates.join(purchases, ["customer_id", "product_id"], "left_anti"),
+    ]
+    return stack(_best(rows, offers) for rows in unbought)
+
 
+def _best(unbought: DataFrame, offers: int) -> DataFrame:
     interest = F.col("kept") * F.col("shelf_share") + PRIOR_PRODUCTS * F.col("catalog_share")
     # A product can come up on its own shelf and in the whole catalog; the first knows the taste.
     scored = unbought.groupBy("customer_id", "product_id").agg(
@@ -99,6 +111,7 @@ def _tastes(customers: DataFrame, purchases: DataFrame) -> DataFrame:
         F.count("*").alias("bought"), F.count_if("is_kept").alias("all_kept")
     )
     everyone = customers.join(overall, "customer_id", "left").fillna(0)
+    everyone = everyone.withColumn("all_bought", F.col("bought"))
     return stack(
         [
             lookup(per_shelf.where("kept > 0"), everyone.drop("bought"), "customer_id"),
@@ -107,6 +120,34 @@ def _tastes(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def _unbought_by_customer(
+    tastes: DataFrame, shelves: DataFrame, purchases: DataFrame, offers: int
+) -> DataFrame:
+    """The unbought candidates of customers with few products, partitioned by customer."""
+    places = F.col("bought") + offers
+    tasks = max(
+        (tastes.agg(F.sum(places)).first()[0] or 0) // _CANDIDATES_PER_TASK + 1,
+        tastes.sparkSession.sparkContext.defaultParallelism,
+    )
+    customers = tastes.where(F.col("shelf") == _WHOLE_CATALOG).select("customer_id")
+    owned = (
+        lookup(purchases, customers, "customer_id", "left_semi")
+        .repartition(tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("owned"))
+    )
+    slots = (
+        tastes.repartition(tasks, "customer_id")
+        .join(owned.hint("merge"), "customer_id", "left")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), places - 1)))
+        .select("customer_id", "kept", "all_kept", "owned", "shelf", "place")
+    )
+    within_reach = shelves.where(F.col("slot.place") < _FEW_PRODUCTS + offers)
+    fronts = materialize(within_reach.select("slot.*", *shelves.drop("slot").columns))
+    is_owned = F.array_contains("owned", F.col("product_id")).eqNullSafe(True)
+    return slots.join(fronts, ["shelf", "place"]).where(~is_owned)
+
+
 def _places_to_try(tastes: DataFrame, offers: int) -> DataFrame:
     """The first ``offers + bought`` slots of each shelf, in stretches so that no array is huge."""
     last, start = F.col("bought") + (offers - 1), F.col("start")
